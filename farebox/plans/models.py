@@ -286,3 +286,153 @@ def monthly_location_revenue_job(spark: SparkSession, root: str, output: str | N
     path = output or f"{run_dir(spark, 'reports')}/revenue"
     write_report(monthly_location_revenue(tables.green(spark, root), tables.yellow(spark, root)), path)
     return spark.read.parquet(path)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) stating what each model returns, used by the
+# tests. Views named after the raw tables must exist.
+
+
+def _sql_nan(c: str) -> str:
+    return f"CASE WHEN isnan({c}) THEN NULL ELSE {c} END"
+
+
+def _sql_dec(c: str) -> str:
+    return f"CAST({_sql_nan(c)} AS DECIMAL(38,9))"
+
+
+def _sql_whole(c: str) -> str:
+    return f"CAST(round({_sql_nan(f'CAST({c} AS DOUBLE)')}) AS BIGINT)"
+
+
+def _sql_payment(c: str) -> str:
+    return (
+        f"CASE {c} WHEN 1 THEN 'Credit card' WHEN 2 THEN 'Cash' WHEN 3 THEN 'No charge' "
+        f"WHEN 4 THEN 'Dispute' WHEN 5 THEN 'Unknown' WHEN 6 THEN 'Voided trip' WHEN 0 THEN 'Unknown' END"
+    )
+
+
+def _sql_stage(service: str) -> str:
+    prefix = "lpep" if service == "green" else "tpep"
+    table = f"{service}_trips"
+    inputs = _GREEN_STAGED_INPUT if service == "green" else _YELLOW_STAGED_INPUT
+    pickup, dropoff = f"{prefix}_pickup_datetime", f"{prefix}_dropoff_datetime"
+    tie_break = ", ".join(f"{c} NULLS FIRST" for c in inputs if c not in ("VendorID", pickup, dropoff))
+    ratecode = _sql_dec("RatecodeID") if service == "green" else "CAST(NULLIF(RatecodeID, 'nan') AS DECIMAL(38,9))"
+    ehail = _sql_dec("ehail_fee") if service == "green" else "CAST(0 AS DECIMAL(38,9))"
+    return f"""
+SELECT
+  md5(CAST({_sql_whole('VendorID')} AS VARCHAR) || '-' || strftime({pickup}, '%Y-%m-%d %H:%M:%S')) AS trip_id,
+  {_sql_whole('VendorID')} AS vendorid,
+  {ratecode} AS ratecodeid,
+  {_sql_whole('PULocationID')} AS pickup_locationid,
+  {_sql_whole('DOLocationID')} AS dropoff_locationid,
+  {pickup} AS pickup_datetime,
+  {dropoff} AS dropoff_datetime,
+  store_and_fwd_flag,
+  {_sql_whole('passenger_count')} AS passenger_count,
+  {_sql_dec('trip_distance')} AS trip_distance,
+  {_sql_dec('fare_amount')} AS fare_amount,
+  {_sql_dec('extra')} AS extra,
+  {_sql_dec('mta_tax')} AS mta_tax,
+  {_sql_dec('tip_amount')} AS tip_amount,
+  {_sql_dec('tolls_amount')} AS tolls_amount,
+  {ehail} AS ehail_fee,
+  {_sql_dec('improvement_surcharge')} AS improvement_surcharge,
+  {_sql_dec('total_amount')} AS total_amount,
+  {_sql_whole('payment_type')} AS payment_type,
+  {_sql_dec('congestion_surcharge')} AS congestion_surcharge,
+  {_sql_payment(_sql_whole('payment_type'))} AS payment_type_description
+FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY VendorID, {pickup}
+    ORDER BY {dropoff} NULLS LAST, {tie_break}) AS rn
+  FROM {table}
+  WHERE VendorID IS NOT NULL
+) WHERE rn = 1"""
+
+
+STAGE_GREEN_SQL = _sql_stage("green")
+STAGE_YELLOW_SQL = _sql_stage("yellow")
+
+STAGE_FHV_SQL = """
+SELECT dispatching_base_num, pickup_datetime, dropOff_datetime AS dropoff_datetime,
+  CAST(PUlocationID AS BIGINT) AS pickup_locationid, CAST(DOlocationID AS BIGINT) AS dropoff_locationid,
+  CAST(SR_Flag AS BIGINT) AS sr_flag, Affiliated_base_number AS affiliated_base_number
+FROM fhv_trips"""
+
+DIM_ZONES_SQL = """
+SELECT CAST(LocationID AS BIGINT) AS locationid, Borough AS borough, Zone AS zone,
+  replace(service_zone, 'Boro', 'Green') AS service_zone
+FROM zone_lookup"""
+
+FACT_TRIPS_SQL = f"""
+WITH trips AS (
+  SELECT *, 'Green' AS service_type FROM ({STAGE_GREEN_SQL})
+  UNION ALL BY NAME
+  SELECT *, 'Yellow' AS service_type FROM ({STAGE_YELLOW_SQL})
+), known AS (
+  SELECT * FROM ({DIM_ZONES_SQL}) WHERE borough <> 'Unknown'
+)
+SELECT t.trip_id, t.vendorid, t.service_type, t.ratecodeid,
+  t.pickup_locationid, pu.borough AS pickup_borough, pu.zone AS pickup_zone,
+  t.dropoff_locationid, dz.borough AS dropoff_borough, dz.zone AS dropoff_zone,
+  t.pickup_datetime, t.dropoff_datetime, t.store_and_fwd_flag, t.passenger_count,
+  t.trip_distance, t.fare_amount, t.extra, t.mta_tax, t.tip_amount, t.tolls_amount,
+  t.ehail_fee, t.improvement_surcharge, t.total_amount, t.payment_type,
+  t.payment_type_description, t.congestion_surcharge
+FROM trips t
+JOIN known pu ON t.pickup_locationid = pu.locationid
+JOIN known dz ON t.dropoff_locationid = dz.locationid"""
+
+FACT_FHV_TRIPS_SQL = f"""
+WITH known AS (SELECT * FROM ({DIM_ZONES_SQL}) WHERE borough <> 'Unknown')
+SELECT f.dispatching_base_num,
+  f.pickup_datetime, f.pickup_locationid, pu.borough AS pickup_borough, pu.zone AS pickup_zone,
+  pu.service_zone AS pickup_service_zone,
+  f.dropoff_datetime, f.dropoff_locationid, dz.borough AS dropoff_borough, dz.zone AS dropoff_zone,
+  dz.service_zone AS dropoff_service_zone,
+  f.sr_flag, f.affiliated_base_number
+FROM ({STAGE_FHV_SQL}) f
+JOIN known pu ON f.pickup_locationid = pu.locationid
+JOIN known dz ON f.dropoff_locationid = dz.locationid"""
+
+MONTHLY_ZONE_REVENUE_SQL = f"""
+SELECT pickup_zone AS revenue_zone, date_trunc('month', pickup_datetime) AS revenue_month, service_type,
+  sum(fare_amount) AS revenue_monthly_fare, sum(extra) AS revenue_monthly_extra,
+  sum(mta_tax) AS revenue_monthly_mta_tax, sum(tip_amount) AS revenue_monthly_tip_amount,
+  sum(tolls_amount) AS revenue_monthly_tolls_amount, sum(ehail_fee) AS revenue_monthly_ehail_fee,
+  sum(improvement_surcharge) AS revenue_monthly_improvement_surcharge,
+  sum(total_amount) AS revenue_monthly_total_amount,
+  sum(congestion_surcharge) AS revenue_monthly_congestion_surcharge,
+  count(*) AS total_monthly_trips,
+  CAST(avg(passenger_count) AS DOUBLE) AS avg_montly_passenger_count,
+  CAST(avg(trip_distance) AS DOUBLE) AS avg_montly_trip_distance
+FROM ({FACT_TRIPS_SQL})
+GROUP BY 1, 2, 3"""
+
+MONTHLY_LOCATION_REVENUE_SQL = """
+WITH trips AS (
+  SELECT PULocationID, lpep_pickup_datetime AS pickup_datetime, fare_amount, extra, mta_tax, tip_amount,
+    tolls_amount, improvement_surcharge, total_amount, congestion_surcharge, passenger_count, trip_distance,
+    'green' AS service_type
+  FROM green_trips
+  UNION ALL
+  SELECT PULocationID, tpep_pickup_datetime, fare_amount, extra, mta_tax, tip_amount,
+    tolls_amount, improvement_surcharge, total_amount, congestion_surcharge, passenger_count, trip_distance,
+    'yellow'
+  FROM yellow_trips
+)
+SELECT PULocationID AS revenue_zone, date_trunc('month', pickup_datetime) AS revenue_month, service_type,
+  CAST(sum(CAST(fare_amount AS DECIMAL(38,9))) AS DOUBLE) AS revenue_monthly_fare,
+  CAST(sum(CAST(extra AS DECIMAL(38,9))) AS DOUBLE) AS revenue_monthly_extra,
+  CAST(sum(CAST(mta_tax AS DECIMAL(38,9))) AS DOUBLE) AS revenue_monthly_mta_tax,
+  CAST(sum(CAST(tip_amount AS DECIMAL(38,9))) AS DOUBLE) AS revenue_monthly_tip_amount,
+  CAST(sum(CAST(tolls_amount AS DECIMAL(38,9))) AS DOUBLE) AS revenue_monthly_tolls_amount,
+  CAST(sum(CAST(improvement_surcharge AS DECIMAL(38,9))) AS DOUBLE) AS revenue_monthly_improvement_surcharge,
+  CAST(sum(CAST(total_amount AS DECIMAL(38,9))) AS DOUBLE) AS revenue_monthly_total_amount,
+  CAST(sum(CAST(congestion_surcharge AS DECIMAL(38,9))) AS DOUBLE) AS revenue_monthly_congestion_surcharge,
+  avg(CASE WHEN isnan(passenger_count) THEN NULL ELSE passenger_count END) AS avg_montly_passenger_count,
+  avg(CASE WHEN isnan(trip_distance) THEN NULL ELSE trip_distance END) AS avg_montly_trip_distance
+FROM trips
+GROUP BY 1, 2, 3"""
