@@ -52,13 +52,13 @@ def select_common(left: DataFrame, right: DataFrame) -> tuple[DataFrame, DataFra
     return left.select(*shared), right.select(*shared)
 
 
-def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
+def conform(df: DataFrame, schema: T.StructType, keep: Sequence[str] = ()) -> DataFrame:
     """Force a frame to fixed types, column by column, in the schema's order.
 
     Integral targets go through :func:`whole_number`, so ``1``, ``1.0`` and
     ``'1.0'`` agree and NaN becomes NULL; a string target from a number keeps
     its integer digits; doubles lose NaN. A column missing from the frame
-    becomes a typed NULL.
+    becomes a typed NULL. Columns named in ``keep`` follow unchanged.
     """
     source_types = {f.name: f.dataType for f in df.schema.fields}
     columns = []
@@ -82,7 +82,7 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
             columns.append(null_if_nan(c.cast(T.DoubleType())).cast(target).alias(name))
         else:
             columns.append(c.cast(target).alias(name))
-    return df.select(*columns)
+    return df.select(*columns, *keep)
 
 
 def filter_not_null(df: DataFrame, column: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql import types as T
 
 from farebox.operators.relational import conform
@@ -78,15 +78,22 @@ def write_parquet_int96(df: DataFrame, path: str, **kwargs) -> None:
         write_parquet(df, path, **kwargs)
 
 
-def csv_to_parquet(spark: SparkSession, source: str, dest: str) -> DataFrame:
+def csv_to_parquet(spark: SparkSession, source: str, dest: str, widen_integers: bool = False) -> DataFrame:
     """Convert a CSV file with a header to Parquet, inferring the column types.
 
     A source whose name does not end in ``.csv`` is refused before anything is
-    written.
+    written. With ``widen_integers`` inferred 32-bit integers are stored as
+    64-bit, as a typical dataframe library infers them.
     """
-    if not source.endswith(".csv"):
+    if not source.rstrip("/").endswith(".csv"):
         raise ValueError(f"not a CSV source: {source}")
-    read_csv_inferred(spark, source).write.mode("overwrite").parquet(dest)
+    df = read_csv_inferred(spark, source)
+    if widen_integers:
+        df = df.select(*[
+            F.col(f.name).cast(T.LongType()) if isinstance(f.dataType, T.IntegerType) else F.col(f.name)
+            for f in df.schema.fields
+        ])
+    df.write.mode("overwrite").parquet(dest)
     return spark.read.parquet(dest)
 
 
