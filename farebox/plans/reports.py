@@ -171,11 +171,13 @@ def approx_fhv_base_count(fhv: DataFrame, relative_error: float = 0.01) -> DataF
     return fhv.agg(F.approx_count_distinct("Affiliated_base_number", relative_error).alias("bases"))
 
 
-def approx_pickups_by_base_month(fhv: DataFrame, relative_error: float = 0.01, accuracy: int = 10_000) -> DataFrame:
+def approx_pickups_by_base_month(fhv: DataFrame, relative_error: float = 0.02, accuracy: int = 1_000) -> DataFrame:
     """Estimated distinct pickup zones and median trip minutes per base and month.
 
     Both estimates are mergeable sketches, so each task summarises its rows
-    and only the sketches are shuffled.
+    and only the sketches are shuffled. The defaults keep each group's sketch
+    small (a 2% HyperLogLog++ and a 0.1%-rank quantile summary), well inside
+    a 5% bound on the zone count and a 1% bound on the median's rank.
     """
     minutes = (F.unix_timestamp("dropOff_datetime") - F.unix_timestamp("pickup_datetime")) / F.lit(60.0)
     return fhv.groupBy("dispatching_base_num", month_start("pickup_datetime").alias("pickup_month")).agg(

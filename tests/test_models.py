@@ -49,3 +49,24 @@ def test_dedup_keeps_earliest_dropoff(spark):
     # The surviving row does not depend on how the input is partitioned.
     again = sorted(dedup_by_key(df.repartition(3), ["k", "p"], ["d"]).collect())
     assert out == again
+
+
+def test_dedup_limits_rows_before_the_shuffle(spark, sf0001):
+    from farebox.sources import tables
+
+    plan = models.stage_green(tables.green(spark, sf0001))._jdf.queryExecution().executedPlan().toString()
+    assert "WindowGroupLimit" in plan and "Partial" in plan
+    # No Python evaluation anywhere in the staging plan.
+    assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_zone_dimension_is_broadcast(spark, sf0001):
+    from farebox.sources import tables
+
+    fact = models.fact_trips(
+        models.stage_green(tables.green(spark, sf0001)),
+        models.stage_yellow(tables.yellow(spark, sf0001)),
+        models.dim_zones(tables.zones(spark, sf0001)),
+    )
+    plan = fact._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
