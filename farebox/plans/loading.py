@@ -84,7 +84,7 @@ def ingest_csv_files(spark: SparkSession, paths: Sequence[str], lake: str) -> Da
     """
     rows = read_csv_strings(spark, list(paths))
     if MONTH not in rows.columns:
-        rows = rows.withColumn(MONTH, F.regexp_extract(F.input_file_name(), r"(\d{4}-\d{2})", 1))
+        rows = rows.withColumn(MONTH, month_from_file_name())
     return ingest_csv_rows(rows, lake)
 
 
@@ -188,6 +188,24 @@ def conform_register_fhv_job(spark: SparkSession, root: str, lake: str | None =
     return _conform_register_job(spark, root, "fhv", lake, table)
 
 
+def month_from_file_name(column: str = "_metadata.file_path"):
+    """The month in a monthly file's name, ``..._YYYY-MM.parquet`` (or ``.csv``, ``.csv.gz``)."""
+    return F.regexp_extract(F.col(column), r"_(\d{4}-\d{2})[./]", 1)
+
+
+def promote_raw(spark: SparkSession, raw_glob: str, lake: str, service: str) -> DataFrame:
+    """Land raw monthly files of one service in the lake, grouped by service and month.
+
+    The files matched by ``raw_glob`` are read in one scan; each row's source
+    month comes from its file's name. Sources are left where they are; the
+    months landed replace their folders in the lake. Returns the lake rows of
+    the service.
+    """
+    raw = spark.read.parquet(raw_glob).withColumn(MONTH, month_from_file_name())
+    land(conform_service(raw, service), lake)
+    return spark.read.parquet(lake).where(F.col("service") == service)
+
+
 def backfill(raw: DataFrame, service: str, lake: str, months: Sequence[str] | None = None) -> DataFrame:
     """Load many months of one service into the lake as one repeatable job.
 
@@ -234,17 +252,16 @@ def load_warehouse_months_job(
 
 
 def existing_months(spark: SparkSession, lake: str) -> set[str]:
-    """Source months that already have a folder in ``lake`` (from the file listing only)."""
+    """Source months that already have a folder in ``lake``.
+
+    Only the partition column is selected, so the scan reads no data columns;
+    the distinct months come back to the driver, never the file list.
+    """
     try:
-        files = spark.read.parquet(lake).inputFiles()
+        months = spark.read.parquet(lake).select(MONTH).distinct().collect()
     except AnalysisException:
         return set()
-    found = set()
-    for path in files:
-        for part in path.split("/"):
-            if part.startswith(f"{MONTH}="):
-                found.add(part.split("=", 1)[1])
-    return found
+    return {r[0] for r in months}
 
 
 def write_months_if_absent(df: DataFrame, lake: str) -> DataFrame:

@@ -15,7 +15,6 @@ from pyspark.sql import types as T
 from farebox.functions.expressions import (
     key_part_time,
     month_start,
-    null_if_nan,
     null_if_sentinel,
     payment_description,
     replace_text,
@@ -26,10 +25,11 @@ from farebox.functions.expressions import (
 from farebox.operators.aggregates import summarize
 from farebox.operators.dedup import dedup_by_key
 from farebox.operators.joins import join_known_zones
-from farebox.operators.relational import known_zones, strip_prefixes, union_services
+from farebox.operators.relational import known_zones, select_common, strip_prefixes, union_services
 from farebox.schemas import AMOUNT_COLUMNS, MONEY, STAGED_TRIP_COLUMNS
 from farebox.sources import tables
 from farebox.sources.files import write_report
+from farebox.sources.warehouse import sql_over_frames
 from farebox.session import configure, run_dir
 
 GREEN_MODEL, YELLOW_MODEL, FHV_MODEL = "stg_green_tripdata", "stg_yellow_tripdata", "stg_fhv_tripdata"
@@ -199,14 +199,20 @@ def monthly_location_revenue(green: DataFrame, yellow: DataFrame) -> DataFrame:
     and reported as doubles, so the result does not depend on the order in
     which tasks add rows; averages skip NULL and NaN.
     """
-    g, y = strip_prefixes(green, ["lpep_", "tpep_"]), strip_prefixes(yellow, ["lpep_", "tpep_"])
-    shared = [c for c in g.columns if c in set(y.columns)]
-    trips = union_services({"green": g.select(*shared), "yellow": y.select(*shared)})
-    aggregates = {f"revenue_monthly_{name}": F.sum(to_decimal(column)).cast(T.DoubleType()) for name, column in _LOCATION_SUMS}
-    aggregates["avg_montly_passenger_count"] = F.avg(null_if_nan("passenger_count"))
-    aggregates["avg_montly_trip_distance"] = F.avg(null_if_nan("trip_distance"))
-    keys = {"revenue_zone": "PULocationID", "revenue_month": month_start("pickup_datetime"), "service_type": "service_type"}
-    return summarize(trips, keys, aggregates)
+    g, y = select_common(strip_prefixes(green, ["lpep_", "tpep_"]), strip_prefixes(yellow, ["lpep_", "tpep_"]))
+    trips = union_services({"green": g, "yellow": y})
+    sums = ",\n  ".join(
+        f"CAST(SUM(CAST(NULLIF({column}, double('NaN')) AS DECIMAL(38,9))) AS DOUBLE) AS revenue_monthly_{name}"
+        for name, column in _LOCATION_SUMS
+    )
+    query = f"""
+SELECT PULocationID AS revenue_zone, date_trunc('month', pickup_datetime) AS revenue_month, service_type,
+  {sums},
+  AVG(NULLIF(passenger_count, double('NaN'))) AS avg_montly_passenger_count,
+  AVG(NULLIF(trip_distance, double('NaN'))) AS avg_montly_trip_distance
+FROM {{trips}}
+GROUP BY 1, 2, 3"""
+    return sql_over_frames(green.sparkSession, query, trips=trips)
 
 
 # ---------------------------------------------------------------------------

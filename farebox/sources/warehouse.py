@@ -131,3 +131,17 @@ def load_database_table(
     for key, value in (properties or {}).items():
         reader = reader.option(key, value)
     return reader.load()
+
+
+def read_catalog_table(spark: SparkSession, name: str) -> DataFrame:
+    """Scan a named table of the session catalog (a source or an upstream model)."""
+    return spark.table(name)
+
+
+def sql_over_frames(spark: SparkSession, query: str, **frames: DataFrame) -> DataFrame:
+    """Run Spark SQL over DataFrames named in the query as ``{name}``.
+
+    The frames are bound to this one statement, so concurrent jobs cannot
+    collide on a temporary view name.
+    """
+    return spark.sql(query, **frames)

@@ -101,3 +101,32 @@ def test_conformed_lake_is_int96_and_partitioned(spark, sf0001):
     some_file = next(f for f in spark.read.parquet(lake).inputFiles())
     schema = pq.read_schema(some_file.replace("file://", ""))
     assert str(schema.field("lpep_pickup_datetime").type) == "timestamp[ns]" or "int96" in str(pq.ParquetFile(some_file.replace("file://", "")).schema).lower()
+
+
+def test_promote_raw_takes_month_from_file_name(spark, odd):
+    from farebox.sources import tables
+
+    raw_dir = _scratch(spark, "raw")
+    green = tables.green(spark, odd)
+    for month in ("2019-01", "2020-02"):
+        green.where(F.col("source_month") == month).drop("source_month").write.parquet(f"{raw_dir}/green_tripdata_{month}.parquet")
+    lake = _scratch(spark, "promoted")
+    landed = loading.promote_raw(spark, f"{raw_dir}/green_tripdata_*.parquet", lake, "green")
+    got = {r.source_month: r["count"] for r in landed.groupBy("source_month").count().collect()}
+    want = {r.source_month: r["count"] for r in green.where(F.col("source_month").isin("2019-01", "2020-02")).groupBy("source_month").count().collect()}
+    assert got == want
+
+
+def test_ingest_monthly_csv_files(spark, odd):
+    from farebox.sources import tables
+
+    src = _scratch(spark, "csv")
+    rows = tables.yellow_csv_rows(spark, odd)
+    for month in ("2019-02", "2020-03"):
+        (rows.where(F.col("source_month") == month).drop("source_month")
+         .write.option("header", "true").option("compression", "gzip").csv(f"{src}/yellow_tripdata_{month}.csv.gz"))
+    lake = _scratch(spark, "csv-lake")
+    landed = loading.ingest_csv_files(spark, [f"{src}/yellow_tripdata_2019-02.csv.gz", f"{src}/yellow_tripdata_2020-03.csv.gz"], lake)
+    expected = loading.type_yellow_csv(rows.where(F.col("source_month").isin("2019-02", "2020-03")))
+    assert landed.exceptAll(expected).count() == 0 and expected.exceptAll(landed).count() == 0
+    assert loading.existing_months(spark, lake) == {"2019-02", "2020-03"}
