@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.utils import AnalysisException
 
 from farebox.functions.expressions import month_start
 from farebox.schemas import TRIP_MESSAGES
@@ -103,7 +104,21 @@ class Consumer:
 
 
 def _read_batches(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    return spark.read.option("basePath", path).parquet(f"{path}/batch=*").select(*columns)
+    """Rows written by every micro-batch so far; none yet gives an empty frame."""
+    try:
+        return spark.read.option("basePath", path).parquet(f"{path}/batch=*").select(*columns)
+    except AnalysisException:
+        schema = T.StructType([f for f in _OUTPUT_FIELDS if f.name in columns])
+        return spark.createDataFrame([], schema).select(*columns)
+
+
+_OUTPUT_FIELDS = [
+    T.StructField("msg_partition", T.IntegerType()), T.StructField("msg_offset", T.LongType()),
+    T.StructField("number", T.LongType()), T.StructField("dispatching_base_num", T.StringType()),
+    T.StructField("pickup_datetime", T.TimestampType()), T.StructField("dropoff_datetime", T.TimestampType()),
+    T.StructField("pickup_locationid", T.LongType()), T.StructField("dropoff_locationid", T.LongType()),
+    T.StructField("value", T.StringType()),
+]
 
 
 def publish(stream: DataFrame, topic: str, checkpoint: str, kafka_servers: str | None = None) -> StreamingQuery:

@@ -42,3 +42,15 @@ def test_good_and_bad_partition_the_topic(spark, odd):
     everything = tables.trip_messages(spark, odd).select("msg_partition", "msg_offset")
     assert good.unionByName(bad).exceptAll(everything).count() == 0
     assert everything.exceptAll(good.unionByName(bad)).count() == 0
+
+
+def test_consumer_on_empty_topic(spark, tmp_path):
+    from farebox.schemas import TRIP_MESSAGES
+    from farebox.streaming.topic import Consumer, subscribe
+
+    topic = tmp_path / "topic"
+    spark.createDataFrame([], TRIP_MESSAGES).write.parquet(str(topic))
+    consumer = Consumer(str(tmp_path / "out"), str(tmp_path / "checkpoint"))
+    consumer.run(subscribe(spark, str(topic)))
+    assert consumer.delivered(spark).count() == 0
+    assert consumer.quarantined(spark).columns == ["msg_partition", "msg_offset", "value"]
