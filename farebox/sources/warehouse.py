@@ -59,15 +59,14 @@ def write_partitioned(
 ) -> None:
     """Create or replace a table partitioned by the calendar date of ``ts_col``.
 
-    Rows are range-partitioned on (date, clustering columns, time) before the
-    write: each task receives a contiguous slice of days, so a day becomes a few
-    files rather than one file per task, and a very busy day is split across
-    several tasks instead of landing in one. Within each file rows are sorted
-    by the clustering columns, so min/max statistics skip row groups.
+    Rows are rebalanced by date before the write (the ``REBALANCE`` hint): one
+    shuffle, after which each day is normally written by one task as one file,
+    while adaptive execution splits a day whose data is too large for one task
+    across several. Within each file rows are sorted by the clustering columns,
+    so min/max statistics let filters on them skip row groups.
     """
     dated = with_date(df, ts_col, date_col)
-    ordering = [date_col, *cluster_by, ts_col]
-    laid_out = dated.repartitionByRange(*ordering).sortWithinPartitions(date_col, *cluster_by)
+    laid_out = dated.hint("rebalance", date_col).sortWithinPartitions(date_col, *cluster_by)
     laid_out.write.mode("overwrite").partitionBy(date_col).parquet(path)
 
 

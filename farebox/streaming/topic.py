@@ -35,21 +35,26 @@ def subscribe(
     topic: str,
     kafka_servers: str | None = None,
     max_files_per_trigger: int | None = None,
+    max_offsets_per_trigger: int | None = None,
 ) -> DataFrame:
     """Read a topic as a stream from its earliest offset.
 
     With ``kafka_servers`` the topic is a Kafka topic; otherwise it is a folder
     (or file) of Parquet rows of (msg_partition, msg_offset, msg_ts, value).
-    Either way the stream has those four columns.
+    Either way the stream has those four columns. The per-trigger limits bound
+    the size of a micro-batch, so a consumer that falls behind catches up in
+    batches of known size instead of one huge one.
     """
     if kafka_servers:
-        raw = (
+        reader = (
             spark.readStream.format("kafka")
             .option("kafka.bootstrap.servers", kafka_servers)
             .option("subscribe", topic)
             .option("startingOffsets", "earliest")
-            .load()
         )
+        if max_offsets_per_trigger:
+            reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
+        raw = reader.load()
         return raw.select(
             F.col("partition").alias("msg_partition"),
             F.col("offset").alias("msg_offset"),

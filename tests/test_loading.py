@@ -130,3 +130,13 @@ def test_ingest_monthly_csv_files(spark, odd):
     expected = loading.type_yellow_csv(rows.where(F.col("source_month").isin("2019-02", "2020-03")))
     assert landed.exceptAll(expected).count() == 0 and expected.exceptAll(landed).count() == 0
     assert loading.existing_months(spark, lake) == {"2019-02", "2020-03"}
+
+
+def test_clustered_files_sorted_by_base(spark, sf0001):
+    import pyarrow.parquet as pq
+
+    table = loading.cluster_fhv_by_base_job(spark, sf0001)
+    for path in table.inputFiles()[:20]:
+        values = pq.read_table(path.replace("file://", "").replace("file:", ""), columns=["Affiliated_base_number"]).column(0).to_pylist()
+        present = [v for v in values if v is not None]
+        assert present == sorted(present)
