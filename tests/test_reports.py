@@ -104,3 +104,40 @@ def test_approx_pickups_by_base_month(spark, sf001):
         zones, n = exact[(r.dispatching_base_num, r.pickup_month)]
         assert abs(r.zones - zones) <= max(1, 0.05 * zones)
         assert (r.median_minutes is None) == (n == 0)
+
+
+def test_preview_rows_are_distinct_staged_rows(spark, odd):
+    from farebox.plans import models
+    from farebox.sources import tables
+
+    preview = reports.preview_rows_job(spark, odd, n=100)
+    staged = models.stage_green(tables.green(spark, odd)).select(*preview.columns)
+    assert preview.count() == 100
+    assert preview.distinct().count() == 100
+    assert preview.exceptAll(staged).count() == 0
+    small = reports.preview_rows_job(spark, odd, n=10**9)
+    assert small.count() == staged.count()
+
+
+def test_approx_median_rank_within_one_percent(spark, sf001):
+    import bisect
+
+    con = duck(sf001)
+    groups = {}
+    for base, month, minutes in con.sql(
+        "SELECT dispatching_base_num, date_trunc('month', pickup_datetime), "
+        "(epoch(dropOff_datetime) - epoch(pickup_datetime)) / 60.0 FROM fhv_trips WHERE dropOff_datetime IS NOT NULL"
+    ).fetchall():
+        groups.setdefault((base, month), []).append(minutes)
+    for r in reports.approx_pickups_by_base_month_job(spark, sf001).collect():
+        values = sorted(groups.get((r.dispatching_base_num, r.pickup_month), []))
+        if not values:
+            assert r.median_minutes is None
+            continue
+        n = len(values)
+        lo = bisect.bisect_left(values, r.median_minutes - 1e-9) + 1
+        hi = bisect.bisect_right(values, r.median_minutes + 1e-9)
+        assert lo <= hi, "estimate is not one of the group's values"
+        middle = (n + 1) / 2
+        distance = 0 if lo <= middle <= hi else min(abs(lo - middle), abs(hi - middle))
+        assert distance <= max(1.0, 0.01 * n), (r, n, lo, hi)
