@@ -388,7 +388,7 @@ def fhv_base_count_job(spark: SparkSession, root: str, year: str = "2019") -> Da
     configure(spark)
     raw = tables.fhv(spark, root)
     external = conform_register_fhv_job(spark, root)
-    managed = materialize(external, unique_name("fhv_tripdata_managed"))
+    managed = materialize(external, f"{_database(spark, None)}.fhv_tripdata")
 
     def bases(df: DataFrame):
         return df.where(F.col(MONTH).startswith(year)).agg(F.count_distinct("Affiliated_base_number")).scalar()
