@@ -54,3 +54,38 @@ def test_consumer_on_empty_topic(spark, tmp_path):
     consumer.run(subscribe(spark, str(topic)))
     assert consumer.delivered(spark).count() == 0
     assert consumer.quarantined(spark).columns == ["msg_partition", "msg_offset", "value"]
+
+
+def _installments(spark, root, topic):
+    """Write the topic's messages in two installments split at the median publish time."""
+    messages = tables.trip_messages(spark, root)
+    cutoff = messages.agg(F.percentile_approx("msg_ts", 0.5)).first()[0]
+    yield messages.where(F.col("msg_ts") < F.lit(cutoff))
+    yield messages.where(F.col("msg_ts") >= F.lit(cutoff))
+
+
+@pytest.mark.parametrize("name,run,sql", [
+    ("stream_trips_per_base", "trips_per_base", jobs.STREAM_TRIPS_PER_BASE_SQL),
+    ("stream_message_totals", "message_totals", jobs.STREAM_MESSAGE_TOTALS_SQL),
+])
+def test_stateful_stream_survives_restart(spark, odd, tmp_path, name, run, sql):
+    from farebox.streaming import topic as T
+
+    topic = str(tmp_path / "topic")
+    result = None
+    for part in _installments(spark, odd, topic):
+        part.repartition(3).write.mode("append").parquet(topic)
+        result = getattr(T, run)(T.subscribe(spark, topic, max_files_per_trigger=2), str(tmp_path / "out"), str(tmp_path / "checkpoint"))
+    assert_matches_sql(result, duck(odd), sql)
+
+
+def test_consumer_resumes_without_loss_or_repeat(spark, odd, tmp_path):
+    from farebox.streaming.topic import Consumer, subscribe
+
+    topic = str(tmp_path / "topic")
+    consumer = Consumer(str(tmp_path / "out"), str(tmp_path / "checkpoint"))
+    for part in _installments(spark, odd, topic):
+        part.repartition(3).write.mode("append").parquet(topic)
+        consumer.run(subscribe(spark, topic, max_files_per_trigger=1))
+    consumer.run(subscribe(spark, topic, max_files_per_trigger=1))
+    assert_matches_sql(consumer.delivered(spark), duck(odd), jobs.CONSUME_TRIP_MESSAGES_SQL)
