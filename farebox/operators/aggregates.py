@@ -50,9 +50,9 @@ def distinct_values(df: DataFrame, column: str, alias: str | None = None) -> Dat
 def share_by(df: DataFrame, keys: Sequence[str], count_name: str = "trips", share_name: str = "share_pct") -> DataFrame:
     """Rows per group and each group's percentage of all rows.
 
-    The total is a scalar subquery over the same rows, so no window gathers
-    the data into one partition.
+    The total is a scalar subquery summing the group counts, so the input is
+    aggregated once and no window gathers rows into one partition.
     """
     counts = count_by(df, *keys, name=count_name)
-    total = df.agg(F.count(F.lit(1)).cast("double")).scalar()
+    total = counts.agg(F.sum(count_name).cast("double")).scalar()
     return counts.withColumn(share_name, F.lit(100.0) * F.col(count_name) / total)

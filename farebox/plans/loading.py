@@ -20,7 +20,7 @@ from pyspark.sql.utils import AnalysisException
 from farebox.functions.expressions import parse_timestamp, whole_number
 from farebox.operators.relational import conform, drop_zero_passengers
 from farebox.plans import reports
-from farebox.schemas import CONFORMED, MONEY, YELLOW_INGESTED
+from farebox.schemas import CONFORMED, FHV_CSV, MONEY, YELLOW_INGESTED
 from farebox.session import configure, run_dir, unique_name
 from farebox.sources import tables
 from farebox.sources.files import csv_to_parquet, read_csv_strings, read_csv_typed, write_parquet, write_parquet_int96, write_repartitioned
@@ -339,8 +339,6 @@ def zone_csv_to_parquet(spark: SparkSession, source: str, dest: str) -> DataFram
 
 def fhv_csv_to_repartitioned(spark: SparkSession, source: str, dest: str, files: int = 12) -> DataFrame:
     """Read a monthly FHV CSV against the declared schema and rewrite it as ``files`` Parquet files."""
-    from farebox.schemas import FHV_CSV
-
     write_repartitioned(read_csv_typed(spark, source, FHV_CSV), dest, files)
     return spark.read.parquet(dest)
 

@@ -7,14 +7,12 @@ read the tables of a data folder, build what the report needs and return it.
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql import types as T
 
 from farebox.functions.expressions import (
-    date_of,
     days_between,
     hours_between,
     month_start,
@@ -22,7 +20,7 @@ from farebox.functions.expressions import (
     to_decimal,
     whole_number,
 )
-from farebox.operators.aggregates import count_by, count_distinct, count_rows, distinct_values, share_by
+from farebox.operators.aggregates import count_by, count_rows, distinct_values, share_by
 from farebox.operators.joins import checked_broadcast, join_zone_roles, left_join_zones
 from farebox.operators.relational import (
     filter_all_null,
