@@ -68,3 +68,34 @@ def orphan_rows(child: DataFrame, column: str, parent: DataFrame, field: str) ->
     """Rows of ``child`` whose non-NULL ``column`` has no ``field`` in ``parent``."""
     keys = checked_broadcast(parent.select(F.col(field).alias("_parent_key")).distinct())
     return child.where(F.col(column).isNotNull()).join(keys, F.col(column) == F.col("_parent_key"), "left_anti")
+
+
+def orphan_key_counts(
+    df: DataFrame,
+    columns: dict[str, str],
+    parent: DataFrame,
+    parent_field: str,
+    role: str = "side",
+    key: str = "locationid",
+    count: str = "rows",
+) -> DataFrame:
+    """Rows per (role, key) whose non-NULL key is missing from ``parent``.
+
+    ``columns`` maps a role name to the column holding its key, e.g.
+    ``{"pickup": "PULocationID", "dropoff": "DOLocationID"}``. The frame is read
+    once: both keys of a row become (role, key) pairs, these are counted with a
+    partial aggregate (so a hot key costs one row per task), and only the small
+    counted table is anti-joined with the parent's keys.
+    """
+    pairs = F.explode(F.array(*[
+        F.struct(F.lit(name).alias(role), F.col(column).cast("bigint").alias(key)) for name, column in columns.items()
+    ]))
+    counted = (
+        df.select(pairs.alias("_pair"))
+        .select(f"_pair.{role}", f"_pair.{key}")
+        .where(F.col(key).isNotNull())
+        .groupBy(role, key)
+        .agg(F.count(F.lit(1)).alias(count))
+    )
+    keys = checked_broadcast(parent.select(F.col(parent_field).cast("bigint").alias("_parent_key")).distinct())
+    return counted.join(keys, F.col(key) == F.col("_parent_key"), "left_anti")

@@ -17,11 +17,11 @@ from farebox.operators.quality import (
     WARN,
     DataTest,
     check_accepted_values,
-    check_relationship,
     check_unique,
     column_type_report,
     quality_report,
 )
+from farebox.operators.joins import orphan_key_counts
 from farebox.plans.models import (
     GREEN_MODEL,
     STAGE_GREEN_SQL,
@@ -121,13 +121,11 @@ def location_relationship_job(spark: SparkSession, root: str) -> DataFrame:
     lookup = tables.zones(spark, root)
     frames = []
     for model, df in _staged(spark, root).items():
-        for column in ("pickup_locationid", "dropoff_locationid"):
-            frames.append(
-                check_relationship(df.select(column), column, lookup, "LocationID")
-                .groupBy(column)
-                .agg(F.count(F.lit(1)).alias("failures"))
-                .select(F.lit(model).alias("model"), F.lit(column).alias("column_name"), F.col(column).alias("locationid"), "failures")
-            )
+        ends = {"pickup_locationid": "pickup_locationid", "dropoff_locationid": "dropoff_locationid"}
+        frames.append(
+            orphan_key_counts(df, ends, lookup, "LocationID", role="column_name", count="failures")
+            .select(F.lit(model).alias("model"), "column_name", "locationid", "failures")
+        )
     return _union(frames)
 
 
@@ -158,13 +156,10 @@ def orphan_location_trips_job(spark: SparkSession, root: str) -> DataFrame:
     }
     frames = []
     for service, (raw, pu, do) in sources.items():
-        for side, column in (("pickup", pu), ("dropoff", do)):
-            frames.append(
-                check_relationship(raw.select(column), column, lookup, "LocationID")
-                .groupBy(column)
-                .agg(F.count(F.lit(1)).alias("trips"))
-                .select(F.lit(service).alias("service"), F.lit(side).alias("side"), F.col(column).cast("bigint").alias("locationid"), "trips")
-            )
+        frames.append(
+            orphan_key_counts(raw, {"pickup": pu, "dropoff": do}, lookup, "LocationID", count="trips")
+            .select(F.lit(service).alias("service"), "side", "locationid", "trips")
+        )
     return _union(frames)
 
 
