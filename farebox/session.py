@@ -19,10 +19,19 @@ JOB_SETTINGS = {
 }
 
 
-def configure(spark: SparkSession) -> SparkSession:
-    """Apply the job settings to a session and return it."""
+def configure(spark: SparkSession, initial_partitions: int | None = None) -> SparkSession:
+    """Apply the job settings to a session and return it.
+
+    ``initial_partitions`` sets how many partitions a shuffle starts with before
+    adaptive execution merges small ones; on large inputs set it high enough
+    that each starts near the advisory partition size (64 MB by default), e.g.
+    a few thousand for tens of terabytes. Without it the session's
+    ``spark.sql.shuffle.partitions`` is used.
+    """
     for key, value in JOB_SETTINGS.items():
         spark.conf.set(key, value)
+    if initial_partitions:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.initialPartitionNum", str(initial_partitions))
     return spark
 
 
