@@ -220,10 +220,14 @@ GROUP BY 1, 2, 3"""
 
 
 def store(df: DataFrame, warehouse: str, name: str) -> DataFrame:
-    """Replace the model ``name`` in ``warehouse`` and return it read back."""
+    """Replace the model ``name`` in ``warehouse`` and return it read back.
+
+    The stored table is read with the model's own schema, so no footer needs
+    to be read to infer it.
+    """
     path = f"{warehouse}/{name}"
     df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def _warehouse(spark: SparkSession, warehouse: str | None) -> str:
