@@ -163,7 +163,7 @@ def orphan_location_trips_job(spark: SparkSession, root: str) -> DataFrame:
     return _union(frames)
 
 
-# Reference SQL (DuckDB) for the tests above.
+# DuckDB SQL stating what the tests above return.
 
 NULL_VENDOR_ROWS_SQL = """
 SELECT 'green' AS service, source_month, count(*) AS failures FROM green_trips WHERE VendorID IS NULL GROUP BY source_month

@@ -410,7 +410,7 @@ def append_month_table_job(spark: SparkSession, root: str, warehouse: str | None
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) for the loading jobs, over the raw tables.
+# DuckDB SQL stating what the loading jobs return, over the raw tables.
 
 
 def _sql_text_number(c: str) -> str:

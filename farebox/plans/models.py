@@ -299,7 +299,7 @@ def monthly_location_revenue_job(spark: SparkSession, root: str, output: str | N
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect) stating what each model returns, used by the
+# DuckDB SQL stating what each model returns, used by the
 # tests. Views named after the raw tables must exist.
 
 

@@ -393,7 +393,7 @@ def stray_month_rows_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) for the reports with default parameters. Reports
+# DuckDB SQL stating what the reports return with default parameters. Reports
 # whose rows are open on ties (top-k) are tested on their tie-free columns.
 
 SAME_DAY_TRIPS_SQL = """

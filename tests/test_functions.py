@@ -99,6 +99,8 @@ def test_conform_drifted_types(spark):
 
 
 def test_zone_joins(spark):
+    # Zones and trips made up for the test: a known zone, an Unknown one, one
+    # with no borough, and trips ending in each, in none, and off the map.
     zones = spark.createDataFrame(
         [(1, "Queens", "Astoria"), (2, "Unknown", "NV"), (3, None, "Nowhere")], "locationid long, borough string, zone string"
     )
@@ -120,6 +122,7 @@ def test_accepted_values_flags_only_outside_codes(spark):
 
 
 def test_top_rows_nulls_last_and_stable(spark):
+    # Made-up distances with a tie and a NULL.
     df = spark.createDataFrame([(None, "a"), (3.0, "b"), (3.0, "a"), (1.0, "c")], "d double, k string")
     got = [(r.d, r.k) for r in top_rows(df, "d", 3, tie_break=["k"]).collect()]
     assert got == [(3.0, "a"), (3.0, "b"), (1.0, "c")]

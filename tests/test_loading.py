@@ -1,4 +1,4 @@
-"""Loading jobs against reference SQL, plus reruns, pruning and refusals."""
+"""Loading jobs against DuckDB SQL stating their results, plus reruns, pruning and refusals."""
 
 from __future__ import annotations
 

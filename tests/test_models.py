@@ -1,4 +1,4 @@
-"""Models against their reference SQL, on the sf0.01 tables and the odd tables."""
+"""Models against DuckDB SQL stating their results, on the sf0.01 tables and the odd tables."""
 
 from __future__ import annotations
 

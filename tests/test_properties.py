@@ -56,6 +56,7 @@ def test_dedup_matches_brute_force_and_is_idempotent(spark, rows, parts):
 
 def test_hot_key_collapses_before_the_shuffle(spark):
     """A key holding a third of the rows still yields one row, its earliest dropoff."""
+    # Made-up trips: every third row shares vendor 1 and pickup 0.
     rows = [(1, 0 if i % 3 == 0 else i, i, "x", 1.0) for i in range(3000)]
     df = spark.createDataFrame(rows, SCHEMA).repartition(8)
     out = dedup_by_key(df, ["vendor", "pickup"], ["dropoff"])

@@ -1,4 +1,4 @@
-"""Reports and data tests against their reference SQL."""
+"""Reports and data tests against DuckDB SQL stating their results."""
 
 from __future__ import annotations
 

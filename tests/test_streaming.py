@@ -1,4 +1,4 @@
-"""Streaming consumers against reference SQL; publishing as an exact round trip."""
+"""Streaming consumers against DuckDB SQL stating their results; publishing as an exact round trip."""
 
 from __future__ import annotations
 
