@@ -59,6 +59,22 @@ def join_known_zones(trips: DataFrame, known: DataFrame, columns: dict[str, str]
     return join_zone_roles(trips, known, "inner", columns=columns)
 
 
+def join_all_zones(
+    trips: DataFrame,
+    lookup: DataFrame,
+    pickup: str,
+    dropoff: str,
+    key: str = "LocationID",
+    columns: dict[str, str] | None = None,
+) -> DataFrame:
+    """Inner joins to the raw lookup for both ends; Unknown zones stay, an
+    unmatched or NULL end drops the trip. The lookup key is cast to the
+    trips' key type, so a text key matches an integer id."""
+    key_type = dict(trips.dtypes)[pickup]
+    typed = lookup.withColumn(key, F.col(key).cast(key_type))
+    return join_zone_roles(trips, typed, "inner", key=key, columns=columns, pickup=pickup, dropoff=dropoff)
+
+
 def left_join_zones(trips: DataFrame, zones: DataFrame, columns: dict[str, str] | None = None, **kw) -> DataFrame:
     """Left joins: every trip stays, with NULL attributes where no zone matches."""
     return join_zone_roles(trips, zones, "left", columns=columns, **kw)

@@ -29,6 +29,7 @@ from farebox.sources.warehouse import (
     load_database_table,
     load_with_contract,
     materialize,
+    write_clustered,
     write_partitioned,
 )
 
@@ -351,7 +352,7 @@ def partition_yellow_by_day(yellow: DataFrame, path: str) -> DataFrame:
 
 def cluster_fhv_by_base(fhv: DataFrame, path: str) -> DataFrame:
     """Create an FHV table partitioned by pickup date, sorted by affiliated base within each file."""
-    write_partitioned(fhv, path, "pickup_datetime", "pickup_date", cluster_by=["Affiliated_base_number"])
+    write_clustered(fhv, path, "pickup_datetime", ["Affiliated_base_number"])
     return fhv.sparkSession.read.parquet(path)
 
 

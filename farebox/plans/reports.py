@@ -21,7 +21,7 @@ from farebox.functions.expressions import (
     whole_number,
 )
 from farebox.operators.aggregates import count_by, count_rows, distinct_values, share_by
-from farebox.operators.joins import checked_broadcast, join_zone_roles, left_join_zones
+from farebox.operators.joins import checked_broadcast, join_all_zones, left_join_zones
 from farebox.operators.relational import (
     filter_all_null,
     filter_date_range,
@@ -143,9 +143,8 @@ def fhv_longest_duration(fhv: DataFrame) -> DataFrame:
 def fhv_top_pickup_zones(fhv: DataFrame, lookup: DataFrame, k: int = 3) -> DataFrame:
     """The ``k`` pickup zone names with most trips, among trips whose two ends
     both match a lookup row (Unknown zones included)."""
-    matched = join_zone_roles(
-        fhv.select("PUlocationID", "DOlocationID"), lookup, "inner", key="LocationID",
-        columns={"Zone": "zone"}, pickup="PUlocationID", dropoff="DOlocationID",
+    matched = join_all_zones(
+        fhv.select("PUlocationID", "DOlocationID"), lookup, "PUlocationID", "DOlocationID", columns={"Zone": "zone"}
     )
     counts = count_by(matched, "pickup_zone", name="trips")
     return top_rows(counts, "trips", k, tie_break=["pickup_zone"])

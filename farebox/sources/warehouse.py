@@ -70,6 +70,11 @@ def write_partitioned(
     laid_out.write.mode("overwrite").partitionBy(date_col).parquet(path)
 
 
+def write_clustered(df: DataFrame, path: str, ts_col: str, cluster_by: Sequence[str], date_col: str = "pickup_date") -> None:
+    """A date-partitioned table whose files are sorted by ``cluster_by`` (see :func:`write_partitioned`)."""
+    write_partitioned(df, path, ts_col, date_col, cluster_by=cluster_by)
+
+
 def required_null_counts(df: DataFrame, required: Sequence[str]) -> dict[str, int]:
     """NULL count of each required field, in one pass over the data."""
     row = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in required]).first()
@@ -99,6 +104,32 @@ def load_with_contract(df: DataFrame, path: str, required: Sequence[str], column
     return df.sparkSession.read.parquet(path)
 
 
+def write_jdbc(
+    df: DataFrame,
+    url: str,
+    table: str,
+    mode: str = "overwrite",
+    batch_size: int = 100_000,
+    properties: Mapping[str, str] | None = None,
+) -> None:
+    """Write a frame to a database table over JDBC.
+
+    With ``overwrite`` the table is dropped and created from the frame's
+    columns; each task then inserts its rows ``batch_size`` at a time.
+    """
+    writer = df.write.format("jdbc").mode(mode).option("url", url).option("dbtable", table).option("batchsize", str(batch_size))
+    for key, value in (properties or {}).items():
+        writer = writer.option(key, value)
+    writer.save()
+
+
+def read_jdbc(spark: SparkSession, url: str, table: str, properties: Mapping[str, str] | None = None) -> DataFrame:
+    reader = spark.read.format("jdbc").option("url", url).option("dbtable", table)
+    for key, value in (properties or {}).items():
+        reader = reader.option(key, value)
+    return reader.load()
+
+
 def load_database_table(
     df: DataFrame,
     table: str,
@@ -113,23 +144,10 @@ def load_database_table(
     table is a managed table in the session catalog, replaced the same way.
     Either way a rerun replaces the rows instead of doubling them.
     """
-    spark = df.sparkSession
     if url is None:
         return materialize(df, table)
-    writer = (
-        df.write.format("jdbc")
-        .mode("overwrite")
-        .option("url", url)
-        .option("dbtable", table)
-        .option("batchsize", str(batch_size))
-    )
-    for key, value in (properties or {}).items():
-        writer = writer.option(key, value)
-    writer.save()
-    reader = spark.read.format("jdbc").option("url", url).option("dbtable", table)
-    for key, value in (properties or {}).items():
-        reader = reader.option(key, value)
-    return reader.load()
+    write_jdbc(df, url, table, batch_size=batch_size, properties=properties)
+    return read_jdbc(df.sparkSession, url, table, properties)
 
 
 def read_catalog_table(spark: SparkSession, name: str) -> DataFrame:
