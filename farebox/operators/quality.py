@@ -118,9 +118,6 @@ class DataTest:
     parent_field: str | None = None
 
 
-REPORT_SCHEMA = "model string, test string, column_name string, severity string, failures bigint, status string"
-
-
 def quality_report(model: str, df: DataFrame, tests: Sequence[DataTest]) -> DataFrame:
     """Run a table's tests; one row per test with its failures and status.
 
