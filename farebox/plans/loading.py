@@ -370,14 +370,23 @@ def cluster_fhv_by_base_job(spark: SparkSession, root: str, path: str | None = N
     return out.select(*fhv.columns, "pickup_date")
 
 
-def daily_pickups_in_range_job(spark: SparkSession, root: str, first: str = "2019-03-01", last: str = "2019-03-31") -> DataFrame:
-    """Build the day-partitioned yellow table and answer the daily pickups over a date range from it."""
-    return reports.daily_pickups(partition_yellow_by_day_job(spark, root), first, last)
+def daily_pickups_in_range_job(
+    spark: SparkSession, root: str, first: str = "2019-03-01", last: str = "2019-03-31", table: str | None = None
+) -> DataFrame:
+    """Daily pickups over a date range, answered from the day-partitioned yellow
+    table at ``table``, which is built first when not given."""
+    configure(spark)
+    by_day = spark.read.parquet(table) if table else partition_yellow_by_day_job(spark, root)
+    return reports.daily_pickups(by_day, first, last)
 
 
-def fhv_bases_in_range_job(spark: SparkSession, root: str, first: str = "2019-03-01", last: str = "2019-03-31") -> DataFrame:
-    """Distinct affiliated bases in a date range, answered from the date-partitioned, clustered table."""
-    clustered = cluster_fhv_by_base_job(spark, root)
+def fhv_bases_in_range_job(
+    spark: SparkSession, root: str, first: str = "2019-03-01", last: str = "2019-03-31", table: str | None = None
+) -> DataFrame:
+    """Distinct affiliated bases in a date range, answered from the date-partitioned,
+    clustered FHV table at ``table``, which is built first when not given."""
+    configure(spark)
+    clustered = spark.read.parquet(table) if table else cluster_fhv_by_base_job(spark, root)
     return reports.fhv_bases_in_range(clustered, first, last, partition_column="pickup_date")
 
 

@@ -140,3 +140,14 @@ def test_clustered_files_sorted_by_base(spark, sf0001):
         values = pq.read_table(path.replace("file://", "").replace("file:", ""), columns=["Affiliated_base_number"]).column(0).to_pylist()
         present = [v for v in values if v is not None]
         assert present == sorted(present)
+
+
+def test_range_questions_reuse_a_built_table(spark, sf0001):
+    path = _scratch(spark, "by-day")
+    loading.partition_yellow_by_day_job(spark, sf0001, path=path)
+    reused = loading.daily_pickups_in_range_job(spark, sf0001, table=path)
+    assert_matches_sql(reused, duck(sf0001), loading.DAILY_PICKUPS_IN_RANGE_SQL)
+    clustered = _scratch(spark, "clustered")
+    loading.cluster_fhv_by_base_job(spark, sf0001, path=clustered)
+    bases = loading.fhv_bases_in_range_job(spark, sf0001, table=clustered)
+    assert_matches_sql(bases, duck(sf0001), reports.FHV_BASES_IN_RANGE_SQL)
