@@ -259,35 +259,41 @@ def dim_zones_job(spark: SparkSession, root: str, warehouse: str | None = None)
     return store(dim_zones(tables.zones(spark, root)), wh, "dim_zones")
 
 
+def _trip_fact_plan(spark: SparkSession, root: str) -> DataFrame:
+    return fact_trips(
+        stage_green(tables.green(spark, root)),
+        stage_yellow(tables.yellow(spark, root)),
+        dim_zones(tables.zones(spark, root)),
+    )
+
+
 def fact_trips_job(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
-    """Stage green and yellow trips, build the zone dimension and store the trip fact."""
+    """Build the trip fact from the raw tables as one plan and store it.
+
+    Upstream models are not stored here (the whole build stores every model);
+    Catalyst plans staging, the zone joins and the write together.
+    """
     wh = _warehouse(spark, warehouse)
-    green = stage_green_job(spark, root, wh)
-    yellow = stage_yellow_job(spark, root, wh)
-    zones = dim_zones_job(spark, root, wh)
-    return store(fact_trips(green, yellow, zones), wh, "fact_trips")
+    return store(_trip_fact_plan(spark, root), wh, "fact_trips")
 
 
 def fact_fhv_trips_job(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
-    """Stage FHV trips, build the zone dimension and store the FHV fact."""
+    """Build the FHV fact from the raw tables as one plan and store it."""
     wh = _warehouse(spark, warehouse)
-    fhv = stage_fhv_job(spark, root, wh)
-    zones = dim_zones_job(spark, root, wh)
-    return store(fact_fhv_trips(fhv, zones), wh, "fact_fhv_trips")
+    fact = fact_fhv_trips(stage_fhv(tables.fhv(spark, root)), dim_zones(tables.zones(spark, root)))
+    return store(fact, wh, "fact_fhv_trips")
 
 
 def monthly_zone_revenue_job(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
-    """Build the trip fact and store the monthly zone revenue mart."""
+    """Build the monthly zone revenue mart from the raw tables as one plan and store it."""
     wh = _warehouse(spark, warehouse)
-    fact = fact_trips_job(spark, root, wh)
-    return store(monthly_zone_revenue(fact), wh, "dim_monthly_zone_revenue")
+    return store(monthly_zone_revenue(_trip_fact_plan(spark, root)), wh, "dim_monthly_zone_revenue")
 
 
 def monthly_zone_revenue_plan(spark: SparkSession, root: str) -> DataFrame:
     """The monthly zone revenue mart as one lazy plan over the raw tables, nothing stored."""
     configure(spark)
-    fact = fact_trips(stage_green(tables.green(spark, root)), stage_yellow(tables.yellow(spark, root)), dim_zones(tables.zones(spark, root)))
-    return monthly_zone_revenue(fact)
+    return monthly_zone_revenue(_trip_fact_plan(spark, root))
 
 
 def monthly_location_revenue_job(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:

@@ -31,7 +31,7 @@ def test_model_matches_sql(spark, request, scale, name, job, sql):
 def test_trip_id_unique_and_mart_totals(spark, odd):
     wh = spark.conf.get("spark.checkpoint.dir") + "/models-law"
     fact = models.fact_trips_job(spark, odd, wh)
-    staged = spark.read.parquet(f"{wh}/{models.GREEN_MODEL}")
+    staged = models.stage_green_job(spark, odd, wh)
     assert staged.count() == staged.select("trip_id").distinct().count()
     mart = models.monthly_zone_revenue(fact)
     f = fact.agg(F.sum("total_amount"), F.count(F.lit(1))).first()
