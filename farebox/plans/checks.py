@@ -93,7 +93,7 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
-def unique_trip_id_job(spark: SparkSession, root: str) -> DataFrame:
+def check_unique_trip_id_job(spark: SparkSession, root: str) -> DataFrame:
     """Trip keys occurring more than once in a staged model: (model, trip_id, occurrences)."""
     frames = [
         check_unique(df, "trip_id").select(F.lit(model).alias("model"), "trip_id", "occurrences")
@@ -102,7 +102,7 @@ def unique_trip_id_job(spark: SparkSession, root: str) -> DataFrame:
     return _union(frames)
 
 
-def null_vendor_rows_job(spark: SparkSession, root: str) -> DataFrame:
+def check_null_vendor_rows_job(spark: SparkSession, root: str) -> DataFrame:
     """Raw rows without a vendor, per service and source month."""
     configure(spark)
     frames = []
@@ -116,7 +116,7 @@ def null_vendor_rows_job(spark: SparkSession, root: str) -> DataFrame:
     return _union(frames)
 
 
-def location_relationship_job(spark: SparkSession, root: str) -> DataFrame:
+def check_location_relationship_job(spark: SparkSession, root: str) -> DataFrame:
     """Staged location ids missing from the raw zone lookup, with the rows holding each."""
     lookup = tables.zones(spark, root)
     frames = []
@@ -129,7 +129,7 @@ def location_relationship_job(spark: SparkSession, root: str) -> DataFrame:
     return _union(frames)
 
 
-def accepted_payment_types_job(spark: SparkSession, root: str) -> DataFrame:
+def check_accepted_payment_types_job(spark: SparkSession, root: str) -> DataFrame:
     """Staged payment type codes outside 0..6, with the rows holding each."""
     frames = [
         check_accepted_values(df.select("payment_type"), "payment_type", ACCEPTED_PAYMENT_TYPES)
@@ -139,7 +139,7 @@ def accepted_payment_types_job(spark: SparkSession, root: str) -> DataFrame:
     return _union(frames)
 
 
-def column_types_job(spark: SparkSession, root: str) -> DataFrame:
+def check_column_types_job(spark: SparkSession, root: str) -> DataFrame:
     """Declared types of the staged models against the expected type families."""
     schemas = {model: df.schema for model, df in _staged(spark, root).items()}
     return column_type_report(spark, schemas, STAGED_TYPE_EXPECTATIONS)

@@ -26,11 +26,11 @@ CASES = [
     ("monthly_service_counts", reports.monthly_service_counts_job, reports.MONTHLY_SERVICE_COUNTS_SQL),
     ("duplicate_trip_keys", reports.duplicate_trip_keys_job, reports.DUPLICATE_TRIP_KEYS_SQL),
     ("stray_month_rows", reports.stray_month_rows_job, reports.STRAY_MONTH_ROWS_SQL),
-    ("check_null_vendor_rows", checks.null_vendor_rows_job, checks.NULL_VENDOR_ROWS_SQL),
+    ("check_null_vendor_rows", checks.check_null_vendor_rows_job, checks.NULL_VENDOR_ROWS_SQL),
     ("orphan_location_trips", checks.orphan_location_trips_job, checks.ORPHAN_LOCATION_TRIPS_SQL),
-    ("check_unique_trip_id", checks.unique_trip_id_job, checks.UNIQUE_TRIP_ID_SQL),
-    ("check_location_relationship", checks.location_relationship_job, checks.LOCATION_RELATIONSHIP_SQL),
-    ("check_accepted_payment_types", checks.accepted_payment_types_job, checks.ACCEPTED_PAYMENT_TYPES_SQL),
+    ("check_unique_trip_id", checks.check_unique_trip_id_job, checks.UNIQUE_TRIP_ID_SQL),
+    ("check_location_relationship", checks.check_location_relationship_job, checks.LOCATION_RELATIONSHIP_SQL),
+    ("check_accepted_payment_types", checks.check_accepted_payment_types_job, checks.ACCEPTED_PAYMENT_TYPES_SQL),
     ("staging_quality_report", checks.staging_quality_report_job, checks.STAGING_QUALITY_REPORT_SQL),
 ]
 
@@ -61,7 +61,7 @@ def test_topk_values_match_sql(spark, request, scale, name, job, sql, ranked):
 
 
 def test_column_types(spark, sf0001):
-    rows = {(r.model, r.column_name): (r.actual_type, r.passed) for r in checks.column_types_job(spark, sf0001).collect()}
+    rows = {(r.model, r.column_name): (r.actual_type, r.passed) for r in checks.check_column_types_job(spark, sf0001).collect()}
     assert rows[("stg_green_tripdata", "vendorid")] == ("BIGINT", True)
     assert rows[("stg_yellow_tripdata", "ratecodeid")] == ("DECIMAL(38,9)", True)
     assert rows[("stg_green_tripdata", "pickup_datetime")] == ("TIMESTAMP", True)
