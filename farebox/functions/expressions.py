@@ -44,10 +44,12 @@ def whole_number(c: ColumnOrName) -> Column:
 
     Works for integers, doubles and decimal text: the value is read as a
     double, NaN becomes NULL and the result is rounded half up, so ``1``,
-    ``1.0`` and ``'1.0'`` all give 1 and a missing value stays NULL.
+    ``1.0`` and ``'1.0'`` all give 1 and a missing value stays NULL. A value no
+    bigint can hold (text that is not a number, an infinite double) gives NULL
+    rather than failing the job.
     """
-    as_double = _col(c).cast(T.DoubleType())
-    return F.round(null_if_nan(as_double)).cast(T.LongType())
+    as_double = _col(c).try_cast(T.DoubleType())
+    return F.round(null_if_nan(as_double)).try_cast(T.LongType())
 
 
 def whole_number_text(c: ColumnOrName) -> Column:
@@ -56,9 +58,13 @@ def whole_number_text(c: ColumnOrName) -> Column:
 
 
 def to_decimal(c: ColumnOrName, dtype: T.DecimalType = MONEY) -> Column:
-    """A double or decimal text as an exact decimal; NaN becomes NULL."""
+    """A double or decimal text as an exact decimal; NaN becomes NULL.
+
+    A value the decimal cannot hold (an infinite double, text that is not a
+    number) also gives NULL rather than failing the job.
+    """
     column = _col(c)
-    return F.when(F.isnan(column.cast(T.DoubleType())), None).otherwise(column).cast(dtype)
+    return F.when(F.isnan(column.try_cast(T.DoubleType())), None).otherwise(column).try_cast(dtype)
 
 
 def null_if_sentinel(c: ColumnOrName, sentinel: str = "nan") -> Column:

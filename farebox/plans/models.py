@@ -61,7 +61,7 @@ def _stage_trips(raw: DataFrame, service: str) -> DataFrame:
         ratecode = to_decimal("RatecodeID")
         ehail = to_decimal("ehail_fee")
     else:
-        ratecode = null_if_sentinel("RatecodeID").cast(MONEY)
+        ratecode = null_if_sentinel("RatecodeID").try_cast(MONEY)
         ehail = F.lit(0).cast(MONEY)
     columns = {
         "trip_id": surrogate_key(vendor, key_part_time(pickup)),
@@ -314,11 +314,11 @@ def _sql_nan(c: str) -> str:
 
 
 def _sql_dec(c: str) -> str:
-    return f"CAST({_sql_nan(c)} AS DECIMAL(38,9))"
+    return f"TRY_CAST({_sql_nan(c)} AS DECIMAL(38,9))"
 
 
 def _sql_whole(c: str) -> str:
-    return f"CAST(round({_sql_nan(f'CAST({c} AS DOUBLE)')}) AS BIGINT)"
+    return f"TRY_CAST(round({_sql_nan(f'TRY_CAST({c} AS DOUBLE)')}) AS BIGINT)"
 
 
 def _sql_payment(c: str) -> str:
@@ -334,7 +334,7 @@ def _sql_stage(service: str) -> str:
     inputs = _GREEN_STAGED_INPUT if service == "green" else _YELLOW_STAGED_INPUT
     pickup, dropoff = f"{prefix}_pickup_datetime", f"{prefix}_dropoff_datetime"
     tie_break = ", ".join(f"{c} NULLS FIRST" for c in inputs if c not in ("VendorID", pickup, dropoff))
-    ratecode = _sql_dec("RatecodeID") if service == "green" else "CAST(NULLIF(RatecodeID, 'nan') AS DECIMAL(38,9))"
+    ratecode = _sql_dec("RatecodeID") if service == "green" else "TRY_CAST(NULLIF(RatecodeID, 'nan') AS DECIMAL(38,9))"
     ehail = _sql_dec("ehail_fee") if service == "green" else "CAST(0 AS DECIMAL(38,9))"
     return f"""
 SELECT

@@ -149,3 +149,10 @@ def test_messages_decode_and_quarantine(spark):
     assert good[0].pickup_datetime == dt.datetime(2019, 1, 1, 0, 0, 1)
     assert good[1].number == 8 and good[1].dispatching_base_num is None
     assert sorted(r.msg_offset for r in bad_messages(df).collect()) == [2, 3, 4, 5]
+
+
+def test_casts_do_not_fail_on_values_they_cannot_hold(spark):
+    df = spark.createDataFrame([(float("inf"), "abc"), (1e300, "1.0")], "d double, t string")
+    rows = df.select(E.whole_number("d"), E.to_decimal("d"), E.whole_number("t"), E.to_decimal("t")).collect()
+    assert tuple(rows[0]) == (None, None, None, None)
+    assert rows[1][0] is None and rows[1][1] is None and rows[1][2] == 1
