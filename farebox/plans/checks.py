@@ -75,12 +75,23 @@ def staging_quality(green: DataFrame, yellow: DataFrame, lookup: DataFrame) -> D
     return reduce(lambda a, b: a.unionByName(b), reports)
 
 
-def staging_quality_report_job(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
-    """Stage green and yellow trips, store them, and run the staging data tests on the stored tables."""
+def staging_quality_report_job(
+    spark: SparkSession, root: str, warehouse: str | None = None, staged: str | None = None
+) -> DataFrame:
+    """Run the staging data tests on stored staged models.
+
+    With ``staged``, the models a build already stored in that warehouse folder
+    are tested as they are; otherwise green and yellow trips are staged and
+    stored first (in ``warehouse``, a new folder by default).
+    """
     configure(spark)
-    wh = warehouse or run_dir(spark, "warehouse")
-    green = stage_green_job(spark, root, wh)
-    yellow = stage_yellow_job(spark, root, wh)
+    if staged:
+        green = spark.read.parquet(f"{staged}/{GREEN_MODEL}")
+        yellow = spark.read.parquet(f"{staged}/{YELLOW_MODEL}")
+    else:
+        wh = warehouse or run_dir(spark, "warehouse")
+        green = stage_green_job(spark, root, wh)
+        yellow = stage_yellow_job(spark, root, wh)
     return staging_quality(green, yellow, tables.zones(spark, root))
 
 

@@ -39,3 +39,14 @@ def test_build_can_stop_on_error_tests(spark, odd):
         build.build_trip_models(spark, odd, wh, fail_on_error=True)
     results = spark.read.parquet(f"{wh}/staging_test_results")
     assert results.where("status = 'fail'").count() >= 1
+
+
+def test_quality_report_on_a_built_warehouse(spark, sf0001):
+    from farebox.plans import checks
+
+    wh = os.path.join(spark.conf.get("spark.checkpoint.dir"), "build-" + uuid.uuid4().hex)
+    build.build_trip_models(spark, sf0001, wh)
+    report = checks.staging_quality_report_job(spark, sf0001, staged=wh)
+    assert_matches_sql(report, duck(sf0001), checks.STAGING_QUALITY_REPORT_SQL)
+    stored = spark.read.parquet(f"{wh}/staging_test_results")
+    rows_equal(stored.collect(), report.collect())
