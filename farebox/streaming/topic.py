@@ -74,26 +74,37 @@ def _run(query: StreamingQuery) -> None:
 
 
 class Consumer:
-    """A named consumer: decodes messages into ``good`` and sets bad ones aside in ``bad``.
-
-    Each micro-batch is written once to a folder named after its batch id, so a
-    batch replayed after a failure replaces its own output; with the offsets in
-    the checkpoint, every message reaches exactly one of the two sinks once.
+    """A named consumer: decodes messages and sets undecodable ones aside.
+
+    One streaming query writes every message once into a Parquet dataset
+    partitioned by ``status``: ``good`` rows carry the decoded columns, ``bad``
+    rows the raw value. Spark's file sink commits each micro-batch through its
+    own log, and the checkpoint holds the offsets, so after a stop or a lost
+    executor the consumer resumes where it stopped and no message is written
+    twice or lost.
     """
 
     def __init__(self, output: str, checkpoint: str):
-        self.good, self.bad, self.checkpoint = f"{output}/good", f"{output}/bad", checkpoint
-
-    def _write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_messages(batch).persist()
-        decoded_columns(parsed.where(F.col("_good"))).write.mode("overwrite").parquet(f"{self.good}/batch={batch_id}")
-        parsed.where(~F.col("_good")).select("msg_partition", "msg_offset", "value").write.mode("overwrite").parquet(
-            f"{self.bad}/batch={batch_id}"
+        self.output, self.checkpoint = output, checkpoint
+
+    @staticmethod
+    def _rows(stream: DataFrame) -> DataFrame:
+        """Every message once: decoded columns for good ones, the raw value for bad ones."""
+        parsed = parse_messages(stream)
+        good = F.col("_good")
+        return decoded_columns(
+            parsed.withColumn("_msg", F.when(good, F.col("_msg"))),
+            F.when(~good, F.col("value")).alias("value"),
+            F.when(good, F.lit("good")).otherwise(F.lit("bad")).alias("status"),
         )
-        parsed.unpersist()
 
     def start(self, stream: DataFrame, available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
-        writer = stream.writeStream.foreachBatch(self._write_batch).option("checkpointLocation", self.checkpoint)
+        writer = (
+            self._rows(stream).writeStream.format("parquet")
+            .partitionBy("status")
+            .option("path", self.output)
+            .option("checkpointLocation", self.checkpoint)
+        )
         writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time or "10 seconds")
         return writer.start()
 
@@ -101,20 +112,20 @@ class Consumer:
         """Deliver everything available now, then stop."""
         _run(self.start(stream))
 
+    def _read(self, spark: SparkSession, status: str, columns: list[str]) -> DataFrame:
+        try:
+            return spark.read.parquet(self.output).where(F.col("status") == status).select(*columns)
+        except AnalysisException:
+            schema = T.StructType([f for f in _OUTPUT_FIELDS if f.name in columns])
+            return spark.createDataFrame([], schema).select(*columns)
+
     def delivered(self, spark: SparkSession) -> DataFrame:
-        return _read_batches(spark, self.good, DECODED_COLUMNS)
+        """The decoded messages delivered so far."""
+        return self._read(spark, "good", DECODED_COLUMNS)
 
     def quarantined(self, spark: SparkSession) -> DataFrame:
-        return _read_batches(spark, self.bad, ["msg_partition", "msg_offset", "value"])
-
-
-def _read_batches(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    """Rows written by every micro-batch so far; none yet gives an empty frame."""
-    try:
-        return spark.read.option("basePath", path).parquet(f"{path}/batch=*").select(*columns)
-    except AnalysisException:
-        schema = T.StructType([f for f in _OUTPUT_FIELDS if f.name in columns])
-        return spark.createDataFrame([], schema).select(*columns)
+        """The messages set aside so far, with where they came from."""
+        return self._read(spark, "bad", ["msg_partition", "msg_offset", "value"])
 
 
 _OUTPUT_FIELDS = [
