@@ -151,3 +151,16 @@ def test_range_questions_reuse_a_built_table(spark, sf0001):
     loading.cluster_fhv_by_base_job(spark, sf0001, path=clustered)
     bases = loading.fhv_bases_in_range_job(spark, sf0001, table=clustered)
     assert_matches_sql(bases, duck(sf0001), reports.FHV_BASES_IN_RANGE_SQL)
+
+
+def test_backfill_month_by_month_in_any_order(spark, odd):
+    from farebox.sources import tables
+
+    months = sorted(r[0] for r in tables.yellow(spark, odd).select("source_month").distinct().collect())
+    at_once = loading.backfill_months_job(spark, odd, lake=_scratch(spark, "all"))
+    lake = _scratch(spark, "each")
+    for month in reversed(months[:6]):
+        loading.backfill_months_job(spark, odd, months=[month], lake=lake)
+    loading.backfill_months_job(spark, odd, months=months[6:], lake=lake)
+    one_by_one = spark.read.parquet(lake).select(*at_once.columns)
+    assert at_once.exceptAll(one_by_one).count() == 0 and one_by_one.exceptAll(at_once).count() == 0
