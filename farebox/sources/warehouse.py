@@ -10,20 +10,20 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from farebox.functions.expressions import date_of
 
 
-def _quote(name: str) -> str:
-    return ".".join(f"`{part}`" for part in name.split("."))
-
-
 def create_external_table(
     spark: SparkSession, name: str, location: str, partitioned: bool = False
 ) -> DataFrame:
     """Register Parquet files at ``location`` as a table without copying them.
 
     The schema and any ``key=value`` partition folders are discovered from the
-    files; partitions are then recovered so the table sees every folder.
+    files. A table already registered under ``name`` is kept and refreshed,
+    never dropped. Partitions are then recovered so the table sees every
+    folder, including months landed since it was registered.
     """
-    spark.sql(f"DROP TABLE IF EXISTS {_quote(name)}")
-    spark.catalog.createTable(name, path=location, source="parquet")
+    if spark.catalog.tableExists(name):
+        spark.catalog.refreshTable(name)
+    else:
+        spark.catalog.createTable(name, path=location, source="parquet")
     if partitioned:
         spark.catalog.recoverPartitions(name)
     return spark.table(name)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-import tempfile
+import uuid
 
 import pytest
 from pyspark.sql import functions as F
@@ -41,7 +41,8 @@ def test_loading_matches_sql(spark, request, scale, name, job, sql):
 
 
 def _scratch(spark, name):
-    return os.path.join(spark.conf.get("spark.checkpoint.dir"), name + "-" + next(tempfile._get_candidate_names()))
+    """A new folder path below the session's storage root."""
+    return os.path.join(spark.conf.get("spark.checkpoint.dir"), f"{name}-{uuid.uuid4().hex}")
 
 
 def test_backfill_rerun_changes_nothing(spark, sf0001):
@@ -164,3 +165,17 @@ def test_backfill_month_by_month_in_any_order(spark, odd):
     loading.backfill_months_job(spark, odd, months=months[6:], lake=lake)
     one_by_one = spark.read.parquet(lake).select(*at_once.columns)
     assert at_once.exceptAll(one_by_one).count() == 0 and one_by_one.exceptAll(at_once).count() == 0
+
+
+def test_external_table_sees_months_landed_later(spark, odd):
+    from farebox.session import unique_name
+
+    lake, table = _scratch(spark, "ext"), unique_name("green_external")
+    first = loading.conform_register_green_job(spark, odd, lake=lake, table=table).count()
+    from farebox.sources import tables
+
+    # A made-up later month: January's rows relabelled as a month not yet landed.
+    extra = tables.green(spark, odd).where("source_month = '2019-01'").withColumn("source_month", F.lit("2031-01"))
+    loading.land(loading.conform_service(extra, "green"), lake)
+    again = loading.create_external_table(spark, table, lake, partitioned=True)
+    assert again.count() == first + extra.count()
