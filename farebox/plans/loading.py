@@ -383,11 +383,19 @@ def daily_pickups_in_range_job(
 def fhv_bases_in_range_job(
     spark: SparkSession, root: str, first: str = "2019-03-01", last: str = "2019-03-31", table: str | None = None
 ) -> DataFrame:
-    """Distinct affiliated bases in a date range, answered from the date-partitioned,
-    clustered FHV table at ``table``, which is built first when not given."""
+    """Distinct affiliated bases in a date range, answered on the plain FHV table
+    and on the date-partitioned, clustered one at ``table`` (built first when
+    not given). The two answers are compared without collecting either, and
+    the partitioned table's answer, which reads only the dates in range, is
+    returned.
+    """
     configure(spark)
     clustered = spark.read.parquet(table) if table else cluster_fhv_by_base_job(spark, root)
-    return reports.fhv_bases_in_range(clustered, first, last, partition_column="pickup_date")
+    pruned = reports.fhv_bases_in_range(clustered, first, last, partition_column="pickup_date")
+    plain = reports.fhv_bases_in_range(tables.fhv(spark, root), first, last)
+    if not (plain.exceptAll(pruned).isEmpty() and pruned.exceptAll(plain).isEmpty()):
+        raise RuntimeError("the partitioned table answers differently from the plain table")
+    return pruned
 
 
 def fhv_base_count_job(spark: SparkSession, root: str, year: str = "2019") -> DataFrame:
