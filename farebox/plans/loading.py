@@ -261,6 +261,8 @@ def existing_months(spark: SparkSession, lake: str) -> set[str]:
     try:
         months = spark.read.parquet(lake).select(MONTH).distinct().collect()
     except AnalysisException:
+        # No lake folder yet (a first run). Spark's listener bus also logs the
+        # missing path; nothing has failed.
         return set()
     return {r[0] for r in months}
 
