@@ -141,11 +141,16 @@ def load_database_table(
 
     With a JDBC ``url`` the table is dropped and created from the frame's schema
     and each task inserts its rows ``batch_size`` at a time. Without one, the
-    table is a managed table in the session catalog, replaced the same way.
-    Either way a rerun replaces the rows instead of doubling them.
+    table is a managed table in the session catalog, handled the same way: it
+    is recreated empty from the frame's schema, then the rows are appended in
+    files of at most ``batch_size`` rows. Either way a rerun replaces the rows
+    instead of doubling them.
     """
     if url is None:
-        return materialize(df, table)
+        spark = df.sparkSession
+        spark.createDataFrame([], df.schema).write.mode("overwrite").format("parquet").saveAsTable(table)
+        df.write.mode("append").format("parquet").option("maxRecordsPerFile", str(batch_size)).saveAsTable(table)
+        return spark.table(table)
     write_jdbc(df, url, table, batch_size=batch_size, properties=properties)
     return read_jdbc(df.sparkSession, url, table, properties)
 

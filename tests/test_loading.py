@@ -179,3 +179,19 @@ def test_external_table_sees_months_landed_later(spark, odd):
     loading.land(loading.conform_service(extra, "green"), lake)
     again = loading.create_external_table(spark, table, lake, partitioned=True)
     assert again.count() == first + extra.count()
+
+
+def test_database_load_appends_in_bounded_batches(spark, odd):
+    import pyarrow.parquet as pq
+
+    from farebox.sources import tables
+    from farebox.sources.warehouse import load_database_table
+
+    db = loading._database(spark, None)
+    rows = tables.yellow(spark, odd).where(F.col("source_month") == "2019-01")
+    loaded = load_database_table(rows, f"{db}.yellow_taxi_2019_01", batch_size=50)
+    assert loaded.count() == rows.count()
+    for path in loaded.inputFiles():
+        assert pq.ParquetFile(path.replace("file://", "").replace("file:", "")).metadata.num_rows <= 50
+    again = load_database_table(rows, f"{db}.yellow_taxi_2019_01", batch_size=50)
+    assert again.count() == rows.count()
