@@ -8,6 +8,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from farebox.functions.expressions import date_of
+from farebox.session import session_settings
 
 
 def create_external_table(
@@ -149,7 +150,8 @@ def load_database_table(
     if url is None:
         spark = df.sparkSession
         spark.createDataFrame([], df.schema).write.mode("overwrite").format("parquet").saveAsTable(table)
-        df.write.mode("append").format("parquet").option("maxRecordsPerFile", str(batch_size)).saveAsTable(table)
+        with session_settings(spark, {"spark.sql.files.maxRecordsPerFile": str(batch_size)}):
+            df.write.mode("append").format("parquet").saveAsTable(table)
         return spark.table(table)
     write_jdbc(df, url, table, batch_size=batch_size, properties=properties)
     return read_jdbc(df.sparkSession, url, table, properties)
