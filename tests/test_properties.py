@@ -14,7 +14,8 @@ ROWS = st.lists(
         st.integers(0, 3),
         st.one_of(st.none(), st.integers(0, 5)),
         st.one_of(st.none(), st.sampled_from(["a", "b", "c"])),
-        st.one_of(st.none(), st.floats(allow_nan=True, allow_infinity=False, width=32)),
+        # -0.0 and 0.0 tie in Spark's ordering but print differently; keep one zero.
+        st.one_of(st.none(), st.floats(allow_nan=True, allow_infinity=False, width=32).map(lambda x: x + 0.0)),
     ),
     max_size=30,
 )
