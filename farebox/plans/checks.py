@@ -28,11 +28,9 @@ from farebox.plans.models import (
     STAGE_YELLOW_SQL,
     YELLOW_MODEL,
     stage_green,
-    stage_green_job,
     stage_yellow,
-    stage_yellow_job,
 )
-from farebox.session import configure, run_dir
+from farebox.session import configure
 from farebox.sources import tables
 
 ACCEPTED_PAYMENT_TYPES = [0, 1, 2, 3, 4, 5, 6]
@@ -75,23 +73,21 @@ def staging_quality(green: DataFrame, yellow: DataFrame, lookup: DataFrame) -> D
     return reduce(lambda a, b: a.unionByName(b), reports)
 
 
-def staging_quality_report_job(
-    spark: SparkSession, root: str, warehouse: str | None = None, staged: str | None = None
-) -> DataFrame:
-    """Run the staging data tests on stored staged models.
+def staging_quality_report_job(spark: SparkSession, root: str, staged: str | None = None) -> DataFrame:
+    """Run the staging data tests.
 
     With ``staged``, the models a build already stored in that warehouse folder
-    are tested as they are; otherwise green and yellow trips are staged and
-    stored first (in ``warehouse``, a new folder by default).
+    are tested as they are. Otherwise the tests run on the staging plans
+    themselves: nothing is written, and Spark reuses each model's dedup shuffle
+    between the row-level tests and the uniqueness test.
     """
     configure(spark)
     if staged:
         green = spark.read.parquet(f"{staged}/{GREEN_MODEL}")
         yellow = spark.read.parquet(f"{staged}/{YELLOW_MODEL}")
     else:
-        wh = warehouse or run_dir(spark, "warehouse")
-        green = stage_green_job(spark, root, wh)
-        yellow = stage_yellow_job(spark, root, wh)
+        green = stage_green(tables.green(spark, root))
+        yellow = stage_yellow(tables.yellow(spark, root))
     return staging_quality(green, yellow, tables.zones(spark, root))
 
 

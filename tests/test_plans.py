@@ -48,3 +48,9 @@ def test_no_python_evaluation_in_models(spark, sf0001):
     for df in (fact, models.monthly_zone_revenue_plan(spark, sf0001)):
         plan = plan_of(df)
         assert "PythonUDF" not in plan and "EvalPython" not in plan
+
+
+def test_quality_report_reuses_the_dedup_shuffle(spark, sf0001):
+    report = checks.staging_quality_report_job(spark, sf0001)
+    report.collect()
+    assert "ReusedExchange" in plan_of(report)
