@@ -232,25 +232,24 @@ def duplicate_trip_keys(green: DataFrame, yellow: DataFrame) -> DataFrame:
     """Per service and source month: rows with a vendor, distinct (vendor, pickup)
     keys, and exact repeats (rows minus distinct whole rows).
 
-    ``rows - keys`` is what staging drops. Each count comes from a grouped
-    aggregate with map-side combining, so a repeated key or row costs one
-    shuffled row per task.
+    ``rows - keys`` is what staging drops. Each table is read once: whole rows
+    are counted first (a partial aggregate, so copies collapse before the
+    shuffle), the distinct rows are rolled up to their keys with a narrow
+    shuffle of four columns, and the keys to months.
     """
     frames = []
     for service, raw, pickup in (("green", green, "lpep_pickup_datetime"), ("yellow", yellow, "tpep_pickup_datetime")):
         kept = raw.where(F.col("VendorID").isNotNull())
-        keys = (
-            kept.groupBy("source_month", "VendorID", pickup).agg(F.count(F.lit(1)).alias("n"))
-            .groupBy("source_month").agg(F.sum("n").alias("rows"), F.count(F.lit(1)).alias("keys"))
-        )
-        repeats = (
-            kept.groupBy(*kept.columns).agg(F.count(F.lit(1)).alias("n"))
-            .groupBy("source_month").agg(F.sum(F.col("n") - 1).alias("exact_repeats"))
+        whole_rows = kept.groupBy(*kept.columns).agg(F.count(F.lit(1)).alias("copies"))
+        per_key = whole_rows.groupBy("source_month", "VendorID", pickup).agg(
+            F.sum("copies").alias("key_rows"), F.count(F.lit(1)).alias("distinct_rows")
         )
         frames.append(
-            keys.join(repeats, "source_month").select(
-                F.lit(service).alias("service"), "source_month", "rows", "keys", "exact_repeats"
-            )
+            per_key.groupBy("source_month").agg(
+                F.sum("key_rows").alias("rows"),
+                F.count(F.lit(1)).alias("keys"),
+                (F.sum("key_rows") - F.sum("distinct_rows")).alias("exact_repeats"),
+            ).select(F.lit(service).alias("service"), "source_month", "rows", "keys", "exact_repeats")
         )
     return frames[0].unionByName(frames[1])
 

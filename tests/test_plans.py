@@ -41,6 +41,9 @@ def test_orphan_checks_read_each_source_once(spark, sf0001):
     plan = plan_of(checks.orphan_location_trips_job(spark, sf0001))
     for table in ("green_trips", "yellow_trips", "fhv_trips"):
         assert len(re.findall(rf"FileScan parquet [^\n]*{table}\.parquet", plan)) == 1, table
+    plan = plan_of(reports.duplicate_trip_keys_job(spark, sf0001))
+    for table in ("green_trips", "yellow_trips"):
+        assert len(re.findall(rf"FileScan parquet [^\n]*{table}\.parquet", plan)) == 1, table
 
 
 def test_no_python_evaluation_in_models(spark, sf0001):
