@@ -89,3 +89,13 @@ def test_consumer_resumes_without_loss_or_repeat(spark, odd, tmp_path):
         consumer.run(subscribe(spark, topic, max_files_per_trigger=1))
     consumer.run(subscribe(spark, topic, max_files_per_trigger=1))
     assert_matches_sql(consumer.delivered(spark), duck(odd), jobs.CONSUME_TRIP_MESSAGES_SQL)
+
+
+def test_topic_folder_with_a_dotted_name(spark, odd, tmp_path):
+    from farebox.streaming.topic import Consumer, subscribe
+
+    topic = str(tmp_path / "trip_messages.parquet")
+    tables.trip_messages(spark, odd).repartition(3).write.parquet(topic)
+    consumer = Consumer(str(tmp_path / "out"), str(tmp_path / "checkpoint"))
+    consumer.run(subscribe(spark, topic))
+    assert_matches_sql(consumer.delivered(spark), duck(odd), jobs.CONSUME_TRIP_MESSAGES_SQL)
