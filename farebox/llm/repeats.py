@@ -102,7 +102,7 @@ def runs_of(parts: list[bytes], length: int = LENGTH, part: int = PART) -> tuple
     first, counts, number = first[inside], counts[inside], number[inside]
     digest = mix((sums[first + counts + length - 1] - sums[first]) * down[first] + counts.astype(np.uint64))
     repeats = np.cumsum(np.append(False, twice))
-    repeats = (repeats[first + counts] > repeats[first]) | (counts > length - part)
+    repeats = (repeats[first + counts] > repeats[first]) | (counts > length - part + 1)
     return number, first - starts[number], np.where(repeats, -counts, counts), least[first].view(np.int64), digest.view(np.int64)
 
 
