@@ -153,18 +153,23 @@ def compare(texts: DataFrame, sets: DataFrame, pairs: DataFrame) -> DataFrame:
             for piece in slices(batch, 1, SLICE_BYTES):
                 shingles, sizes, ids = sets_of(piece)
                 ends = np.cumsum(sizes)
-                packed = [shingles[a:b].tobytes() for a, b in zip((ends - sizes).tolist(), ends.tolist(), strict=True)]
+                # The upper 48 bits tell two shingles of a pair apart well enough, and travel lighter.
+                short = shingles.view(np.uint8).reshape(-1, 8)[:, 2:]
+                packed = [short[a:b].tobytes() for a, b in zip((ends - sizes).tolist(), ends.tolist(), strict=True)]
                 yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(packed, pa.binary())], ["set_id", "shingles"])
 
+    def unpacked(data: bytes) -> np.ndarray:
+        return np.pad(np.frombuffer(data, np.uint8).reshape(-1, 6), ((0, 0), (2, 0))).view("<u8").ravel()
+
     def intersect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             both = [
-                len(np.intersect1d(np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64), assume_unique=True))
+                len(np.intersect1d(unpacked(x), unpacked(y), assume_unique=True))
                 for x, y in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist(), strict=True)
             ]
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(both, pa.int64())], ["a", "b", "both"])
 
-    contents = stored(texts.mapInArrow(fetched, "set_id bigint, shingles binary"), "wanted_sets").dropDuplicates(["set_id"])
+    contents = texts.mapInArrow(fetched, "set_id bigint, shingles binary")
     left = contents.withColumnsRenamed({"set_id": "a", "shingles": "in_a"})
     right = contents.withColumnsRenamed({"set_id": "b", "shingles": "in_b"})
     return pairs.select("a", "b").join(left, "a").join(right, "b").select("a", "b", "in_a", "in_b").mapInArrow(intersect, "a bigint, b bigint, both bigint")
@@ -212,7 +217,7 @@ def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     a_size, b_size = (size.withColumnsRenamed({"set_id": side, "n": f"{side}_n"}) for side in "ab")
     with_hub = lists.where(f"set_id <> hub AND {SIMILAR.format(both='least(rest, hub_rest)', a='n', b='hub_n')}")
     pairs = stored(with_hub.select(F.col("set_id").alias("a"), F.col("hub").alias("b")).distinct(), "hub_pairs")
-    answers = stored(compare(texts, sets, pairs), "hub_answers")
+    answers = stored(compare(texts, sets, pairs).distinct(), "hub_answers")
     similar = F.expr(SIMILAR.format(both="both", a="a_n", b="b_n"))
     links = answers.join(a_size, "a").join(b_size, "b").where(similar).select("a", "b")
     roots = connected(links)
