@@ -29,11 +29,6 @@ def check_unique(df: DataFrame, column: str, name: str = "occurrences") -> DataF
     )
 
 
-def check_not_null(df: DataFrame, column: str) -> DataFrame:
-    """Rows where the column is NULL."""
-    return df.where(F.col(column).isNull())
-
-
 def check_relationship(df: DataFrame, column: str, parent: DataFrame, parent_field: str) -> DataFrame:
     """Rows whose non-NULL ``column`` is missing from ``parent.parent_field``."""
     return orphan_rows(df, column, parent, parent_field)
@@ -80,11 +75,6 @@ def check_type_in(schema: T.StructType, column: str, accepted: Iterable[str], st
     return dtype.simpleString().upper(), type_accepted(dtype, accepted)
 
 
-def check_type(schema: T.StructType, column: str, expected: str, strict: bool = False) -> tuple[str | None, bool]:
-    """:func:`check_type_in` with one accepted type."""
-    return check_type_in(schema, column, [expected], strict)
-
-
 def column_type_report(
     spark: SparkSession,
     models: dict[str, T.StructType],

@@ -12,11 +12,6 @@ from pyspark.sql import types as T
 from farebox.functions.expressions import null_if_nan, whole_number, whole_number_text
 
 
-def project(df: DataFrame, columns: Mapping[str, Column | str]) -> DataFrame:
-    """Pick, order and alias columns: ``{output name: column or input name}``."""
-    return df.select(*[(F.col(c) if isinstance(c, str) else c).alias(name) for name, c in columns.items()])
-
-
 def rename_columns(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
     """Rename the columns named in ``mapping``; others are kept."""
     present = {old: new for old, new in mapping.items() if old in df.columns}
@@ -34,18 +29,6 @@ def strip_prefixes(df: DataFrame, prefixes: Sequence[str]) -> DataFrame:
     return rename_columns(df, mapping)
 
 
-def add_constant(df: DataFrame, name: str, value, dtype: T.DataType | None = None) -> DataFrame:
-    """Add a constant column, optionally typed (a typed zero for a missing column)."""
-    column = F.lit(value)
-    if dtype is not None:
-        column = column.cast(dtype)
-    return df.withColumn(name, column)
-
-
-def drop_columns(df: DataFrame, *names: str) -> DataFrame:
-    return df.drop(*names)
-
-
 def select_common(left: DataFrame, right: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Keep the columns both frames have, in the left frame's order."""
     shared = [c for c in left.columns if c in set(right.columns)]
@@ -85,10 +68,6 @@ def conform(df: DataFrame, schema: T.StructType, keep: Sequence[str] = ()) -> Da
     return df.select(*columns, *keep)
 
 
-def filter_not_null(df: DataFrame, column: str) -> DataFrame:
-    return df.where(F.col(column).isNotNull())
-
-
 def filter_all_null(df: DataFrame, columns: Iterable[str]) -> DataFrame:
     """Rows where every listed column is NULL."""
     return df.where(reduce(lambda a, b: a & b, [F.col(c).isNull() for c in columns]))
@@ -104,10 +83,6 @@ def drop_zero_passengers(df: DataFrame, column: str = "passenger_count") -> Data
     return df.where(~F.col(column).eqNullSafe(F.lit(0)))
 
 
-def filter_equals(df: DataFrame, column: str, value) -> DataFrame:
-    return df.where(F.col(column) == F.lit(value))
-
-
 def _day_bounds(day: dt.date | str) -> tuple[Column, Column]:
     day = dt.date.fromisoformat(day) if isinstance(day, str) else day
     return _timestamp(day), _timestamp(day + dt.timedelta(days=1))

@@ -6,7 +6,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, functions as F
 
-from farebox.operators.aggregates import count_by
 
 
 def top_rows(df: DataFrame, by: str, k: int, tie_break: Sequence[str] = ()) -> DataFrame:
@@ -19,11 +18,6 @@ def top_rows(df: DataFrame, by: str, k: int, tie_break: Sequence[str] = ()) -> D
     return df.orderBy(*order).limit(k)
 
 
-def top_groups(df: DataFrame, key: str, k: int, name: str = "count") -> DataFrame:
-    """The ``k`` most frequent values of ``key``, most first."""
-    return top_rows(count_by(df, key, name=name), name, k, tie_break=[key])
-
-
 def limit_rows(df: DataFrame, n: int) -> DataFrame:
     """Any ``n`` rows: a preview. Which rows is not defined."""
     return df.limit(n)

@@ -72,7 +72,7 @@ def ingest_csv_rows(rows: DataFrame, lake: str) -> DataFrame:
     """Type yellow CSV rows and write them as gzip Parquet, one folder per source
     month; months present are replaced, others in the lake are kept."""
     typed = type_yellow_csv(rows)
-    write_parquet(typed, lake, compression="gzip", partition_by=[MONTH], dynamic=True)
+    write_parquet(typed.hint("rebalance", MONTH), lake, compression="gzip", partition_by=[MONTH], dynamic=True)
     landed = rows.sparkSession.read.parquet(lake)
     return landed.select(*[f.name for f in YELLOW_INGESTED.fields])
 
@@ -158,14 +158,27 @@ def land(df: DataFrame, lake: str, int96: bool = True) -> None:
     """Write conformed rows into ``lake`` partitioned by service and source month,
     replacing only the months present (a rerun replaces a month's folder)."""
     writer = write_parquet_int96 if int96 else write_parquet
-    writer(df, lake, partition_by=["service", MONTH], dynamic=True)
+    # One task writes a small month, so it is one file; a large month is split over several.
+    writer(df.hint("rebalance", MONTH), lake, partition_by=["service", MONTH], dynamic=True)
+
+
+def lake_schema(service: str) -> T.StructType:
+    """Declared columns of a service's lake rows, with the two that folders hold."""
+    return T.StructType([*CONFORMED[service].fields, T.StructField("service", T.StringType()), T.StructField(MONTH, T.StringType())])
+
+
+def read_lake(spark: SparkSession, lake: str, service: str) -> DataFrame:
+    """A service's rows in a lake that may hold others too, with all of its own columns."""
+    return spark.read.schema(lake_schema(service)).parquet(lake).where(F.col("service") == service)
 
 
 def conform_and_register(raw: DataFrame, service: str, lake: str, table: str) -> DataFrame:
     """Retype monthly files of a service, land them in the lake and expose every
     month as one external table, returned."""
     land(conform_service(raw, service), lake)
-    return create_external_table(raw.sparkSession, table, lake, partitioned=True).where(F.col("service") == service)
+    return create_external_table(
+        raw.sparkSession, table, lake, partitioned=True, schema=lake_schema(service), partition_by=["service", MONTH],
+    ).where(F.col("service") == service)
 
 
 def _conform_register_job(spark: SparkSession, root: str, service: str, lake: str | None, table: str | None) -> DataFrame:
@@ -204,7 +217,7 @@ def promote_raw(spark: SparkSession, raw_glob: str, lake: str, service: str) ->
     """
     raw = spark.read.parquet(raw_glob).withColumn(MONTH, month_from_file_name())
     land(conform_service(raw, service), lake)
-    return spark.read.parquet(lake).where(F.col("service") == service)
+    return read_lake(spark, lake, service)
 
 
 def backfill(raw: DataFrame, service: str, lake: str, months: Sequence[str] | None = None) -> DataFrame:
@@ -215,8 +228,7 @@ def backfill(raw: DataFrame, service: str, lake: str, months: Sequence[str] | No
     """
     rows = raw if months is None else raw.where(F.col(MONTH).isin(list(months)))
     land(conform_service(rows, service), lake)
-    lake_rows = raw.sparkSession.read.parquet(lake)
-    return lake_rows.select(*[f.name for f in CONFORMED[service].fields], "service", MONTH)
+    return read_lake(raw.sparkSession, lake, service)
 
 
 def backfill_months_job(spark: SparkSession, root: str, months: Sequence[str] | None = None, lake: str | None = None) -> DataFrame:
@@ -235,7 +247,9 @@ def load_warehouse(lake_table: DataFrame, warehouse: str, months: Sequence[str])
     """
     chosen = lake_table.where(F.col(MONTH).isin(list(months)))
     write_parquet(chosen, warehouse, partition_by=[MONTH], dynamic=True)
-    loaded = lake_table.sparkSession.read.parquet(warehouse).where(F.col(MONTH).isin(list(months)))
+    # Months are those the lake has: one that left it but is still in the warehouse was not loaded.
+    present = chosen.select(MONTH).distinct()
+    loaded = lake_table.sparkSession.read.schema(lake_table.schema).parquet(warehouse).join(present, MONTH, "left_semi")
     return loaded.groupBy(MONTH).agg(
         F.count(F.lit(1)).alias("rows"),
         F.coalesce(F.sum("passenger_count"), F.lit(0.0)).cast(T.DoubleType()).alias("passengers"),
@@ -395,7 +409,9 @@ def fhv_bases_in_range_job(
     clustered = spark.read.parquet(table) if table else cluster_fhv_by_base_job(spark, root)
     pruned = reports.fhv_bases_in_range(clustered, first, last, partition_column="pickup_date")
     plain = reports.fhv_bases_in_range(tables.fhv(spark, root), first, last)
-    if not (plain.exceptAll(pruned).isEmpty() and pruned.exceptAll(plain).isEmpty()):
+    # Each side counts once, with opposite signs, so one pass over both finds any difference.
+    both = plain.withColumn("side", F.lit(1)).union(pruned.withColumn("side", F.lit(-1)))
+    if not both.groupBy(*plain.columns).agg(F.sum("side").alias("side")).where("side <> 0").isEmpty():
         raise RuntimeError("the partitioned table answers differently from the plain table")
     return pruned
 

@@ -73,7 +73,8 @@ def top_tips_from_zone(green: DataFrame, lookup: DataFrame, zone: str = "Heron L
     top = top_rows(from_zone.select("DOLocationID", "tip_amount"), "tip_amount", k, tie_break=["DOLocationID"])
     names = checked_broadcast(lookup.select(F.col("LocationID").alias("_do"), F.col("Zone").alias("dropoff_zone")))
     named = top.join(names, F.col("DOLocationID") == F.col("_do"), "left")
-    return named.select(F.lit(zone).alias("pickup_zone"), "dropoff_zone", "tip_amount")
+    # A join may reorder rows, depending on how it runs.
+    return named.orderBy(F.desc_nulls_last("tip_amount"), F.asc_nulls_last("DOLocationID")).select(F.lit(zone).alias("pickup_zone"), "dropoff_zone", "tip_amount")
 
 
 def left_join_zone_names(green: DataFrame, lookup: DataFrame) -> DataFrame:
@@ -168,17 +169,16 @@ def approx_fhv_base_count(fhv: DataFrame, relative_error: float = 0.01) -> DataF
     return fhv.agg(F.approx_count_distinct("Affiliated_base_number", relative_error).alias("bases"))
 
 
-def approx_pickups_by_base_month(fhv: DataFrame, relative_error: float = 0.02, accuracy: int = 1_000) -> DataFrame:
-    """Estimated distinct pickup zones and median trip minutes per base and month.
+def approx_pickups_by_base_month(fhv: DataFrame, accuracy: int = 1_000) -> DataFrame:
+    """Distinct pickup zones and estimated median trip minutes per base and month.
 
-    Both estimates are mergeable sketches, so each task summarises its rows
-    and only the sketches are shuffled. The defaults keep each group's sketch
-    small (a 2% HyperLogLog++ and a 0.1%-rank quantile summary), well inside
-    a 5% bound on the zone count and a 1% bound on the median's rank.
+    There are a few hundred zones, so each group's set of them is small and
+    counts them exactly. The median is a mergeable quantile summary, accurate to
+    0.1% of the rank. Tasks summarise their rows and only summaries are shuffled.
     """
     minutes = (F.unix_timestamp("dropOff_datetime") - F.unix_timestamp("pickup_datetime")) / F.lit(60.0)
     return fhv.groupBy("dispatching_base_num", month_start("pickup_datetime").alias("pickup_month")).agg(
-        F.approx_count_distinct("PUlocationID", relative_error).alias("zones"),
+        F.size(F.collect_set("PUlocationID")).cast("bigint").alias("zones"),
         F.percentile_approx(minutes, 0.5, accuracy).alias("median_minutes"),
     )
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import contextlib
-import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
 
@@ -36,25 +35,16 @@ def configure(spark: SparkSession, initial_partitions: int | None = None) -> Spa
 
 
 def storage_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names in ``spark.checkpoint.dir``.
+    """The shared folder that ``spark.checkpoint.dir`` names.
 
-    Jobs keep their tables, lake folders and checkpoints below it. On a local
-    session without the setting, a fresh temporary folder is made and set; on a
-    cluster the setting is required, because a machine-local folder would not be
-    visible to the executors.
+    Jobs keep their tables, lake folders and checkpoints below it, so every
+    machine of the cluster must see it. The setting is fixed when a session is
+    built; without it this raises.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if root:
-        return root.rstrip("/")
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-    root = tempfile.mkdtemp(prefix="farebox-")
-    spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
-    return root
+        raise RuntimeError('set spark.checkpoint.dir to a folder that the cluster shares: SparkSession.builder.config("spark.checkpoint.dir", ...)')
+    return root.rstrip("/")
 
 
 def run_dir(spark: SparkSession, name: str) -> str:

@@ -67,11 +67,6 @@ def write_parquet(
     writer.parquet(path)
 
 
-def write_if_absent(df: DataFrame, path: str) -> None:
-    """Write only when nothing exists at ``path``; an existing folder is left as it is."""
-    df.write.mode("ignore").parquet(path)
-
-
 def write_parquet_int96(df: DataFrame, path: str, **kwargs) -> None:
     """Write Parquet with timestamps in the legacy INT96 encoding some warehouses expect."""
     with session_settings(df.sparkSession, {"spark.sql.parquet.outputTimestampType": "INT96"}):

@@ -6,23 +6,30 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql import types as T
 
 from farebox.functions.expressions import date_of
 from farebox.session import session_settings
 
 
 def create_external_table(
-    spark: SparkSession, name: str, location: str, partitioned: bool = False
+    spark: SparkSession, name: str, location: str, partitioned: bool = False,
+    schema: T.StructType | None = None, partition_by: Sequence[str] = (),
 ) -> DataFrame:
     """Register Parquet files at ``location`` as a table without copying them.
 
-    The schema and any ``key=value`` partition folders are discovered from the
-    files. A table already registered under ``name`` is kept and refreshed,
+    ``schema`` declares the columns and ``partition_by`` those kept in
+    ``key=value`` folders, so the table does not depend on which file is looked
+    at first; without a schema both are discovered from the files. A table already registered under ``name`` is kept and refreshed,
     never dropped. Partitions are then recovered so the table sees every
     folder, including months landed since it was registered.
     """
     if spark.catalog.tableExists(name):
         spark.catalog.refreshTable(name)
+    elif schema is not None:
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+        folders = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
+        spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet {folders} LOCATION '{location}'")
     else:
         spark.catalog.createTable(name, path=location, source="parquet")
     if partitioned:
@@ -68,7 +75,8 @@ def write_partitioned(
     """
     dated = with_date(df, ts_col, date_col)
     laid_out = dated.hint("rebalance", date_col).sortWithinPartitions(date_col, *cluster_by)
-    laid_out.write.mode("overwrite").partitionBy(date_col).parquet(path)
+    # The whole table is replaced, also in a session that overwrites single partitions by default.
+    laid_out.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(date_col).parquet(path)
 
 
 def write_clustered(df: DataFrame, path: str, ts_col: str, cluster_by: Sequence[str], date_col: str = "pickup_date") -> None:

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from farebox.plans import loading, reports
+from farebox.sources import tables
 from farebox.sources.warehouse import ContractViolation
 from tests.compare import assert_matches_sql
 from tests.conftest import duck
@@ -137,7 +138,7 @@ def test_clustered_files_sorted_by_base(spark, sf0001):
     import pyarrow.parquet as pq
 
     table = loading.cluster_fhv_by_base_job(spark, sf0001)
-    for path in table.inputFiles()[:20]:
+    for path in table.inputFiles():
         values = pq.read_table(path.replace("file://", "").replace("file:", ""), columns=["Affiliated_base_number"]).column(0).to_pylist()
         present = [v for v in values if v is not None]
         assert present == sorted(present)
@@ -195,3 +196,36 @@ def test_database_load_appends_in_bounded_batches(spark, odd):
         assert pq.ParquetFile(path.replace("file://", "").replace("file:", "")).metadata.num_rows <= 50
     again = load_database_table(rows, f"{db}.yellow_taxi_2019_01", batch_size=50)
     assert again.count() == rows.count()
+
+
+def test_services_share_a_lake(spark, odd):
+    from farebox.schemas import CONFORMED
+    from farebox.session import run_dir, unique_name
+
+    lake = run_dir(spark, "shared-lake")
+    for service in ("green", "yellow", "fhv"):
+        raw = tables.read_table(spark, odd, f"{service}_trips")
+        expected = loading.conform_service(raw, service)
+        for load in (lambda: loading.conform_and_register(raw, service, lake, unique_name(service)), lambda: loading.backfill(raw, service, lake)):
+            landed = load()
+            landed = landed.select(expected.columns)
+            assert set(CONFORMED[service].fieldNames()) <= set(landed.columns)
+            assert landed.exceptAll(expected).isEmpty() and expected.exceptAll(landed).isEmpty()
+
+
+def test_absent_months_load_nothing(spark, odd):
+    from farebox.session import run_dir
+
+    lake, warehouse = run_dir(spark, "month-lake"), run_dir(spark, "month-warehouse")
+    rows = loading.backfill(tables.yellow(spark, odd), "yellow", lake, months=["1999-01"])
+    assert rows.count() == 0
+    assert loading.load_warehouse(rows, warehouse, ["1999-01"]).count() == 0
+
+
+def test_small_months_are_one_file(spark, odd):
+    from farebox.session import run_dir
+
+    lake = run_dir(spark, "few-files")
+    loading.backfill(tables.yellow(spark, odd).repartition(16), "yellow", lake)
+    files = spark.read.parquet(lake).select("source_month", "_metadata.file_path").distinct().groupBy("source_month").count()
+    assert files.where("count > 1").isEmpty()

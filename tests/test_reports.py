@@ -102,7 +102,7 @@ def test_approx_pickups_by_base_month(spark, sf001):
     assert len(got) == len(exact)
     for r in got:
         zones, n = exact[(r.dispatching_base_num, r.pickup_month)]
-        assert abs(r.zones - zones) <= max(1, 0.05 * zones)
+        assert r.zones == zones
         assert (r.median_minutes is None) == (n == 0)
 
 

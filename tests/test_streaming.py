@@ -99,3 +99,17 @@ def test_topic_folder_with_a_dotted_name(spark, odd, tmp_path):
     consumer = Consumer(str(tmp_path / "out"), str(tmp_path / "checkpoint"))
     consumer.run(subscribe(spark, topic))
     assert_matches_sql(consumer.delivered(spark), duck(odd), jobs.CONSUME_TRIP_MESSAGES_SQL)
+
+
+def test_only_single_json_objects_with_a_whole_counter_are_good(spark):
+    # Made-up message values, most of them malformed on purpose.
+    good = {'{"number": 5}': 5, '{"number": "7"}': 7, '{"number": -5}': -5, ' {"number": 8} ': 8}
+    bad = [
+        None, "5", '{"number": "-5"}', '{"number": 5} xyz', '{"number": 5}{"number": 6}', '{"number": 5},{"number": 6}', "{'number': 5}",
+        '[{"number": 5}]', '{"number": 5.0}', '{"number": 5}],[{"x":1}', '{"number": 5}} x', '{"number": null}', '{"x": 1}', '{"number": 5',
+    ]
+    from farebox.streaming.messages import parse_messages
+
+    rows = parse_messages(spark.createDataFrame([(v,) for v in [*good, *bad]], "value string")).collect()
+    assert {r.value: r._number for r in rows if r._good} == good
+    assert len(rows) == len(good) + len(bad)
