@@ -136,8 +136,13 @@ def index_lists(texts: DataFrame, counters: np.ndarray) -> DataFrame:
         return stored(ordered.mapInArrow(shared, "shingle bigint, set_id bigint, n bigint, rest bigint, hub bigint, hub_n bigint, hub_rest bigint"), "index_lists")
 
 
-def compare(texts: DataFrame, sets: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Number of shingles that each pair of sets (a, b) shares, as ``both``; ``b`` may be in very many pairs."""
+def compare(texts: DataFrame, sets: DataFrame, pairs: DataFrame, part: bool = False) -> DataFrame:
+    """Number of shingles that each pair of sets (a, b) shares: a, b, both, most and the sum of their ``sizes``.
+
+    With ``part``, only the quarter of all shingles with the smallest hashes is
+    looked at; ``both`` counts those, and ``most`` is what the whole sets can
+    share at best. Otherwise the two are equal. ``b`` may be in very many pairs.
+    """
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
     documents = sets.join(wanted, "set_id").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
     # At most FETCH_BITS values reach the driver; documents that share one with a wanted one are fetched in vain.
@@ -153,26 +158,34 @@ def compare(texts: DataFrame, sets: DataFrame, pairs: DataFrame) -> DataFrame:
             for piece in slices(batch, 1, SLICE_BYTES):
                 shingles, sizes, ids = sets_of(piece)
                 ends = np.cumsum(sizes)
+                stops = ends
+                if part:  # shingles are in order within their set
+                    small = np.append(0, np.cumsum(shingles < 1 << 62))
+                    stops = ends - sizes + small[ends] - small[ends - sizes]
                 # The upper 48 bits tell two shingles of a pair apart well enough, and travel lighter.
                 short = shingles.view(np.uint8).reshape(-1, 8)[:, 2:]
-                packed = [short[a:b].tobytes() for a, b in zip((ends - sizes).tolist(), ends.tolist(), strict=True)]
-                yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(packed, pa.binary())], ["set_id", "shingles"])
+                packed = [short[a:b].tobytes() for a, b in zip((ends - sizes).tolist(), stops.tolist(), strict=True)]
+                yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(sizes), pa.array(packed, pa.binary())], ["set_id", "n", "shingles"])
 
     def unpacked(data: bytes) -> np.ndarray:
         return np.pad(np.frombuffer(data, np.uint8).reshape(-1, 6), ((0, 0), (2, 0))).view("<u8").ravel()
 
     def intersect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            both = [
-                len(np.intersect1d(unpacked(x), unpacked(y), assume_unique=True))
-                for x, y in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist(), strict=True)
-            ]
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(both, pa.int64())], ["a", "b", "both"])
-
-    contents = texts.mapInArrow(fetched, "set_id bigint, shingles binary")
-    left = contents.withColumnsRenamed({"set_id": "a", "shingles": "in_a"})
-    right = contents.withColumnsRenamed({"set_id": "b", "shingles": "in_b"})
-    return pairs.select("a", "b").join(left, "a").join(right, "b").select("a", "b", "in_a", "in_b").mapInArrow(intersect, "a bigint, b bigint, both bigint")
+            a, b, a_n, b_n = (c.to_numpy() for c in batch.columns[:4])
+            both, rest = np.zeros(len(a), np.int64), np.zeros(len(a), np.int64)
+            for i, (x, y) in enumerate(zip(batch.column(4).to_pylist(), batch.column(5).to_pylist(), strict=True)):
+                x, y = unpacked(x), unpacked(y)
+                both[i] = len(np.intersect1d(x, y, assume_unique=True))
+                rest[i] = min(a_n[i] - len(x), b_n[i] - len(y))
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in (a, b, both, both + rest, a_n + b_n)], ["a", "b", "both", "most", "sizes"])
+
+    contents = texts.mapInArrow(fetched, "set_id bigint, n bigint, shingles binary")
+    left = contents.withColumnsRenamed({"set_id": "a", "n": "a_n", "shingles": "in_a"})
+    right = contents.withColumnsRenamed({"set_id": "b", "n": "b_n", "shingles": "in_b"})
+    return pairs.select("a", "b").join(left, "a").join(right, "b").select("a", "b", "a_n", "b_n", "in_a", "in_b").mapInArrow(
+        intersect, "a bigint, b bigint, both bigint, most bigint, sizes bigint",
+    )
 
 
 def open_pairs(lists: DataFrame, roots: DataFrame, answers: DataFrame) -> DataFrame:
@@ -199,7 +212,7 @@ def open_pairs(lists: DataFrame, roots: DataFrame, answers: DataFrame) -> DataFr
     least = "coalesce(a_hub + with_hub - hub_n, 0)"
     return outside.join(inside, ["shingle", "block"]).where(f"a_root <> root AND {possible} AND {SIMILAR.format(both=most, a='a_n', b='n')}").groupBy(
         F.least("a", "set_id").alias("a"), F.greatest("a", "set_id").alias("b"),
-    ).agg(F.max(F.expr(SIMILAR.format(both=least, a="a_n", b="n"))).alias("similar"), F.max(F.col("a_n") + F.col("n")).alias("sizes"))
+    ).agg(F.max(F.expr(SIMILAR.format(both=least, a="a_n", b="n"))).alias("similar"))
 
 
 def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -213,16 +226,14 @@ def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     texts = docs.select(F.col(doc_id).cast("bigint").alias("doc_id"), F.col(text).alias("text"))
     sets, counters = describe_sets(texts)
     lists = index_lists(texts, counters)
-    size = sets.where("n_shingles > 0").groupBy("set_id").agg(F.max("n_shingles").alias("n"))
-    a_size, b_size = (size.withColumnsRenamed({"set_id": side, "n": f"{side}_n"}) for side in "ab")
     with_hub = lists.where(f"set_id <> hub AND {SIMILAR.format(both='least(rest, hub_rest)', a='n', b='hub_n')}")
     pairs = stored(with_hub.select(F.col("set_id").alias("a"), F.col("hub").alias("b")).distinct(), "hub_pairs")
     answers = stored(compare(texts, sets, pairs).distinct(), "hub_answers")
-    similar = F.expr(SIMILAR.format(both="both", a="a_n", b="b_n"))
-    links = answers.join(a_size, "a").join(b_size, "b").where(similar).select("a", "b")
-    roots = connected(links)
+    roots = connected(answers.where("7 * both >= 3 * sizes"))
     rest = stored(open_pairs(lists, roots, answers), "open_pairs")
-    compared = compare(texts, sets, rest.where("NOT similar")).join(rest.select("a", "b", "sizes"), ["a", "b"])
+    # Most of these differ so much that a quarter of their shingles tells.
+    close = stored(compare(texts, sets, rest.where("NOT similar"), part=True).where("7 * most >= 3 * sizes").select("a", "b"), "close_pairs")
+    compared = compare(texts, sets, close)
     more = rest.where("similar").select("a", "b").unionByName(compared.where("7 * both >= 3 * sizes").select("a", "b"))
     roots = connected(more.unionByName(roots.select(F.col("node").alias("a"), F.col("root").alias("b"))))
     rooted = sets.where("n_shingles > 0").join(roots.withColumnRenamed("node", "set_id"), "set_id", "left").select(
