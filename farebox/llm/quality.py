@@ -13,15 +13,19 @@ import time
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.llm.common import read_texts
 
 # Words are runs of anything but space, tab, newline, vertical tab, form feed and carriage return.
-WORDS = r"array_remove(split(coalesce(text, ''), '[\\x20\\x09-\\x0D]+'), '')"
+# Turning those into spaces and splitting at one plain character is twice as fast as a pattern.
+SPACED = "coalesce(text, '')"
+for code in ("0009", "000A", "000B", "000C", "000D"):
+    SPACED = f"replace({SPACED}, '\\u{code}', ' ')"
+WORDS = f"array_remove(split({SPACED}, ' '), '')"
 LINES_WITH_WORDS = r"filter(split(coalesce(text, ''), '\n'), line -> line rlike '[^\\x20\\x09-\\x0D]')"
-N_SYMBOLS = "char_length(coalesce(text, '')) - char_length(translate(coalesce(text, ''), '#*$%&|<>', ''))"
+N_SYMBOLS = "octet_length(regexp_replace(coalesce(text, ''), '[^#*$%&|<>]+', ''))"
 
 # ``transform(array(x), v -> f(v))[0]`` evaluates x once and names it v inside f.
 DUPLICATE_LINES = f"transform(array({LINES_WITH_WORDS}), found -> size(found) - size(array_distinct(found)))[0]"
@@ -32,7 +36,7 @@ DUPLICATE_LINES = f"transform(array({LINES_WITH_WORDS}), found -> size(found) -
 REPEATED_WORDS = """
 transform(array({words}), w ->
   if(size(w) < 4, 0,
-    transform(array(transform(sequence(0, size(w) - 3), i -> xxhash64(w[i], w[i + 1], w[i + 2]))), h ->
+    transform(array(transform(slice(w, 1, size(w) - 2), (x, i) -> xxhash64(x, get(w, i + 1), get(w, i + 2)))), h ->
       if(size(array_distinct(h)) = size(h), 0,
         transform(array(sort_array(transform(h, (x, i) -> struct(x AS x, i AS i)))), s ->
           transform(array(filter(s, (p, k) -> coalesce(get(s, k - 1).x = p.x, false) OR coalesce(get(s, k + 1).x = p.x, false))), r ->
@@ -40,23 +44,37 @@ transform(array({words}), w ->
 """
 
 
+# Measures of a text, as SQL over ``text`` and its word list ``words``.
+MEASURES = {
+    "n_words": "size(words)",
+    "word_chars": "char_length(array_join(words, ''))",
+    "n_symbols": N_SYMBOLS,
+    "n_dup_lines": DUPLICATE_LINES,
+    "n_repeat_words": REPEATED_WORDS.format(words="words"),
+}
+
+
 @dataclass(frozen=True)
 class Rule:
-    """``reject`` is SQL over ``text`` and the word list ``words``; it holds for texts to reject."""
+    """``reject`` is SQL over ``text`` and ``words`` that holds for texts to reject; it names measures in braces."""
 
     name: str
     reject: str
 
+    def sql(self, measured: bool = False) -> str:
+        """The condition, with measures worked out in place or, if ``measured``, read from columns of their names."""
+        return self.reject.format_map({name: name if measured else f"({sql})" for name, sql in MEASURES.items()})
+
 
 # Limits commonly used for web text; each compares a count with the text's own size.
 RULES = (
-    Rule("symbols", f"10 * ({N_SYMBOLS}) > size(words)"),
-    Rule("capitals", "10 * size(filter(words, w -> char_length(w) > 1 AND w = upper(w) AND w <> lower(w))) > 3 * size(words)"),
-    Rule("word_length", "char_length(array_join(words, '')) NOT BETWEEN 3 * size(words) AND 10 * size(words)"),
-    Rule("duplicate_lines", f"2 * ({DUPLICATE_LINES}) > size({LINES_WITH_WORDS})"),
+    Rule("symbols", "10 * {n_symbols} > {n_words}"),
+    Rule("capitals", "10 * size(filter(words, w -> char_length(w) > 1 AND w = upper(w) AND w <> lower(w))) > 3 * {n_words}"),
+    Rule("word_length", "{word_chars} NOT BETWEEN 3 * {n_words} AND 10 * {n_words}"),
+    Rule("duplicate_lines", f"2 * {{n_dup_lines}} > size({LINES_WITH_WORDS})"),
 )
-TOO_SHORT = Rule("too_short", "size(words) < 50")
-TOO_REPETITIVE = Rule("repeated_words", f"2 * ({REPEATED_WORDS.format(words='words')}) > size(words)")
+TOO_SHORT = Rule("too_short", "{n_words} < 50")
+TOO_REPETITIVE = Rule("repeated_words", "2 * {n_repeat_words} > {n_words}")
 
 
 def order_rules(docs: DataFrame, rules: Sequence[Rule], text: str = "text", sample_rows: int = 300) -> list[Rule]:
@@ -71,7 +89,7 @@ def order_rules(docs: DataFrame, rules: Sequence[Rule], text: str = "text", samp
         scores = []
         for rule in rules:
             started = time.perf_counter()
-            share = sample.agg(F.avg(F.expr(rule.reject).cast("double"))).first()[0] or 0.0
+            share = sample.agg(F.avg(F.expr(rule.sql()).cast("double"))).first()[0] or 0.0
             scores.append(share / (time.perf_counter() - started))
     finally:
         sample.unpersist()
@@ -83,10 +101,10 @@ def with_words(docs: DataFrame) -> DataFrame:
     return docs.withColumn("words", F.expr(WORDS))
 
 
-def first_failure(rules: Sequence[Rule]) -> Column:
-    """Name of the first rule, in the given order, that rejects the text; NULL if none does."""
-    branches = " ".join(f"WHEN {rule.reject} THEN '{rule.name}'" for rule in rules)
-    return F.expr(f"CASE {branches} END")
+def first_failure(rules: Sequence[Rule], measured: bool = False) -> str:
+    """SQL for the name of the first rule, in the given order, that rejects the text; NULL if none does."""
+    branches = " ".join(f"WHEN {rule.sql(measured)} THEN '{rule.name}'" for rule in rules)
+    return f"CASE {branches} END"
 
 
 def keep_good(docs: DataFrame, text: str = "text", rules: Sequence[Rule] = (TOO_SHORT, TOO_REPETITIVE, *RULES)) -> DataFrame:
@@ -97,7 +115,8 @@ def keep_good(docs: DataFrame, text: str = "text", rules: Sequence[Rule] = (TOO_
     """
     ordered = order_rules(docs, rules, text)
     held = docs.select(F.struct("*").alias("doc"), F.col(text).alias("text"))
-    return with_words(held).where(first_failure(ordered).isNull()).select("doc.*")
+    # A filter on a ``words`` column would split the text anew for every mention of it.
+    return held.where(f"exists(array({WORDS}), words -> {first_failure(ordered)} IS NULL)").select("doc.*")
 
 
 def score(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", rules: Sequence[Rule] = RULES) -> DataFrame:
@@ -111,14 +130,10 @@ def score(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", rules: Se
     ordered = order_rules(docs, rules, text)
     counted = with_words(docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))).select(
         "doc_id", "text", "words",
-        F.expr("cast(size(words) AS bigint)").alias("n_words"),
-        F.expr("cast(char_length(array_join(words, '')) AS bigint)").alias("word_chars"),
-        F.expr(f"cast({N_SYMBOLS} AS bigint)").alias("n_symbols"),
-        F.expr(f"cast({DUPLICATE_LINES} AS bigint)").alias("n_dup_lines"),
-        F.expr(f"cast({REPEATED_WORDS.format(words='words')} AS bigint)").alias("n_repeat_words"),
+        *(F.expr(sql).cast("bigint").alias(name) for name, sql in MEASURES.items()),
     )
     base = F.expr("n_words < 50 OR 100 * n_repeat_words > 50 * n_words")
-    judged = counted.withColumn("base_failed", base).withColumn("failed_rule", F.when(~F.col("base_failed"), first_failure(ordered)))
+    judged = counted.withColumn("base_failed", base).withColumn("failed_rule", F.when(~F.col("base_failed"), F.expr(first_failure(ordered, measured=True))))
     return judged.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
         (~F.col("base_failed") & F.col("failed_rule").isNull()).alias("kept"), "failed_rule",
