@@ -81,18 +81,14 @@ def staging_quality_report_job(spark: SparkSession, root: str, staged: str | Non
     themselves: nothing is written, and Spark reuses each model's dedup shuffle
     between the row-level tests and the uniqueness test.
     """
-    configure(spark)
-    if staged:
-        green = spark.read.parquet(f"{staged}/{GREEN_MODEL}")
-        yellow = spark.read.parquet(f"{staged}/{YELLOW_MODEL}")
-    else:
-        green = stage_green(tables.green(spark, root))
-        yellow = stage_yellow(tables.yellow(spark, root))
-    return staging_quality(green, yellow, tables.zones(spark, root))
+    return staging_quality(*_staged(spark, root, staged).values(), tables.zones(spark, root))
 
 
-def _staged(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+def _staged(spark: SparkSession, root: str, staged: str | None = None) -> dict[str, DataFrame]:
+    """The staged trip models, from the warehouse folder ``staged`` if a build has stored them there."""
     configure(spark)
+    if staged:
+        return {model: spark.read.parquet(f"{staged}/{model}") for model in (GREEN_MODEL, YELLOW_MODEL)}
     return {GREEN_MODEL: stage_green(tables.green(spark, root)), YELLOW_MODEL: stage_yellow(tables.yellow(spark, root))}
 
 
@@ -100,11 +96,11 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
-def check_unique_trip_id_job(spark: SparkSession, root: str) -> DataFrame:
+def check_unique_trip_id_job(spark: SparkSession, root: str, staged: str | None = None) -> DataFrame:
     """Trip keys occurring more than once in a staged model: (model, trip_id, occurrences)."""
     frames = [
         check_unique(df, "trip_id").select(F.lit(model).alias("model"), "trip_id", "occurrences")
-        for model, df in _staged(spark, root).items()
+        for model, df in _staged(spark, root, staged).items()
     ]
     return _union(frames)
 
@@ -123,11 +119,11 @@ def check_null_vendor_rows_job(spark: SparkSession, root: str) -> DataFrame:
     return _union(frames)
 
 
-def check_location_relationship_job(spark: SparkSession, root: str) -> DataFrame:
+def check_location_relationship_job(spark: SparkSession, root: str, staged: str | None = None) -> DataFrame:
     """Staged location ids missing from the raw zone lookup, with the rows holding each."""
     lookup = tables.zones(spark, root)
     frames = []
-    for model, df in _staged(spark, root).items():
+    for model, df in _staged(spark, root, staged).items():
         ends = {"pickup_locationid": "pickup_locationid", "dropoff_locationid": "dropoff_locationid"}
         frames.append(
             orphan_key_counts(df, ends, lookup, "LocationID", role="column_name", count="failures")
@@ -136,19 +132,19 @@ def check_location_relationship_job(spark: SparkSession, root: str) -> DataFrame
     return _union(frames)
 
 
-def check_accepted_payment_types_job(spark: SparkSession, root: str) -> DataFrame:
+def check_accepted_payment_types_job(spark: SparkSession, root: str, staged: str | None = None) -> DataFrame:
     """Staged payment type codes outside 0..6, with the rows holding each."""
     frames = [
         check_accepted_values(df.select("payment_type"), "payment_type", ACCEPTED_PAYMENT_TYPES)
         .select(F.lit(model).alias("model"), "payment_type", "failures")
-        for model, df in _staged(spark, root).items()
+        for model, df in _staged(spark, root, staged).items()
     ]
     return _union(frames)
 
 
-def check_column_types_job(spark: SparkSession, root: str) -> DataFrame:
+def check_column_types_job(spark: SparkSession, root: str, staged: str | None = None) -> DataFrame:
     """Declared types of the staged models against the expected type families."""
-    schemas = {model: df.schema for model, df in _staged(spark, root).items()}
+    schemas = {model: df.schema for model, df in _staged(spark, root, staged).items()}
     return column_type_report(spark, schemas, STAGED_TYPE_EXPECTATIONS)
 
 

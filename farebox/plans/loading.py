@@ -29,6 +29,7 @@ from farebox.sources.warehouse import (
     load_database_table,
     load_with_contract,
     materialize,
+    new_database,
     write_clustered,
     write_partitioned,
 )
@@ -117,11 +118,7 @@ def clean_and_load(rows: DataFrame, table: str, url: str | None = None, batch_si
 
 def _database(spark: SparkSession, database: str | None) -> str:
     """A catalog database for loaded tables, created below the storage root when not given."""
-    if database:
-        return database
-    name = unique_name("trips_db")
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION '{run_dir(spark, 'database')}'")
-    return name
+    return database or new_database(spark, "trips_db")
 
 
 def clean_and_load_database_job(spark: SparkSession, root: str, database: str | None = None, url: str | None = None) -> DataFrame:

@@ -29,7 +29,7 @@ from farebox.operators.relational import known_zones, select_common, strip_prefi
 from farebox.schemas import AMOUNT_COLUMNS, MONEY, STAGED_TRIP_COLUMNS
 from farebox.sources import tables
 from farebox.sources.files import write_report
-from farebox.sources.warehouse import sql_over_frames
+from farebox.sources.warehouse import materialize, sql_over_frames
 from farebox.session import configure, run_dir
 
 GREEN_MODEL, YELLOW_MODEL, FHV_MODEL = "stg_green_tripdata", "stg_yellow_tripdata", "stg_fhv_tripdata"
@@ -219,13 +219,15 @@ GROUP BY 1, 2, 3"""
 # Stored builds
 
 
-def store(df: DataFrame, warehouse: str, name: str) -> DataFrame:
+def store(df: DataFrame, warehouse: str, name: str, database: str | None = None) -> DataFrame:
     """Replace the model ``name`` in ``warehouse`` and return it read back.
 
     The stored table is read with the model's own schema, so no footer needs
-    to be read to infer it.
+    to be read to infer it. With a catalog ``database``, SQL finds the model there by its name.
     """
     path = f"{warehouse}/{name}"
+    if database:
+        return materialize(df, f"{database}.{name}", path)
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
@@ -267,6 +269,20 @@ def _trip_fact_plan(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def trip_fact(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """The trip fact that a build stored in ``warehouse``; without one, its plan over the raw tables."""
+    configure(spark)
+    return spark.read.parquet(f"{warehouse}/fact_trips") if warehouse else _trip_fact_plan(spark, root)
+
+
+def fhv_fact(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """The FHV fact that a build stored in ``warehouse``; without one, its plan over the raw tables."""
+    configure(spark)
+    if warehouse:
+        return spark.read.parquet(f"{warehouse}/fact_fhv_trips")
+    return fact_fhv_trips(stage_fhv(tables.fhv(spark, root)), dim_zones(tables.zones(spark, root)))
+
+
 def fact_trips_job(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Build the trip fact from the raw tables as one plan and store it.
 
@@ -280,8 +296,7 @@ def fact_trips_job(spark: SparkSession, root: str, warehouse: str | None = None)
 def fact_fhv_trips_job(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Build the FHV fact from the raw tables as one plan and store it."""
     wh = _warehouse(spark, warehouse)
-    fact = fact_fhv_trips(stage_fhv(tables.fhv(spark, root)), dim_zones(tables.zones(spark, root)))
-    return store(fact, wh, "fact_fhv_trips")
+    return store(fhv_fact(spark, root), wh, "fact_fhv_trips")
 
 
 def monthly_zone_revenue_job(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:

@@ -339,47 +339,37 @@ def approx_pickups_by_base_month_job(spark: SparkSession, root: str) -> DataFram
     return approx_pickups_by_base_month(tables.fhv(spark, root))
 
 
-def _fact(spark: SparkSession, root: str) -> DataFrame:
-    configure(spark)
-    return models.fact_trips(
-        models.stage_green(tables.green(spark, root)),
-        models.stage_yellow(tables.yellow(spark, root)),
-        models.dim_zones(tables.zones(spark, root)),
-    )
-
-
-def _fact_fhv(spark: SparkSession, root: str) -> DataFrame:
-    configure(spark)
-    return models.fact_fhv_trips(models.stage_fhv(tables.fhv(spark, root)), models.dim_zones(tables.zones(spark, root)))
+# Given the ``warehouse`` of a build, these read its stored models instead of the raw trips.
 
 
-def fact_trip_count_job(spark: SparkSession, root: str, years: Sequence[int] = (2019, 2020)) -> DataFrame:
-    return fact_trip_count(_fact(spark, root), years)
+def fact_trip_count_job(spark: SparkSession, root: str, years: Sequence[int] = (2019, 2020), warehouse: str | None = None) -> DataFrame:
+    return fact_trip_count(models.trip_fact(spark, root, warehouse), years)
 
 
-def service_share_job(spark: SparkSession, root: str, years: Sequence[int] = (2019, 2020)) -> DataFrame:
-    return service_share(_fact(spark, root), years)
+def service_share_job(spark: SparkSession, root: str, years: Sequence[int] = (2019, 2020), warehouse: str | None = None) -> DataFrame:
+    return service_share(models.trip_fact(spark, root, warehouse), years)
 
 
-def fhv_fact_count_job(spark: SparkSession, root: str) -> DataFrame:
-    return fhv_fact_count(_fact_fhv(spark, root))
+def fhv_fact_count_job(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    return fhv_fact_count(models.fhv_fact(spark, root, warehouse))
 
 
-def fhv_busiest_month_job(spark: SparkSession, root: str) -> DataFrame:
-    return fhv_busiest_month(_fact_fhv(spark, root))
+def fhv_busiest_month_job(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    return fhv_busiest_month(models.fhv_fact(spark, root, warehouse))
 
 
-def zone_pair_trip_counts_job(spark: SparkSession, root: str) -> DataFrame:
-    return zone_pair_trip_counts(_fact(spark, root))
+def zone_pair_trip_counts_job(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    return zone_pair_trip_counts(models.trip_fact(spark, root, warehouse))
 
 
-def monthly_service_counts_job(spark: SparkSession, root: str) -> DataFrame:
-    return monthly_service_counts(_fact(spark, root), _fact_fhv(spark, root))
+def monthly_service_counts_job(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    return monthly_service_counts(models.trip_fact(spark, root, warehouse), models.fhv_fact(spark, root, warehouse))
 
 
-def preview_rows_job(spark: SparkSession, root: str, n: int = 100) -> DataFrame:
+def preview_rows_job(spark: SparkSession, root: str, n: int = 100, warehouse: str | None = None) -> DataFrame:
     configure(spark)
-    return preview_rows(models.stage_green(tables.green(spark, root)), n)
+    staged = spark.read.parquet(f"{warehouse}/{models.GREEN_MODEL}") if warehouse else models.stage_green(tables.green(spark, root))
+    return preview_rows(staged, n)
 
 
 def duplicate_trip_keys_job(spark: SparkSession, root: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql import types as T
 
 from farebox.functions.expressions import date_of
-from farebox.session import session_settings
+from farebox.session import run_dir, session_settings, unique_name
 
 
 def create_external_table(
@@ -37,6 +37,13 @@ def create_external_table(
     return spark.table(name)
 
 
+def new_database(spark: SparkSession, prefix: str) -> str:
+    """Create a catalog database of a new name, kept below the storage root."""
+    name = unique_name(prefix)
+    spark.sql(f"CREATE DATABASE {name} LOCATION '{run_dir(spark, 'database')}'")
+    return name
+
+
 def materialize(df: DataFrame, name: str, path: str | None = None) -> DataFrame:
     """Replace a table with a query's result and return the stored table."""
     writer = df.write.mode("overwrite").format("parquet")
