@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
 from pyspark.sql import types as T
@@ -20,10 +21,10 @@ from pyspark.sql.utils import AnalysisException
 from farebox.functions.expressions import parse_timestamp, whole_number
 from farebox.operators.relational import conform, drop_zero_passengers
 from farebox.plans import reports
-from farebox.schemas import CONFORMED, FHV_CSV, MONEY, YELLOW_INGESTED
+from farebox.schemas import CONFORMED, DROPOFF, FHV_CSV, MONEY, PICKUP, YELLOW_INGESTED
 from farebox.session import configure, run_dir, unique_name
 from farebox.sources import tables
-from farebox.sources.files import csv_to_parquet, read_csv_strings, read_csv_typed, write_parquet, write_parquet_int96, write_repartitioned
+from farebox.sources.files import csv_to_parquet, read_csv_by_name, read_csv_typed, write_parquet, write_parquet_int96, write_repartitioned
 from farebox.sources.warehouse import (
     create_external_table,
     load_database_table,
@@ -78,26 +79,28 @@ def ingest_csv_rows(rows: DataFrame, lake: str) -> DataFrame:
     return landed.select(*[f.name for f in YELLOW_INGESTED.fields])
 
 
-def ingest_csv_files(spark: SparkSession, paths: Sequence[str], lake: str) -> DataFrame:
-    """Read monthly yellow CSV files (plain or gzip, header, all text) and land them.
+def ingest_csv_files(spark: SparkSession, paths: str | Sequence[str], lake: str) -> DataFrame:
+    """Land monthly yellow CSV files (plain or gzip) whose names hold their month, ``..._YYYY-MM.csv``.
 
-    The file's month must be in a ``source_month`` column or derivable by the
-    caller; each file name's ``YYYY-MM`` is used when the column is absent.
+    Columns are matched by the names in each file's header. A month's files
+    replace its folder in the lake, and each month's rows are logged.
     """
-    rows = read_csv_strings(spark, list(paths))
-    if MONTH not in rows.columns:
-        rows = rows.withColumn(MONTH, month_from_file_name())
-    return ingest_csv_rows(rows, lake)
+    text_columns = [f.name for f in YELLOW_INGESTED.fields if f.name != MONTH]
+    rows = read_csv_by_name(spark, paths, text_columns).withColumn(MONTH, month_from_file_name("source_file"))
+    return _logged(ingest_csv_rows(rows, lake))
+
+
+def _logged(landed: DataFrame) -> DataFrame:
+    for row in month_counts(landed).orderBy(MONTH).collect():
+        log.info("ingested %s: %d rows", row[MONTH], row["rows"])
+    return landed
 
 
 def ingest_month_csv_job(spark: SparkSession, root: str, lake: str | None = None) -> DataFrame:
     """Ingest the monthly yellow CSV rows into the lake and return what landed."""
     configure(spark)
     lake = lake or f"{run_dir(spark, 'lake')}/yellow_csv"
-    landed = ingest_csv_rows(tables.yellow_csv_rows(spark, root), lake)
-    for row in month_counts(landed).orderBy(MONTH).collect():
-        log.info("ingested %s: %d rows", row[MONTH], row["rows"])
-    return landed
+    return _logged(ingest_csv_rows(tables.yellow_csv_rows(spark, root), lake))
 
 
 def clean_and_load(rows: DataFrame, table: str, url: str | None = None, batch_size: int = 100_000) -> tuple[DataFrame, dict]:
@@ -217,6 +220,31 @@ def promote_raw(spark: SparkSession, raw_glob: str, lake: str, service: str) ->
     return read_lake(spark, lake, service)
 
 
+def regroup_raw_files(spark: SparkSession, raw: str, lake: str, database: str) -> DataFrame:
+    """Sort a folder that mixes the monthly files of all services into one lake table per service.
+
+    File names start with the service and end with the month
+    (``green_tripdata_2019-01.parquet``). Each service keeps all of its own
+    columns, and ``database`` shows each as an external table. Returns the
+    columns that compare across services, with NULL where a service has none.
+    """
+    parts = []
+    for service in CONFORMED:
+        folder = f"{lake}/{service}_tripdata"
+        promote_raw(spark, f"{raw}/{service}_tripdata_*", folder, service)
+        rows = create_external_table(
+            spark, f"{database}.{service}_tripdata", folder, partitioned=True, schema=lake_schema(service), partition_by=["service", MONTH],
+        )
+        ends = {name.lower(): name for name in rows.columns}
+        own = {"total_amount": T.DoubleType(), "trip_type": T.DoubleType(), "airport_fee": T.DoubleType(), "dispatching_base_num": T.StringType()}
+        parts.append(rows.select(
+            "service", MONTH, F.col(PICKUP[service]).alias("pickup_datetime"), F.col(DROPOFF[service]).alias("dropoff_datetime"),
+            F.col(ends["pulocationid"]).cast("bigint").alias("pickup_locationid"), F.col(ends["dolocationid"]).cast("bigint").alias("dropoff_locationid"),
+            *[(F.col(c) if c in rows.columns else F.lit(None).cast(dtype)).alias(c) for c, dtype in own.items()],
+        ))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def backfill(raw: DataFrame, service: str, lake: str, months: Sequence[str] | None = None) -> DataFrame:
     """Load many months of one service into the lake as one repeatable job.
 
@@ -256,11 +284,17 @@ def load_warehouse(lake_table: DataFrame, warehouse: str, months: Sequence[str])
 def load_warehouse_months_job(
     spark: SparkSession, root: str, months: Sequence[str] = ("2019-02", "2019-03"), lake: str | None = None, warehouse: str | None = None
 ) -> DataFrame:
-    """Conform yellow trips into the lake, then load the chosen months into the warehouse."""
+    """Load the chosen months of yellow trips from the lake into the warehouse.
+
+    Months that the lake lacks are conformed and landed first; it is not rewritten otherwise.
+    """
     configure(spark)
     base = run_dir(spark, "load")
-    lake_table = conform_register_yellow_job(spark, root, lake=lake or f"{base}/lake/yellow_tripdata")
-    return load_warehouse(lake_table, warehouse or f"{base}/warehouse/yellow_tripdata", months)
+    lake = lake or f"{base}/lake/yellow_tripdata"
+    absent = sorted(set(months) - existing_months(spark, f"{lake}/service=yellow"))
+    if absent:
+        backfill(tables.yellow(spark, root), "yellow", lake, absent)
+    return load_warehouse(read_lake(spark, lake, "yellow"), warehouse or f"{base}/warehouse/yellow_tripdata", months)
 
 
 def existing_months(spark: SparkSession, lake: str) -> set[str]:

@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql import types as T
 
+from farebox.operators.joins import checked_broadcast
 from farebox.operators.relational import conform
 from farebox.session import session_settings
 
@@ -22,6 +23,24 @@ def read_csv_strings(spark: SparkSession, path: str | Sequence[str]) -> DataFram
     return spark.read.csv(path, header=True)
 
 
+def read_csv_by_name(spark: SparkSession, path: str | Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """CSV files with headers whose columns may be in another order in each file.
+
+    Spark matches the columns of many CSV files by position, so the header lines
+    are read first, as a small table with one row per file, and every value is
+    then found by its name. All columns are strings; one that a file lacks is
+    NULL. ``source_file`` holds the path of a row's file.
+    """
+    lines = spark.read.csv(path)
+    names = F.array(*[F.lit(c) for c in columns])
+    values = lines.select(F.col("_metadata.file_path").alias("source_file"), F.array(*lines.columns).alias("values"))
+    is_header = F.coalesce(F.arrays_overlap("values", names), F.lit(False))
+    headers = checked_broadcast(values.where(is_header).select("source_file", F.col("values").alias("header")))
+    places = [F.nullif(F.array_position("header", F.lit(c)), F.lit(0)).cast("int") for c in columns]
+    rows = values.where(~is_header).join(headers, "source_file", "left")
+    return rows.select(*[F.try_element_at("values", place).alias(c) for place, c in zip(places, columns, strict=True)], "source_file")
+
+
 def read_csv_typed(spark: SparkSession, path: str | Sequence[str], schema: T.StructType, timestamp_format: str = "yyyy-MM-dd HH:mm:ss") -> DataFrame:
     """CSV with a header read against a declared schema."""
     return spark.read.schema(schema).option("timestampFormat", timestamp_format).csv(path, header=True)

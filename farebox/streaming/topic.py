@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
 from farebox.functions.expressions import month_start
+from farebox.operators.joins import join_known_zones
 from farebox.schemas import TRIP_MESSAGES
 from farebox.session import session_settings
 from farebox.streaming.messages import DECODED_COLUMNS, decoded_columns, encode_messages, parse_messages
@@ -207,3 +208,26 @@ def trips_per_base(stream: DataFrame, output: str, checkpoint: str) -> DataFrame
     ).agg(F.count(F.lit(1)).alias("trips"))
     _run(_complete_to_path(counts, output, checkpoint))
     return stream.sparkSession.read.parquet(output)
+
+
+def fhv_fact(stream: DataFrame, zones: DataFrame, output: str, checkpoint: str) -> DataFrame:
+    """Add the trips of a topic to a stored FHV fact: each once, with the zones of both ends.
+
+    ``zones`` is the dimension of known zones; trips with another end are left
+    out before redelivered copies are. Copies agree in all but their place in the
+    topic; the trips seen are state in the checkpoint, which grows with the fact.
+    The file sink's log makes a restart neither lose nor repeat a trip.
+    """
+    trips = decoded_columns(parse_messages(stream).where(F.col("_good"))).drop("msg_partition", "msg_offset")
+    located = join_known_zones(trips, zones, columns={"borough": "borough", "zone": "zone", "service_zone": "service_zone"})
+    once = located.dropDuplicates(trips.columns).select(*FHV_FACT_COLUMNS)
+    with session_settings(stream.sparkSession, STATEFUL_SETTINGS):
+        query = once.writeStream.format("parquet").option("path", output).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    _run(query)
+    return stream.sparkSession.read.schema(once.schema).parquet(output)
+
+
+FHV_FACT_COLUMNS = [
+    "number", "dispatching_base_num", "pickup_datetime", "pickup_locationid", "pickup_borough", "pickup_zone", "pickup_service_zone",
+    "dropoff_datetime", "dropoff_locationid", "dropoff_borough", "dropoff_zone", "dropoff_service_zone",
+]

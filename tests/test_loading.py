@@ -229,3 +229,31 @@ def test_small_months_are_one_file(spark, odd):
     loading.backfill(tables.yellow(spark, odd).repartition(16), "yellow", lake)
     files = spark.read.parquet(lake).select("source_month", "_metadata.file_path").distinct().groupBy("source_month").count()
     assert files.where("count > 1").isEmpty()
+
+
+def test_csv_columns_are_matched_by_name(spark):
+    """Two files made up for the test, with their columns in different orders."""
+    folder = _scratch(spark, "orders")
+    one = spark.createDataFrame([("1", "7.5")], "VendorID string, total_amount string")
+    one.write.csv(f"{folder}/yellow_tripdata_2019-01.csv", header=True)
+    one.select("total_amount", "VendorID").write.csv(f"{folder}/yellow_tripdata_2019-02.csv", header=True)
+    landed = loading.ingest_csv_files(spark, f"{folder}/*", _scratch(spark, "orders-lake"))
+    rows = sorted(landed.select("source_month", "VendorID", "total_amount", "fare_amount").collect())
+    assert [tuple(r) for r in rows] == [("2019-01", 1, 7.5, None), ("2019-02", 1, 7.5, None)]
+
+
+def test_raw_files_are_regrouped_by_service(spark, odd):
+    from farebox.sources import tables
+    from farebox.sources.warehouse import new_database
+
+    raw, database = _scratch(spark, "mixed"), new_database(spark, "regrouped")
+    counts = {}
+    for service in ("green", "yellow", "fhv"):
+        rows = tables.read_table(spark, odd, f"{service}_trips")
+        for month in ("2019-01", "2020-02"):
+            month_rows = rows.where(F.col("source_month") == month).drop("source_month")
+            month_rows.write.parquet(f"{raw}/{service}_tripdata_{month}.parquet")
+            counts[service, month] = month_rows.count()
+    got = loading.regroup_raw_files(spark, raw, _scratch(spark, "regrouped"), database)
+    assert {(r.service, r.source_month): r["count"] for r in got.groupBy("service", "source_month").count().collect()} == {k: n for k, n in counts.items() if n}
+    assert "tpep_pickup_datetime" in spark.table(f"{database}.yellow_tripdata").columns

@@ -113,3 +113,15 @@ def test_only_single_json_objects_with_a_whole_counter_are_good(spark):
     rows = parse_messages(spark.createDataFrame([(v,) for v in [*good, *bad]], "value string")).collect()
     assert {r.value: r._number for r in rows if r._good} == good
     assert len(rows) == len(good) + len(bad)
+
+
+def test_fhv_fact_stream_adds_each_trip_once(spark, odd):
+    from farebox.streaming import jobs
+    from tests.compare import assert_matches_sql
+    from tests.conftest import duck
+
+    from farebox.session import run_dir
+
+    base = run_dir(spark, "fhv-fact-test")
+    for _ in range(2):  # a restart adds nothing
+        assert_matches_sql(jobs.stream_fhv_fact_job(spark, odd, base=base), duck(odd), jobs.STREAM_FHV_FACT_SQL)
