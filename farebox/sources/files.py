@@ -18,11 +18,6 @@ def read_csv_inferred(spark: SparkSession, path: str | Sequence[str]) -> DataFra
     return spark.read.csv(path, header=True, inferSchema=True)
 
 
-def read_csv_strings(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
-    """CSV with a header; every column is a string."""
-    return spark.read.csv(path, header=True)
-
-
 def read_csv_by_name(spark: SparkSession, path: str | Sequence[str], columns: Sequence[str]) -> DataFrame:
     """CSV files with headers whose columns may be in another order in each file.
 
