@@ -2,9 +2,9 @@
 
 A value found after a word such as "password" counts as a secret if even the
 cheapest way to guess it is expensive. That way is the least-cost split into
-known words, dates, repeats, keyboard walks and stretches tried by brute
-force, found by dynamic programming. Placeholders such as "password" or
-"qwerty123" stay cheap and are left alone.
+known words, letters that read like a word, dates, repeats, keyboard walks,
+numbers and stretches tried by brute force, found by dynamic programming.
+Placeholders such as "password" or "qwerty123" stay cheap and are left alone.
 """
 
 from __future__ import annotations
@@ -25,15 +25,18 @@ KINDS = ("assign", "access", "hex", "guess")
 ASSIGN = re.compile(r"""(?a:(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+))""")
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{32,}")
-# Values in the context of a credential word, in more wordings and with more characters than ASSIGN.
+# Values in the context of a credential word, in more wordings and with more characters than ASSIGN. A quoted value
+# ends at its quote; others end at a blank, a tag, typographic punctuation, or a quote that no word character follows.
 CONTEXT = re.compile(
-    r"""(?ai:\b(?:password|passwd|passphrase|passcode|pwd|secret|token|api[ _-]?key|credentials?))["']?"""
-    r"""(?:[ \t]*(?:[:=]|=>)[ \t]*|[ \t]+is[ \t]+)["']?([^\s"'<>]{6,})"""
+    r"""(?ai:password|passwd|passphrase|passcode|pwd|secret|token|api[ _-]?key|credentials?)["']?"""
+    r"""(?:[ \t]*(?:=>|[:=])[ \t]*|[ \t]+is[ \t]+)(?P<quote>["'])?"""
+    r"""(?P<value>(?(quote)(?:\\\S|(?!(?P=quote))\S){6,}|(?!["'<>])(?:[^\s"'<>“”‘’«»…–—、。，；：！？）」]|["'>](?=\w)|<(?![A-Za-z/!])){6,}))"""
 )
 # Texts without any of these hold no secret; the scan for them runs in native code.
 HINT = r"(?i:passw|passphrase|passcode|pwd|secret|token|api[ _-]?key|credential)|AKIA|[0-9a-f]{32}"
 
-# Values that take fewer guesses than 2 to this power are taken for placeholders.
+# Values that take fewer guesses than 2 to this power are taken for placeholders. Of values of eight random letters
+# and digits, at least nine in ten take more; a word, a date or "your_api_key" takes fewer.
 MIN_BITS = 30.0
 # Words that password lists start with, the most common first; a word's rank is its cost.
 COMMON_WORDS = (
@@ -42,8 +45,18 @@ COMMON_WORDS = (
     "summer winter spring autumn monday friday january december computer internet server system default changeme change "
     "example sample demo temp private public secure security service database company office home house family flower "
     "orange banana apple cookie coffee cheese pepper ginger tiger eagle falcon phoenix thunder diamond silver golden "
-    "purple yellow black white green blue red michael daniel thomas jordan jessica ashley london paris berlin madrid your here none null true false"
+    "purple yellow black white green blue red michael daniel thomas jordan jessica ashley london paris berlin madrid your here none null true false api insert placeholder"
 ).split()
+# The 200 most frequent pairs of letters in English words.
+PAIRS = frozenset((
+    "in re er te ti es ed at on en ng co le st nt de ar al or se li io me ri ra ec di it ct ne an ta ce si na ns tr ve pr pe "
+    "et is ac nd la ic ro ca un pa fi ma lo nc am il as om rs ea ss ex mp ly el to ts su ll he pl th po im ch ge em rt op ni "
+    "ou ie ha mi bl ol od ig ef ul ur oc ep sp ut ab ia ad os ap cl no ck mo ir iv va rm pt us ot ai id fo um pp tu sh iz da "
+    "if sc ci ze tt ow ke ev pi ub ho rr qu so cu rc ty hi vi cr ds do ib ff ag ip lt up fe rd gn tl bi lu ov sa ee nf be fu "
+    "nv ua wi uc eg fr rn du gi ls rg xt gs nu ba mb ue bu fl ry au xp ew oo mu wa fa cc ld nn ob og gu bo sl ms we pu ki gh"
+).split())
+WORD_RUN = re.compile(r"[A-Z]?[a-z]{4,}|[A-Z]{5,}")
+RUN_BITS = 17.0  # a large dictionary
 LEET = str.maketrans("@4301$5!7", "aaeoissit")
 KEY_ROWS = ("1234567890-=", "qwertyuiop[]", "asdfghjkl;'", "zxcvbnm,./")
 DATE = re.compile(
@@ -68,6 +81,12 @@ WORD_BITS = {word: math.log2(rank + 1) for rank, word in reversed(list(enumerate
 LONGEST_WORD = max(map(len, COMMON_WORDS))
 
 
+def reads_like_word(letters: str) -> bool:
+    """Whether most neighbouring letters are frequent pairs."""
+    pairs = [letters[i : i + 2].lower() for i in range(len(letters) - 1)]
+    return 10 * sum(p in PAIRS for p in pairs) >= 6 * len(pairs)
+
+
 def guess_bits(value: str) -> float:
     """Binary logarithm of the guesses that the cheapest split of ``value`` takes; linear in its length."""
     size, lower = len(value), value.lower()
@@ -77,20 +96,26 @@ def guess_bits(value: str) -> float:
     for at in range(size):
         if value[at].isdigit() and (m := DATE.match(value, at)):
             dates[at] = m.end()
+    runs = {m.start(): m.end() for m in WORD_RUN.finditer(value) if reads_like_word(m[0])}
     best = [0.0] + [math.inf] * size
-    same = walk = 0  # where the run of one character, and the keyboard walk, that hold the current character began
+    number = math.inf  # cost up to here if the latest piece is a number
+    same = walk = 0  # where the run of one character, and the walk along the keyboard or alphabet, that hold the current character began
     for at in range(size):
         here = best[at] + (1.0 if at else 0.0)  # each further piece doubles the guesses
-        best[at + 1] = min(best[at + 1], best[at] + math.log2(10) + (0.0 if value[at].isalnum() else 2.0))
+        best[at + 1] = min(best[at + 1], best[at] + (math.log2(36) if value[at].isalnum() else 2.0 if value[at] in "_-.{}" else 7.0))
+        number = min(number, here) + math.log2(10) if value[at].isdigit() else math.inf
+        best[at + 1] = min(best[at + 1], number)
         for stop in range(at + 3, min(size, at + LONGEST_WORD) + 1):
             if (bits := WORD_BITS.get(plain[at:stop])) is not None:
                 changed = (value[at:stop] != lower[at:stop]) + (lower[at:stop] != plain[at:stop])
                 best[stop] = min(best[stop], here + bits + changed)
+        if at in runs:
+            best[runs[at]] = min(best[runs[at]], here + RUN_BITS)
         if at in dates:
             best[dates[at]] = min(best[dates[at]], here + math.log2(365 * 60 if dates[at] - at > 4 else 120))
         if at and lower[at] != lower[at - 1]:
             same = at
-        if at and lower[at] not in NEIGHBOURS.get(lower[at - 1], ""):
+        if at and lower[at] not in NEIGHBOURS.get(lower[at - 1], "") and abs(ord(lower[at]) - ord(lower[at - 1])) != 1:
             walk = at
         for began, bits in ((same, 6.0), (walk, 8.0)):
             if at - began >= 2:
@@ -109,9 +134,12 @@ def find_secrets(text: str) -> list[tuple[int, int, str]]:
     found += [(m.start(), m.end(), "hex") for m in HEX.finditer(text)]
     taken = sorted(found)
     for m in CONTEXT.finditer(text):
-        start, stop = m.span(1)
-        stop -= len(m[1]) - len(m[1].rstrip(".,;:!?)"))
-        if stop - start >= 6 and not any(a < stop and b > start for a, b, _ in taken) and guess_bits(text[start:stop]) >= MIN_BITS:
+        start, stop = m.span("value")
+        if not m["quote"]:
+            stop -= len(m["value"]) - len(m["value"].rstrip(".,;:?)"))
+        if stop - start < 6:
+            continue
+        if not any(a < stop and b > start for a, b, _ in taken) and guess_bits(text[start:stop]) >= MIN_BITS:
             found.append((start, stop, "guess"))
     return sorted(found, key=lambda s: (s[0], KINDS.index(s[2])))
 
