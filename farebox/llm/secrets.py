@@ -126,8 +126,9 @@ def guess_bits(value: str) -> float:
 def find_secrets(text: str) -> list[tuple[int, int, str]]:
     """Spans (start, stop, kind) in characters, by start and kind.
 
-    Pattern spans cover the whole match. A guess span covers the value alone,
-    and only where no pattern span overlaps it.
+    Pattern spans cover the whole match. A guess span covers the value alone. It
+    is listed where no pattern span overlaps a value that is hard to guess, and
+    where pattern spans hold a part of the value but not all.
     """
     found = [(m.start(), m.end(), "assign") for m in ASSIGN.finditer(text) if len(m[2]) >= 8]
     found += [(m.start(), m.end(), "access") for m in ACCESS.finditer(text) if m.end() - m.start() >= 16]
@@ -139,7 +140,11 @@ def find_secrets(text: str) -> list[tuple[int, int, str]]:
             stop -= len(m["value"]) - len(m["value"].rstrip(".,;:?)"))
         if stop - start < 6:
             continue
-        if not any(a < stop and b > start for a, b, _ in taken) and guess_bits(text[start:stop]) >= MIN_BITS:
+        parts = [(a, b) for a, b, _ in taken if a < stop and b > start]
+        reach = start  # pattern spans hold the value up to here
+        for a, b in parts:
+            reach = max(reach, b) if a <= reach else reach
+        if reach < stop and (parts or guess_bits(text[start:stop]) >= MIN_BITS):
             found.append((start, stop, "guess"))
     return sorted(found, key=lambda s: (s[0], KINDS.index(s[2])))
 
