@@ -49,20 +49,20 @@ def sets_of(piece: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def describe_sets(texts: DataFrame) -> tuple[DataFrame, np.ndarray]:
-    """Size and set id of each document, and the counters of all shingles."""
+    """Size and set id of each document (doc_id, no_id), and the counters of all shingles."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counters = np.zeros(COUNTERS, np.int64)
-        names = ["doc_id", "n_shingles", "set_id", "row", "counts"]
+        names = ["doc_id", "no_id", "n_shingles", "set_id", "row", "counts"]
         for batch in batches:
             for piece in slices(batch, 1, SLICE_BYTES):
                 shingles, sizes, ids = sets_of(piece)
                 counters += np.bincount((shingles % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS)
                 none = pa.nulls(len(ids))
-                yield pa.RecordBatch.from_arrays([piece.column(0), pa.array(sizes), pa.array(ids), none.cast(pa.int32()), none.cast(pa.binary())], names)
+                yield pa.RecordBatch.from_arrays([piece.column(0), piece.column(2), pa.array(sizes), pa.array(ids), none.cast(pa.int32()), none.cast(pa.binary())], names)
         rows = [r.astype("<i8").tobytes() for r in counters.reshape(-1, COUNTER_ROW)]
         none = pa.nulls(len(rows)).cast(pa.int64())
-        yield pa.RecordBatch.from_arrays([none, none, none, pa.array(range(len(rows)), pa.int32()), pa.array(rows, pa.binary())], names)
+        yield pa.RecordBatch.from_arrays([none, none.cast(pa.bool_()), none, none, pa.array(range(len(rows)), pa.int32()), pa.array(rows, pa.binary())], names)
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[int, np.ndarray] = {}
@@ -72,11 +72,11 @@ def describe_sets(texts: DataFrame) -> tuple[DataFrame, np.ndarray]:
         if sums:
             yield pa.RecordBatch.from_pydict({"row": pa.array(list(sums), pa.int32()), "counts": [s.tobytes() for s in sums.values()]})
 
-    found = stored(texts.mapInArrow(run, "doc_id bigint, n_shingles bigint, set_id bigint, row int, counts binary"), "shingle_sets")
+    found = stored(texts.mapInArrow(run, "doc_id bigint, no_id boolean, n_shingles bigint, set_id bigint, row int, counts binary"), "shingle_sets")
     table = np.zeros((COUNTERS // COUNTER_ROW, COUNTER_ROW), np.int64)
     for row, counts in found.where("row IS NOT NULL").select("row", "counts").repartition("row").mapInArrow(add, "row int, counts binary").collect():
         table[row] = np.frombuffer(counts, "<i8")
-    return found.where("row IS NULL").select("doc_id", "n_shingles", "set_id"), table.ravel()
+    return found.where("row IS NULL").select("doc_id", "no_id", "n_shingles", "set_id"), table.ravel()
 
 
 def index_lists(texts: DataFrame, counters: np.ndarray) -> DataFrame:
@@ -153,8 +153,7 @@ def compare(texts: DataFrame, sets: DataFrame, pairs: DataFrame, part: bool = Fa
     def fetched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         flags = np.unpackbits(bits.value).astype(bool)
         for batch in batches:
-            keys = batch.column(0).to_numpy(zero_copy_only=False)
-            batch = batch.filter(pa.array(flags[np.nan_to_num(keys).astype(np.int64) % FETCH_BITS]))
+            batch = batch.filter(pa.array(flags[batch.column(0).to_numpy() % FETCH_BITS]))
             for piece in slices(batch, 1, SLICE_BYTES):
                 shingles, sizes, ids = sets_of(piece)
                 ends = np.cumsum(sizes)
@@ -215,15 +214,14 @@ def open_pairs(lists: DataFrame, roots: DataFrame, answers: DataFrame) -> DataFr
     ).agg(F.max(F.expr(SIMILAR.format(both=least, a="a_n", b="n"))).alias("similar"))
 
 
-def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """Group documents by chains of similar texts: doc_id, n_shingles, component_id.
+def group_rows(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
+    """Each row's doc_id, no_id and n_shingles, with component_id, the smallest id in its group, and ``spare``, the smallest key of rows without one.
 
-    Shingles are five words in a row, A-Z in lower case; a shorter text is one
-    shingle. ``component_id`` is the smallest id in the group. Texts without
-    words, NULL included, form groups of their own. Repeated rows are given
-    back as often as they come; other columns are ignored.
+    Rows with ``no_id`` go by a hash of their text as doc_id.
     """
-    texts = docs.select(F.col(doc_id).cast("bigint").alias("doc_id"), F.col(text).alias("text"))
+    texts = docs.select(F.col(doc_id).cast("bigint").alias("doc_id"), F.col(text).alias("text")).select(
+        F.coalesce("doc_id", F.xxhash64("text")).alias("doc_id"), "text", F.col("doc_id").isNull().alias("no_id"),
+    )
     sets, counters = describe_sets(texts)
     lists = index_lists(texts, counters)
     with_hub = lists.where(f"set_id <> hub AND {SIMILAR.format(both='least(rest, hub_rest)', a='n', b='hub_n')}")
@@ -237,17 +235,39 @@ def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     more = rest.where("similar").select("a", "b").unionByName(compared.where("7 * both >= 3 * sizes").select("a", "b"))
     roots = connected(more.unionByName(roots.select(F.col("node").alias("a"), F.col("root").alias("b"))))
     rooted = sets.where("n_shingles > 0").join(roots.withColumnRenamed("node", "set_id"), "set_id", "left").select(
-        "doc_id", "n_shingles", F.coalesce("root", "set_id").alias("root"),
+        "doc_id", "no_id", "n_shingles", F.coalesce("root", "set_id").alias("root"),
     )
-    smallest = rooted.groupBy("root").agg(F.min("doc_id").alias("component_id"))
-    alone = sets.where("n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
-    return rooted.join(smallest, "root").select("doc_id", "n_shingles", "component_id").unionByName(alone)
+    named, unnamed = F.expr("if(no_id, NULL, doc_id)"), F.expr("if(no_id, doc_id, NULL)")
+    smallest = rooted.groupBy("root").agg(F.min(named).alias("component_id"), F.min(unnamed).alias("spare"))
+    alone = sets.where("n_shingles = 0").select("doc_id", "no_id", "n_shingles", named.alias("component_id"), unnamed.alias("spare"))
+    return rooted.join(smallest, "root").select("doc_id", "no_id", "n_shingles", "component_id", "spare").unionByName(alone)
+
+
+def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """Group documents by chains of similar texts: doc_id, n_shingles, component_id.
+
+    Shingles are five words in a row, A-Z in lower case; a shorter text is one
+    shingle. ``component_id`` is the smallest id in the group, NULL if no row of
+    it has an id. Texts without words, NULL included, form groups of their own.
+    Repeated rows are given back as often as they come; other columns are ignored.
+    """
+    return group_rows(docs, doc_id, text).select(F.expr("if(no_id, NULL, doc_id)").alias("doc_id"), "n_shingles", "component_id")
 
 
 def keep_one_per_group(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """The rows of ``docs``, all columns unchanged, whose id is the smallest of its group of similar texts."""
-    kept = similar_groups(docs, doc_id, text).where(F.col("doc_id") == F.col("component_id")).select(F.col("doc_id").alias("kept_id")).distinct()
-    return docs.join(kept, docs[doc_id] == F.col("kept_id"), "left_semi")
+    """The rows of ``docs``, all columns unchanged, whose id is the smallest of its group of similar texts.
+
+    Of a group in which no row has an id, one row is kept.
+    """
+    first = stored(group_rows(docs, doc_id, text).where("if(no_id, component_id IS NULL AND doc_id = spare, doc_id = component_id)").select(
+        F.col("doc_id").alias("kept_id"), "no_id", (F.col("n_shingles") > 0).alias("has_words"),
+    ).distinct(), "kept_ids")
+    kept = docs.join(first.where("NOT no_id"), docs[doc_id] == F.col("kept_id"), "left_semi")
+    # Rows without an id that share a text share a key too, so one of them is chosen; texts without words are no copies.
+    unnamed, key = docs.where(F.col(doc_id).isNull()), F.xxhash64(text)
+    alone = unnamed.join(first.where("no_id AND NOT has_words"), key == F.col("kept_id"), "left_semi")
+    copies = unnamed.join(first.where("no_id AND has_words"), key == F.col("kept_id"), "left_semi")
+    return kept.unionByName(alone).unionByName(copies.dropDuplicates([text]))
 
 
 def similar_documents_job(spark: SparkSession, root: str) -> DataFrame:

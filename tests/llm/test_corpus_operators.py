@@ -50,6 +50,24 @@ def test_similar_groups(spark):
     assert got == {i: (len(sets[i]), root[i]) for i in sets}
 
 
+def test_rows_without_an_id_are_grouped_and_kept(spark):
+    base = [f"w{i}" for i in range(40)]
+    alone, named = " ".join(base), " ".join(f"v{i}" for i in range(40))
+    rows = [
+        (None, alone), (None, alone), (None, alone + " more"), (None, alone + " other"), (None, "only one"), (None, None), (None, None), (None, ""),
+        (2**60 + 1, named), (None, named + " more"), (2**60 + 3, named + " other"), (5, "apart"),
+    ]
+    groups = collections.Counter((r.doc_id, r.component_id) for r in jaccard.similar_groups(frame(spark, rows)).collect())
+    assert groups == {(None, None): 8, (2**60 + 1, 2**60 + 1): 1, (None, 2**60 + 1): 1, (2**60 + 3, 2**60 + 1): 1, (5, 5): 1}
+    docs = frame(spark, rows)
+    kept = jaccard.keep_one_per_group(docs)
+    assert kept.columns == docs.columns
+    got = collections.Counter((r.doc_id, r.text) for r in kept.collect())
+    copies = [t for i, t in got if i is None and (t or "").startswith(alone)]
+    assert len(copies) == 1 and got.pop((None, copies[0])) == 1
+    assert got == {(None, "only one"): 1, (None, None): 2, (None, ""): 1, (2**60 + 1, named): 1, (5, "apart"): 1}
+
+
 def test_similar_groups_of_no_rows(spark):
     assert jaccard.similar_groups(frame(spark, [(1, "a")]).limit(0)).count() == 0
 
