@@ -26,7 +26,9 @@ def read_csv_by_name(spark: SparkSession, path: str | Sequence[str], columns: Se
     then found by its name. All columns are strings; one that a file lacks is
     NULL. ``source_file`` holds the path of a row's file.
     """
-    lines = spark.read.csv(path)
+    # Spark would take the number of columns from one file and cut wider ones; no line has more values than parts.
+    width = spark.read.text(path).agg(F.max(F.size(F.split("value", ",")))).head()[0] or 1
+    lines = spark.read.schema(", ".join(f"_c{i} string" for i in range(width))).csv(path)
     names = F.array(*[F.lit(c) for c in columns])
     values = lines.select(F.col("_metadata.file_path").alias("source_file"), F.array(*lines.columns).alias("values"))
     is_header = F.coalesce(F.arrays_overlap("values", names), F.lit(False))

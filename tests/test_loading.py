@@ -242,6 +242,18 @@ def test_csv_columns_are_matched_by_name(spark):
     assert [tuple(r) for r in rows] == [("2019-01", 1, 7.5, None), ("2019-02", 1, 7.5, None)]
 
 
+def test_csv_columns_that_later_months_gain_are_read(spark):
+    """A long narrow file and a short wide one, made up for the test."""
+    folder = _scratch(spark, "widths")
+    narrow = spark.createDataFrame([("1", "7.5")] * 50, "VendorID string, total_amount string")
+    narrow.coalesce(1).write.csv(f"{folder}/yellow_tripdata_2019-01.csv", header=True)
+    wide = spark.createDataFrame([("2", "8.5", "2.5")], "VendorID string, total_amount string, congestion_surcharge string")
+    wide.coalesce(1).write.csv(f"{folder}/yellow_tripdata_2019-02.csv", header=True)
+    landed = loading.ingest_csv_files(spark, f"{folder}/*", _scratch(spark, "widths-lake"))
+    rows = landed.select("source_month", "VendorID", "total_amount", "congestion_surcharge").distinct().collect()
+    assert sorted(map(tuple, rows)) == [("2019-01", 1, 7.5, None), ("2019-02", 2, 8.5, 2.5)]
+
+
 def test_raw_files_are_regrouped_by_service(spark, odd):
     from farebox.sources import tables
     from farebox.sources.warehouse import new_database
