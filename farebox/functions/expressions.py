@@ -75,8 +75,7 @@ def null_if_sentinel(c: ColumnOrName, sentinel: str = "nan") -> Column:
 def surrogate_key(*cols: ColumnOrName) -> Column:
     """Lower-case hex MD5 of the parts joined by ``-``; a NULL part is empty text.
 
-    Timestamps are rendered as ``yyyy-MM-dd HH:mm:ss`` so the key does not
-    depend on how a session prints fractional seconds.
+    Times go in as :func:`key_part_time` renders them.
     """
     parts = []
     for c in cols:
@@ -86,8 +85,8 @@ def surrogate_key(*cols: ColumnOrName) -> Column:
 
 
 def key_part_time(c: ColumnOrName) -> Column:
-    """A trip time as it appears inside a surrogate key."""
-    return F.date_format(_col(c), TIME_FORMAT)
+    """A trip time as it appears inside a surrogate key: ``yyyy-MM-dd HH:mm:ss``, then any fraction without trailing zeros."""
+    return _col(c).cast(T.TimestampType()).cast(T.StringType())
 
 
 def payment_description(c: ColumnOrName) -> Column:

@@ -32,6 +32,7 @@ from farebox.plans.models import (
 )
 from farebox.session import configure
 from farebox.sources import tables
+from farebox.sources.versions import read_published
 
 ACCEPTED_PAYMENT_TYPES = [0, 1, 2, 3, 4, 5, 6]
 
@@ -88,7 +89,7 @@ def _staged(spark: SparkSession, root: str, staged: str | None = None) -> dict[s
     """The staged trip models, from the warehouse folder ``staged`` if a build has stored them there."""
     configure(spark)
     if staged:
-        return {model: spark.read.parquet(f"{staged}/{model}") for model in (GREEN_MODEL, YELLOW_MODEL)}
+        return {model: read_published(spark, staged, model) for model in (GREEN_MODEL, YELLOW_MODEL)}
     return {GREEN_MODEL: stage_green(tables.green(spark, root)), YELLOW_MODEL: stage_yellow(tables.yellow(spark, root))}
 
 

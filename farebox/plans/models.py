@@ -29,7 +29,8 @@ from farebox.operators.relational import known_zones, select_common, strip_prefi
 from farebox.schemas import AMOUNT_COLUMNS, MONEY, STAGED_TRIP_COLUMNS
 from farebox.sources import tables
 from farebox.sources.files import write_report
-from farebox.sources.warehouse import materialize, sql_over_frames
+from farebox.sources.versions import part_path, published, read_published, replace_table
+from farebox.sources.warehouse import point_table, sql_over_frames
 from farebox.session import configure, run_dir
 
 GREEN_MODEL, YELLOW_MODEL, FHV_MODEL = "stg_green_tripdata", "stg_yellow_tripdata", "stg_fhv_tripdata"
@@ -42,6 +43,8 @@ _GREEN_STAGED_INPUT = [
     "fare_amount", "extra", "mta_tax", "tip_amount", "tolls_amount", "ehail_fee",
     "improvement_surcharge", "total_amount", "payment_type", "congestion_surcharge",
 ]
+# Of trips with one vendor, pickup and dropoff, the lowest of these is kept.
+_TIES_BY = ["PULocationID", "DOLocationID", "total_amount"]
 _YELLOW_STAGED_INPUT = [
     "VendorID", "tpep_pickup_datetime", "tpep_dropoff_datetime", "passenger_count",
     "trip_distance", "RatecodeID", "store_and_fwd_flag", "PULocationID", "DOLocationID",
@@ -55,7 +58,7 @@ def _stage_trips(raw: DataFrame, service: str) -> DataFrame:
     pickup, dropoff = f"{prefix}_pickup_datetime", f"{prefix}_dropoff_datetime"
     inputs = _GREEN_STAGED_INPUT if service == "green" else _YELLOW_STAGED_INPUT
     kept = raw.select(*inputs).where(F.col("VendorID").isNotNull())
-    first = dedup_by_key(kept, ["VendorID", pickup], order_by=[dropoff])
+    first = dedup_by_key(kept, ["VendorID", pickup], order_by=[dropoff, *_TIES_BY])
     vendor = whole_number("VendorID")
     if service == "green":
         ratecode = to_decimal("RatecodeID")
@@ -87,7 +90,7 @@ def _stage_trips(raw: DataFrame, service: str) -> DataFrame:
 def stage_green(raw: DataFrame) -> DataFrame:
     """Staged green trips.
 
-    Drops rows without a vendor, keeps one row per vendor and pickup second
+    Drops rows without a vendor, keeps one row per vendor and pickup time
     (the earliest dropoff), adds ``trip_id`` (MD5 of vendor and pickup time),
     casts codes to bigint and amounts to exact decimals, and decodes the
     payment type. ``trip_type`` and ``source_month`` are not carried.
@@ -222,14 +225,14 @@ GROUP BY 1, 2, 3"""
 def store(df: DataFrame, warehouse: str, name: str, database: str | None = None) -> DataFrame:
     """Replace the model ``name`` in ``warehouse`` and return it read back.
 
-    The stored table is read with the model's own schema, so no footer needs
-    to be read to infer it. With a catalog ``database``, SQL finds the model there by its name.
+    Readers keep the version before until the new one is complete. With a
+    catalog ``database``, SQL finds the model there by its name.
     """
-    path = f"{warehouse}/{name}"
+    out = replace_table(df, warehouse, name)
     if database:
-        return materialize(df, f"{database}.{name}", path)
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+        location = part_path(warehouse, name, published(df.sparkSession, warehouse)[name])
+        return point_table(df.sparkSession, f"{database}.{name}", location, df.schema)
+    return out
 
 
 def _warehouse(spark: SparkSession, warehouse: str | None) -> str:
@@ -272,14 +275,14 @@ def _trip_fact_plan(spark: SparkSession, root: str) -> DataFrame:
 def trip_fact(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """The trip fact that a build stored in ``warehouse``; without one, its plan over the raw tables."""
     configure(spark)
-    return spark.read.parquet(f"{warehouse}/fact_trips") if warehouse else _trip_fact_plan(spark, root)
+    return read_published(spark, warehouse, "fact_trips") if warehouse else _trip_fact_plan(spark, root)
 
 
 def fhv_fact(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """The FHV fact that a build stored in ``warehouse``; without one, its plan over the raw tables."""
     configure(spark)
     if warehouse:
-        return spark.read.parquet(f"{warehouse}/fact_fhv_trips")
+        return read_published(spark, warehouse, "fact_fhv_trips")
     return fact_fhv_trips(stage_fhv(tables.fhv(spark, root)), dim_zones(tables.zones(spark, root)))
 
 
@@ -348,12 +351,12 @@ def _sql_stage(service: str) -> str:
     table = f"{service}_trips"
     inputs = _GREEN_STAGED_INPUT if service == "green" else _YELLOW_STAGED_INPUT
     pickup, dropoff = f"{prefix}_pickup_datetime", f"{prefix}_dropoff_datetime"
-    tie_break = ", ".join(f"{c} NULLS FIRST" for c in inputs if c not in ("VendorID", pickup, dropoff))
+    tie_break = ", ".join([*[f"{c} NULLS LAST" for c in _TIES_BY], *[f"{c} NULLS FIRST" for c in inputs if c not in ("VendorID", pickup, dropoff, *_TIES_BY)]])
     ratecode = _sql_dec("RatecodeID") if service == "green" else "TRY_CAST(NULLIF(RatecodeID, 'nan') AS DECIMAL(38,9))"
     ehail = _sql_dec("ehail_fee") if service == "green" else "CAST(0 AS DECIMAL(38,9))"
     return f"""
 SELECT
-  md5(CAST({_sql_whole('VendorID')} AS VARCHAR) || '-' || strftime({pickup}, '%Y-%m-%d %H:%M:%S')) AS trip_id,
+  md5(CAST({_sql_whole('VendorID')} AS VARCHAR) || '-' || rtrim(rtrim(strftime({pickup}, '%Y-%m-%d %H:%M:%S.%f'), '0'), '.')) AS trip_id,
   {_sql_whole('VendorID')} AS vendorid,
   {ratecode} AS ratecodeid,
   {_sql_whole('PULocationID')} AS pickup_locationid,

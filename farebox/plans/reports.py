@@ -34,6 +34,7 @@ from farebox.operators.topk import limit_rows, rows_at_max, top_rows
 from farebox.plans import models
 from farebox.session import configure
 from farebox.sources import tables
+from farebox.sources.versions import read_published
 
 
 def _year_rows(df: DataFrame, year: str) -> DataFrame:
@@ -208,9 +209,9 @@ def fhv_busiest_month(fact_fhv: DataFrame) -> DataFrame:
 
 
 def zone_pair_trip_counts(fact: DataFrame) -> DataFrame:
-    """Trips and revenue per service and pickup and dropoff zone pair."""
+    """Trips, revenue and mean distance per service and pickup and dropoff zone pair."""
     return fact.groupBy("service_type", "pickup_zone", "dropoff_zone").agg(
-        F.count(F.lit(1)).alias("trips"), F.sum("total_amount").alias("total_amount")
+        F.count(F.lit(1)).alias("trips"), F.sum("total_amount").alias("total_amount"), F.avg("trip_distance").cast("double").alias("avg_trip_distance"),
     )
 
 
@@ -368,7 +369,7 @@ def monthly_service_counts_job(spark: SparkSession, root: str, warehouse: str |
 
 def preview_rows_job(spark: SparkSession, root: str, n: int = 100, warehouse: str | None = None) -> DataFrame:
     configure(spark)
-    staged = spark.read.parquet(f"{warehouse}/{models.GREEN_MODEL}") if warehouse else models.stage_green(tables.green(spark, root))
+    staged = read_published(spark, warehouse, models.GREEN_MODEL) if warehouse else models.stage_green(tables.green(spark, root))
     return preview_rows(staged, n)
 
 
@@ -469,7 +470,7 @@ WITH c AS (SELECT date_trunc('month', pickup_datetime) AS pickup_month, count(*)
 SELECT * FROM c WHERE trips = (SELECT max(trips) FROM c)"""
 
 ZONE_PAIR_TRIP_COUNTS_SQL = f"""
-SELECT service_type, pickup_zone, dropoff_zone, count(*) AS trips, sum(total_amount) AS total_amount
+SELECT service_type, pickup_zone, dropoff_zone, count(*) AS trips, sum(total_amount) AS total_amount, avg(trip_distance) AS avg_trip_distance
 FROM ({models.FACT_TRIPS_SQL}) GROUP BY 1, 2, 3"""
 
 MONTHLY_SERVICE_COUNTS_SQL = f"""

@@ -7,6 +7,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql import types as T
+from pyspark.sql.utils import AnalysisException
 
 from farebox.operators.joins import checked_broadcast
 from farebox.operators.relational import conform
@@ -43,10 +44,14 @@ def read_csv_typed(spark: SparkSession, path: str | Sequence[str], schema: T.Str
     return spark.read.schema(schema).option("timestampFormat", timestamp_format).csv(path, header=True)
 
 
-def read_parquet(spark: SparkSession, *paths: str, schema: T.StructType | None = None) -> DataFrame:
-    """Parquet files, folders or globs, optionally against a declared schema."""
-    reader = spark.read if schema is None else spark.read.schema(schema)
-    return reader.parquet(*paths)
+def read_if_there(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Parquet files of ``schema``; no rows if nothing has been written at ``path`` yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
 
 
 def read_drifted(spark: SparkSession, paths: Sequence[str], schema: T.StructType) -> DataFrame:

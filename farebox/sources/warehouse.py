@@ -4,6 +4,7 @@ clustered tables, appends, contract-checked loads and database loads."""
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql import types as T
@@ -44,21 +45,30 @@ def new_database(spark: SparkSession, prefix: str) -> str:
     return name
 
 
-def materialize(df: DataFrame, name: str, path: str | None = None) -> DataFrame:
-    """Replace a table with a query's result and return the stored table."""
-    writer = df.write.mode("overwrite").format("parquet")
-    if path is not None:
-        writer = writer.option("path", path)
-    writer.saveAsTable(name)
-    return df.sparkSession.table(name)
+def point_table(spark: SparkSession, name: str, location: str, schema: T.StructType) -> DataFrame:
+    """Let a catalog table show the Parquet files at ``location`` and return it.
+
+    A table with the same columns is switched over at once. One with other columns is
+    defined anew, which takes a moment in the catalog but moves no data.
+    """
+    if spark.catalog.tableExists(name):
+        if spark.table(name).schema.simpleString() == schema.simpleString():
+            spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
+            spark.catalog.refreshTable(name)
+            return spark.table(name)
+        spark.sql(f"DROP TABLE {name}")
+    return create_external_table(spark, name, location, schema=schema)
+
 
+def materialize(df: DataFrame, name: str, path: str | None = None) -> DataFrame:
+    """Replace a catalog table with a query's result and return the stored table.
 
-def append_table(df: DataFrame, name: str, path: str | None = None) -> None:
-    """Append rows to a table, creating it on first use. Appending twice duplicates."""
-    writer = df.write.mode("append").format("parquet")
-    if path is not None:
-        writer = writer.option("path", path)
-    writer.saveAsTable(name)
+    The result is written to a new folder (below ``path`` if given), and the table is
+    pointed there once it is complete: a job that fails leaves the table as it was.
+    """
+    location = f"{path or run_dir(df.sparkSession, 'tables')}/run={uuid4().hex}"
+    df.write.parquet(location)
+    return point_table(df.sparkSession, name, location, df.schema)
 
 
 def with_date(df: DataFrame, ts_col: str, date_col: str) -> DataFrame:
@@ -157,26 +167,17 @@ def load_database_table(
 
     With a JDBC ``url`` the table is dropped and created from the frame's schema
     and each task inserts its rows ``batch_size`` at a time. Without one, the
-    table is a managed table in the session catalog, handled the same way: it
-    is recreated empty from the frame's schema, then the rows are appended in
+    table is one of the session catalog, replaced once all rows are written, in
     files of at most ``batch_size`` rows. Either way a rerun replaces the rows
     instead of doubling them.
     """
     if url is None:
-        spark = df.sparkSession
-        spark.createDataFrame([], df.schema).write.mode("overwrite").format("parquet").saveAsTable(table)
-        with session_settings(spark, {"spark.sql.files.maxRecordsPerFile": str(batch_size)}):
-            df.write.mode("append").format("parquet").saveAsTable(table)
-        return spark.table(table)
+        with session_settings(df.sparkSession, {"spark.sql.files.maxRecordsPerFile": str(batch_size)}):
+            return materialize(df, table)
     write_jdbc(df, url, table, batch_size=batch_size, properties=properties)
     return read_jdbc(df.sparkSession, url, table, properties)
 
 
-def read_catalog_table(spark: SparkSession, name: str) -> DataFrame:
-    """Scan a named table of the session catalog (a source or an upstream model)."""
-    return spark.table(name)
-
-
 def sql_over_frames(spark: SparkSession, query: str, **frames: DataFrame) -> DataFrame:
     """Run Spark SQL over DataFrames named in the query as ``{name}``.
 

@@ -8,6 +8,7 @@ import uuid
 import pytest
 
 from farebox.plans import build, models
+from farebox.sources.versions import read_published
 from tests.compare import assert_matches_sql, rows_equal
 from tests.conftest import duck
 
@@ -26,18 +27,18 @@ def test_build_stores_every_model_and_reruns_cleanly(spark, odd):
         "fact_fhv_trips": models.FACT_FHV_TRIPS_SQL,
     }
     for name, sql in stored.items():
-        assert_matches_sql(spark.read.parquet(f"{wh}/{name}"), con, sql)
+        assert_matches_sql(read_published(spark, wh, name), con, sql)
     first = mart.collect()
     again = build.build_trip_models(spark, odd, wh)
     rows_equal(again.collect(), first)
-    assert spark.read.parquet(f"{wh}/fact_trips").count() == con.sql(f"SELECT count(*) FROM ({models.FACT_TRIPS_SQL})").fetchall()[0][0]
+    assert read_published(spark, wh, "fact_trips").count() == con.sql(f"SELECT count(*) FROM ({models.FACT_TRIPS_SQL})").fetchall()[0][0]
 
 
 def test_build_can_stop_on_error_tests(spark, odd):
     wh = os.path.join(spark.conf.get("spark.checkpoint.dir"), "build-" + uuid.uuid4().hex)
     with pytest.raises(build.DataTestFailure):
         build.build_trip_models(spark, odd, wh, fail_on_error=True)
-    results = spark.read.parquet(f"{wh}/staging_test_results")
+    results = read_published(spark, wh, "staging_test_results")
     assert results.where("status = 'fail'").count() >= 1
 
 
@@ -48,5 +49,5 @@ def test_quality_report_on_a_built_warehouse(spark, sf0001):
     build.build_trip_models(spark, sf0001, wh)
     report = checks.staging_quality_report_job(spark, sf0001, staged=wh)
     assert_matches_sql(report, duck(sf0001), checks.STAGING_QUALITY_REPORT_SQL)
-    stored = spark.read.parquet(f"{wh}/staging_test_results")
+    stored = read_published(spark, wh, "staging_test_results")
     rows_equal(stored.collect(), report.collect())

@@ -158,17 +158,10 @@ def test_casts_do_not_fail_on_values_they_cannot_hold(spark):
     assert rows[1][0] is None and rows[1][1] is None and rows[1][2] == 1
 
 
-def test_catalog_tables_append_and_replace(spark, tmp_path):
-    from farebox.session import unique_name
-    from farebox.sources.warehouse import append_table, materialize, read_catalog_table, sql_over_frames
+def test_sql_over_named_frames(spark):
+    from farebox.sources.warehouse import sql_over_frames
 
     # Made-up rows for the test.
     df = spark.createDataFrame([(1, "2019-01"), (2, "2019-02")], "n long, source_month string")
-    name = unique_name("appended")
-    append_table(df, name, path=str(tmp_path / "appended"))
-    append_table(df, name, path=str(tmp_path / "appended"))
-    assert read_catalog_table(spark, name).count() == 4
-    replaced = materialize(df, unique_name("replaced"), path=str(tmp_path / "replaced"))
-    assert replaced.count() == 2
     total = sql_over_frames(spark, "SELECT sum(n) AS s FROM {t} WHERE source_month = '2019-02'", t=df)
     assert total.first().s == 2
