@@ -41,16 +41,16 @@ def conform(df: DataFrame, schema: T.StructType, keep: Sequence[str] = ()) -> Da
     Integral targets go through :func:`whole_number`, so ``1``, ``1.0`` and
     ``'1.0'`` agree and NaN becomes NULL; a string target from a number keeps
     its integer digits; doubles lose NaN. A column missing from the frame
-    becomes a typed NULL. Columns named in ``keep`` follow unchanged.
+    becomes a typed NULL; names match in any case. Columns named in ``keep`` follow unchanged.
     """
-    source_types = {f.name: f.dataType for f in df.schema.fields}
+    source_types = {f.name.lower(): f.dataType for f in df.schema.fields}
     columns = []
     for field in schema.fields:
         name, target = field.name, field.dataType
-        if name not in source_types:
+        if name.lower() not in source_types:
             columns.append(F.lit(None).cast(target).alias(name))
             continue
-        source = source_types[name]
+        source = source_types[name.lower()]
         c = F.col(name)
         if source == target and not isinstance(target, (T.DoubleType, T.FloatType)):
             columns.append(c.alias(name))

@@ -11,8 +11,10 @@ neighbouring months, and overwriting by pickup date would erase them.
 from __future__ import annotations
 
 import logging
+import re
 from collections.abc import Sequence
 from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
 from pyspark.sql import types as T
@@ -24,7 +26,7 @@ from farebox.plans import reports
 from farebox.schemas import CONFORMED, DROPOFF, FHV_CSV, MONEY, PICKUP, YELLOW_INGESTED
 from farebox.session import configure, run_dir, unique_name
 from farebox.sources import tables
-from farebox.sources.files import csv_to_parquet, read_csv_by_name, read_csv_typed, write_parquet, write_parquet_int96, write_repartitioned
+from farebox.sources.files import csv_to_parquet, read_csv_by_name, read_csv_typed, read_drifted, widened, write_parquet, write_parquet_int96, write_repartitioned
 from farebox.sources.warehouse import (
     create_external_table,
     load_database_table,
@@ -204,20 +206,31 @@ def conform_register_fhv_job(spark: SparkSession, root: str, lake: str | None =
 
 def month_from_file_name(column: str = "_metadata.file_path"):
     """The month in a monthly file's name, ``..._YYYY-MM.parquet`` (or ``.csv``, ``.csv.gz``)."""
-    return F.regexp_extract(F.col(column), r"_(\d{4}-\d{2})[./]", 1)
+    return F.regexp_extract(F.col(column), r"^.*_(\d{4}-\d{2})[./]", 1)  # the last one: folders above may bear dates too
+
+
+def monthly_files(spark: SparkSession, raw_glob: str) -> list[str]:
+    """The monthly files, or folders of files, that a glob matches."""
+    names = {re.match(r".*_\d{4}-\d{2}[^/]*", unquote(path)) for path in spark.read.parquet(raw_glob).inputFiles()}
+    return sorted({name.group() for name in names if name})
 
 
 def promote_raw(spark: SparkSession, raw_glob: str, lake: str, service: str) -> DataFrame:
     """Land raw monthly files of one service in the lake, grouped by service and month.
 
-    The files matched by ``raw_glob`` are read in one scan; each row's source
-    month comes from its file's name. Sources are left where they are; the
-    months landed replace their folders in the lake. Returns the lake rows of
-    the service.
+    Each row's source month comes from its file's name. Every column of every
+    file arrives: the service's own with their fixed types, further ones that
+    some months have as they are, numbers as doubles. Sources are left where
+    they are; the months landed replace their folders in the lake. Returns the lake
+    rows of the service, with the columns of all months landed so far.
     """
-    raw = spark.read.parquet(raw_glob).withColumn(MONTH, month_from_file_name())
-    land(conform_service(raw, service), lake)
-    return read_lake(spark, lake, service)
+    raw = read_drifted(spark, monthly_files(spark, raw_glob), CONFORMED[service], other_columns=True)
+    dated = raw.withColumn(MONTH, month_from_file_name("source_file")).drop("source_file").withColumn("service", F.lit(service))
+    land(dated, lake)
+    fixed = lake_schema(service)
+    others = widened(fixed, [spark.read.option("mergeSchema", "true").parquet(lake).schema]).fields[len(fixed) :]
+    every = T.StructType([*CONFORMED[service].fields, *others, *fixed.fields[-2:]])
+    return spark.read.schema(every).parquet(lake).where(F.col("service") == service)
 
 
 def regroup_raw_files(spark: SparkSession, raw: str, lake: str, database: str) -> DataFrame:
@@ -231,9 +244,9 @@ def regroup_raw_files(spark: SparkSession, raw: str, lake: str, database: str) -
     parts = []
     for service in CONFORMED:
         folder = f"{lake}/{service}_tripdata"
-        promote_raw(spark, f"{raw}/{service}_tripdata_*", folder, service)
+        landed = promote_raw(spark, f"{raw}/{service}_tripdata_*", folder, service)
         rows = create_external_table(
-            spark, f"{database}.{service}_tripdata", folder, partitioned=True, schema=lake_schema(service), partition_by=["service", MONTH],
+            spark, f"{database}.{service}_tripdata", folder, partitioned=True, schema=landed.schema, partition_by=["service", MONTH],
         )
         ends = {name.lower(): name for name in rows.columns}
         own = {"total_amount": T.DoubleType(), "trip_type": T.DoubleType(), "airport_fee": T.DoubleType(), "dispatching_base_num": T.StringType()}

@@ -54,19 +54,44 @@ def read_if_there(spark: SparkSession, path: str, schema: T.StructType) -> DataF
         return spark.createDataFrame([], schema)
 
 
-def read_drifted(spark: SparkSession, paths: Sequence[str], schema: T.StructType) -> DataFrame:
-    """Monthly Parquet files whose column types drift, as one conformed frame.
+def read_drifted(spark: SparkSession, paths: Sequence[str], schema: T.StructType, other_columns: bool = False) -> DataFrame:
+    """Monthly Parquet files whose columns and types drift, as one conformed frame.
 
     A column stored as ``int64`` in some months and ``double`` in others cannot
     be read in one scan. Paths are grouped by the schema in their footers; each
     group is read in one scan, conformed to ``schema``, and the groups are
-    unioned by name.
+    unioned by name. With ``other_columns``, columns that ``schema`` lacks follow, also
+    those that only some files have (see :func:`widened`), and ``source_file`` comes last.
     """
-    groups: dict[str, list[str]] = {}
+    groups: dict[str, tuple[T.StructType, list[str]]] = {}
     for path in paths:
-        groups.setdefault(spark.read.parquet(path).schema.json(), []).append(path)
-    frames = [conform(spark.read.parquet(*group), schema) for group in groups.values()]
-    return reduce(lambda a, b: a.unionByName(b), frames)
+        found = spark.read.parquet(path).schema
+        groups.setdefault(found.json(), (found, []))[1].append(path)
+    if not other_columns:
+        frames = [conform(spark.read.parquet(*group), schema) for _, group in groups.values()]
+        return reduce(DataFrame.unionByName, frames)
+    united = widened(schema, [found for found, _ in groups.values()])
+    frames = [
+        conform(spark.read.parquet(*group).withColumn("source_file", F.col("_metadata.file_path")), united, keep=["source_file"])
+        for _, group in groups.values()
+    ]
+    return reduce(DataFrame.unionByName, frames)
+
+
+def widened(schema: T.StructType, found: Sequence[T.StructType]) -> T.StructType:
+    """``schema`` and after it all further columns found, each with a type that holds every file's values.
+
+    Numbers become doubles, so that files still to come fit too; columns whose
+    other types differ become text. Names are compared without regard to case.
+    """
+    others: dict[str, T.StructField] = {}
+    for field in [f for fields in found for f in fields]:
+        dtype = T.DoubleType() if isinstance(field.dataType, T.NumericType) else field.dataType
+        known = others.setdefault(field.name.lower(), T.StructField(field.name, dtype))
+        if known.dataType != dtype:
+            others[field.name.lower()] = T.StructField(known.name, T.StringType())
+    declared = {name.lower() for name in schema.names}
+    return T.StructType([*schema.fields, *[f for name, f in others.items() if name not in declared]])
 
 
 def write_parquet(

@@ -21,12 +21,16 @@ def create_external_table(
 
     ``schema`` declares the columns and ``partition_by`` those kept in
     ``key=value`` folders, so the table does not depend on which file is looked
-    at first; without a schema both are discovered from the files. A table already registered under ``name`` is kept and refreshed,
-    never dropped. Partitions are then recovered so the table sees every
+    at first; without a schema both are discovered from the files. A table already
+    registered under ``name`` is kept and refreshed, never dropped, and gains the columns that it lacks. Partitions are then recovered so the table sees every
     folder, including months landed since it was registered.
     """
     if spark.catalog.tableExists(name):
         spark.catalog.refreshTable(name)
+        known = {c.lower() for c in spark.table(name).columns}
+        new = [f"`{f.name}` {f.dataType.simpleString()}" for f in (schema or []) if f.name.lower() not in known]
+        if new:
+            spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({', '.join(new)})")
     elif schema is not None:
         columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
         folders = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""

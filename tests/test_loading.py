@@ -119,6 +119,34 @@ def test_promote_raw_takes_month_from_file_name(spark, odd):
     assert got == want
 
 
+def test_every_column_of_every_raw_file_arrives(spark, odd):
+    """Later months gain a fee, have another type or case for known columns, and lie below a folder with a date."""
+    folder, lake = _scratch(spark, "export_2024-05/raw"), _scratch(spark, "promoted")
+    green = tables.green(spark, odd).drop("source_month").limit(20).cache()
+    green.write.parquet(f"{folder}/green_tripdata_2019-01.parquet")
+    later = green.withColumn("VendorID", F.col("VendorID").cast("bigint")).withColumnRenamed("trip_type", "Trip_Type")
+    later.withColumn("cbd_fee", F.lit(3)).withColumn("note", F.lit("x")).write.parquet(f"{folder}/green_tripdata_2021-02.parquet")
+    landed = loading.promote_raw(spark, f"{folder}/green_tripdata_*", lake, "green")
+    totals = landed.groupBy("source_month").agg(F.sum("cbd_fee"), F.max("note"), F.count("VendorID"), F.count("trip_type")).orderBy("source_month").collect()
+    known = green.agg(F.count("VendorID"), F.count(F.nanvl("trip_type", F.lit(None)))).first()
+    assert [tuple(r) for r in totals] == [("2019-01", None, None, *known), ("2021-02", 60.0, "x", *known)]
+    # A file that comes later may lack the fee, or have it as a fraction.
+    green.withColumn("cbd_fee", F.lit(0.5)).write.parquet(f"{folder}/later/green_tripdata_2021-03.parquet")
+    landed = loading.promote_raw(spark, f"{folder}/later/*", lake, "green")
+    assert landed.count() == 60 and landed.agg(F.sum("cbd_fee")).first()[0] == 70.0
+
+
+def test_external_table_gains_new_columns(spark):
+    from farebox.session import unique_name
+
+    path, name = _scratch(spark, "external"), unique_name("external")
+    spark.range(2).toDF("n").write.parquet(path)
+    loading.create_external_table(spark, name, path, schema=spark.range(0).toDF("n").schema)
+    wider = spark.range(2).selectExpr("id AS n", "'x' AS extra")
+    wider.write.mode("append").parquet(path)
+    assert loading.create_external_table(spark, name, path, schema=wider.schema).where("extra = 'x'").count() == 2
+
+
 def test_ingest_monthly_csv_files(spark, odd):
     from farebox.sources import tables
 
