@@ -14,14 +14,8 @@ BROADCAST_MAX_ROWS = 200_000
 
 
 def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast if it has at most ``max_rows`` rows.
-
-    The check scans at most ``max_rows + 1`` rows, so it stays cheap however
-    large the frame turns out to be.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    """Mark ``df`` for broadcast if it has at most ``max_rows`` rows, counted where they lie."""
+    return F.broadcast(df) if df.count() <= max_rows else df
 
 
 def _role(zones: DataFrame, key: str, role: str, columns: dict[str, str]) -> DataFrame:

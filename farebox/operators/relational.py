@@ -138,11 +138,6 @@ def filter_day_of_month(df: DataFrame, column: str, n: int) -> DataFrame:
     return df.where(F.dayofmonth(column) == F.lit(n))
 
 
-def union_periods(frames: Sequence[DataFrame], schema: T.StructType) -> DataFrame:
-    """``UNION ALL`` of frames of one service after conforming each to ``schema``."""
-    return reduce(lambda a, b: a.unionByName(b), [conform(f, schema) for f in frames])
-
-
 def union_services(frames: Mapping[str, DataFrame], tag: str = "service_type") -> DataFrame:
     """``UNION ALL`` by name of frames that share columns, each tagged with its key."""
     tagged = [df.withColumn(tag, F.lit(value)) for value, df in frames.items()]

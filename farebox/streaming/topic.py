@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
 from farebox.functions.expressions import month_start
 from farebox.operators.joins import join_known_zones
-from farebox.schemas import TRIP_MESSAGES
+from farebox.schemas import TRIP_MESSAGES, struct
 from farebox.session import session_settings
-from farebox.streaming.messages import DECODED_COLUMNS, decoded_columns, encode_messages, parse_messages
+from farebox.sources.files import read_if_there
+from farebox.streaming.messages import decoded_columns, encode_messages, parse_messages
 
 # Exact distinct counters need state for every counter seen; RocksDB keeps that
 # state on local disk instead of the executor heap.
@@ -75,37 +76,27 @@ def _run(query: StreamingQuery) -> None:
 
 
 class Consumer:
-    """A named consumer: decodes messages and sets undecodable ones aside.
-
-    One streaming query writes every message once into a Parquet dataset
-    partitioned by ``status``: ``good`` rows carry the decoded columns, ``bad``
-    rows the raw value. Spark's file sink commits each micro-batch through its
-    own log, and the checkpoint holds the offsets, so after a stop or a lost
-    executor the consumer resumes where it stopped and no message is written
-    twice or lost.
+    """A named consumer: delivers decoded messages, and sets undecodable ones aside in a table of their own.
+
+    Each micro-batch is written to ``delivered/batch=<id>`` and ``quarantined/batch=<id>``
+    below ``output``. The checkpoint fixes which messages a batch has, so one that
+    was cut short, between the two writes or within one, is written again in the
+    same place: no message is lost or repeated in either table.
     """
 
     def __init__(self, output: str, checkpoint: str):
         self.output, self.checkpoint = output, checkpoint
 
-    @staticmethod
-    def _rows(stream: DataFrame) -> DataFrame:
-        """Every message once: decoded columns for good ones, the raw value for bad ones."""
-        parsed = parse_messages(stream)
-        good = F.col("_good")
-        return decoded_columns(
-            parsed.withColumn("_msg", F.when(good, F.col("_msg"))),
-            F.when(~good, F.col("value")).alias("value"),
-            F.when(good, F.lit("good")).otherwise(F.lit("bad")).alias("status"),
-        )
+    def _write(self, batch: DataFrame, batch_id: int) -> None:
+        parsed = parse_messages(batch).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            decoded_columns(parsed.where("_good")).write.mode("overwrite").parquet(f"{self.output}/delivered/batch={batch_id}")
+            parsed.where("NOT _good").select(*QUARANTINED.names).write.mode("overwrite").parquet(f"{self.output}/quarantined/batch={batch_id}")
+        finally:
+            parsed.unpersist()
 
     def start(self, stream: DataFrame, available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
-        writer = (
-            self._rows(stream).writeStream.format("parquet")
-            .partitionBy("status")
-            .option("path", self.output)
-            .option("checkpointLocation", self.checkpoint)
-        )
+        writer = stream.writeStream.foreachBatch(self._write).option("checkpointLocation", self.checkpoint)
         writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time or "10 seconds")
         return writer.start()
 
@@ -113,29 +104,20 @@ class Consumer:
         """Deliver everything available now, then stop."""
         _run(self.start(stream))
 
-    def _read(self, spark: SparkSession, status: str, columns: list[str]) -> DataFrame:
-        try:
-            return spark.read.parquet(self.output).where(F.col("status") == status).select(*columns)
-        except AnalysisException:
-            schema = T.StructType([f for f in _OUTPUT_FIELDS if f.name in columns])
-            return spark.createDataFrame([], schema).select(*columns)
-
     def delivered(self, spark: SparkSession) -> DataFrame:
         """The decoded messages delivered so far."""
-        return self._read(spark, "good", DECODED_COLUMNS)
+        return read_if_there(spark, f"{self.output}/delivered", DELIVERED).select(*DELIVERED.names)
 
     def quarantined(self, spark: SparkSession) -> DataFrame:
         """The messages set aside so far, with where they came from."""
-        return self._read(spark, "bad", ["msg_partition", "msg_offset", "value"])
+        return read_if_there(spark, f"{self.output}/quarantined", QUARANTINED).select(*QUARANTINED.names)
 
 
-_OUTPUT_FIELDS = [
-    T.StructField("msg_partition", T.IntegerType()), T.StructField("msg_offset", T.LongType()),
-    T.StructField("number", T.LongType()), T.StructField("dispatching_base_num", T.StringType()),
-    T.StructField("pickup_datetime", T.TimestampType()), T.StructField("dropoff_datetime", T.TimestampType()),
-    T.StructField("pickup_locationid", T.LongType()), T.StructField("dropoff_locationid", T.LongType()),
-    T.StructField("value", T.StringType()),
-]
+DELIVERED = struct(
+    ("msg_partition", T.IntegerType()), ("msg_offset", T.LongType()), ("number", T.LongType()), ("dispatching_base_num", T.StringType()),
+    ("pickup_datetime", T.TimestampType()), ("dropoff_datetime", T.TimestampType()), ("pickup_locationid", T.LongType()), ("dropoff_locationid", T.LongType()),
+)
+QUARANTINED = struct(("msg_partition", T.IntegerType()), ("msg_offset", T.LongType()), ("value", T.StringType()))
 
 
 def publish(stream: DataFrame, topic: str, checkpoint: str, kafka_servers: str | None = None) -> StreamingQuery:
@@ -167,28 +149,59 @@ def _complete_to_path(result: DataFrame, path: str, checkpoint: str) -> Streamin
         )
 
 
+TOTALS = struct(("messages", T.LongType()), ("good", T.LongType()), ("distinct_numbers", T.LongType()), ("number_sum", T.LongType()))
+# Counters seen, as bitmaps: the bit ``number`` has in its bucket's newest row is set once it has been counted.
+COUNTERS = struct(("bucket", T.LongType()), ("bits", T.BinaryType()))
+_BATCH = struct(("batch", T.LongType()))
+
+
+def _before(spark: SparkSession, path: str, schema: T.StructType, batch_id: int | None) -> DataFrame:
+    """What the batches before ``batch_id`` wrote (None: all)."""
+    rows = read_if_there(spark, path, T.StructType([*schema, *_BATCH]))
+    return rows if batch_id is None else rows.where(F.col("batch") < batch_id)
+
+
+def _latest_totals(spark: SparkSession, output: str, batch_id: int | None = None) -> DataFrame:
+    """The newest totals as one row; nothing has been counted before the first."""
+    newest = F.max_by(F.struct(*TOTALS.names), "batch")
+    none = F.struct(*[F.lit(None if name == "number_sum" else 0).cast("bigint").alias(name) for name in TOTALS.names])
+    return _before(spark, f"{output}/totals", TOTALS, batch_id).agg(F.coalesce(newest, none).alias("t")).select("t.*")
+
+
 def message_totals(stream: DataFrame, output: str, checkpoint: str) -> DataFrame:
     """Running totals of a topic: messages, good messages, distinct counters and their sum.
 
-    Two stateful queries update as messages arrive: plain counts, and counts
-    over good messages deduplicated by counter (a redelivered copy counts
-    once). Returns the latest totals as one row.
+    Each micro-batch adds to the totals before it, so all four belong to the same
+    moment and the topic is read once. A redelivered copy's counter is found in a
+    bitmap of the counters seen, one bit each. Both tables are kept by batch: one that
+    was cut short is counted again from what was there before it. Returns the latest totals as one row.
     """
-    parsed = parse_messages(stream)
-    counts = parsed.groupBy().agg(F.count(F.lit(1)).alias("messages"), F.count_if(F.col("_good")).alias("good"))
-    numbers = decoded_columns(parsed.where(F.col("_good"))).select("number").dropDuplicates(["number"])
-    distinct = numbers.groupBy().agg(F.count(F.lit(1)).alias("distinct_numbers"), F.sum("number").alias("number_sum"))
-    _run(_complete_to_path(counts, f"{output}/counts", f"{checkpoint}/counts"))
-    _run(_complete_to_path(distinct, f"{output}/numbers", f"{checkpoint}/numbers"))
-    spark = stream.sparkSession
-    counts_now = spark.read.parquet(f"{output}/counts")
-    numbers_now = spark.read.parquet(f"{output}/numbers")
-    return counts_now.select(
-        F.col("messages").cast(T.LongType()),
-        F.col("good").cast(T.LongType()),
-        F.coalesce(numbers_now.select(F.col("distinct_numbers").cast(T.LongType())).scalar(), F.lit(0)).alias("distinct_numbers"),
-        numbers_now.select(F.col("number_sum").cast(T.LongType())).scalar().alias("number_sum"),
-    )
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        parsed = parse_messages(batch).select("_good", "_number").persist(StorageLevel.MEMORY_AND_DISK)
+        numbers = parsed.where("_good").select(F.col("_number").alias("number")).distinct().select(
+            "number", F.bitmap_bucket_number("number").alias("bucket"), F.bitmap_bit_position("number").alias("bit"),
+        )
+        seen = _before(spark, f"{output}/counters", COUNTERS, batch_id).groupBy("bucket").agg(F.max_by("bits", "batch").alias("bits"))
+        known = numbers.join(seen, "bucket", "left")
+        byte = F.conv(F.hex(F.substring("bits", F.expr("cast(bit div 8 AS int) + 1"), F.lit(1))), 16, 10).cast("int")
+        fresh = known.where(F.coalesce(F.getbit(byte, F.expr("cast(bit % 8 AS int)")), F.lit(0)) == 0)
+        new = fresh.agg(F.count("number").alias("distinct_numbers"), F.sum("number").alias("number_sum"))
+        counts = parsed.agg(F.count(F.lit(1)).alias("messages"), F.count_if("_good").alias("good"))
+        both = counts.select("*", *[new.select(c).scalar().alias(c) for c in new.columns])
+        sums = _latest_totals(spark, output, batch_id).unionByName(both).agg(*[F.sum(c).alias(c) for c in TOTALS.names])
+        try:
+            sums.write.mode("overwrite").parquet(f"{output}/totals/batch={batch_id}")
+            merged = numbers.groupBy("bucket").agg(F.bitmap_construct_agg("bit").alias("bits")).unionByName(
+                seen.join(numbers.select("bucket").distinct(), "bucket", "left_semi"),
+            )
+            merged.groupBy("bucket").agg(F.bitmap_or_agg("bits").alias("bits")).write.mode("overwrite").parquet(f"{output}/counters/batch={batch_id}")
+        finally:
+            parsed.unpersist()
+
+    _run(stream.writeStream.foreachBatch(add).option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    return _latest_totals(stream.sparkSession, output)
 
 
 def trips_per_base(stream: DataFrame, output: str, checkpoint: str) -> DataFrame:
@@ -207,7 +220,7 @@ def trips_per_base(stream: DataFrame, output: str, checkpoint: str) -> DataFrame
         "dispatching_base_num", month_start("pickup_datetime").alias("pickup_month")
     ).agg(F.count(F.lit(1)).alias("trips"))
     _run(_complete_to_path(counts, output, checkpoint))
-    return stream.sparkSession.read.parquet(output)
+    return read_if_there(stream.sparkSession, output, counts.schema)
 
 
 def fhv_fact(stream: DataFrame, zones: DataFrame, output: str, checkpoint: str) -> DataFrame:
@@ -224,7 +237,7 @@ def fhv_fact(stream: DataFrame, zones: DataFrame, output: str, checkpoint: str)
     with session_settings(stream.sparkSession, STATEFUL_SETTINGS):
         query = once.writeStream.format("parquet").option("path", output).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     _run(query)
-    return stream.sparkSession.read.schema(once.schema).parquet(output)
+    return read_if_there(stream.sparkSession, output, once.schema)
 
 
 FHV_FACT_COLUMNS = [

@@ -91,6 +91,52 @@ def test_consumer_resumes_without_loss_or_repeat(spark, odd, tmp_path):
     assert_matches_sql(consumer.delivered(spark), duck(odd), jobs.CONSUME_TRIP_MESSAGES_SQL)
 
 
+def test_a_batch_cut_short_between_its_two_tables_is_neither_lost_nor_repeated(spark, odd, tmp_path, monkeypatch):
+    from farebox.streaming import topic as T
+
+    topic = str(tmp_path / "topic")
+    tables.trip_messages(spark, odd).repartition(3).write.parquet(topic)
+    consumer = T.Consumer(str(tmp_path / "out"), str(tmp_path / "checkpoint"))
+    batches = []
+
+    def stop_in_second(parsed, *extra, real=T.decoded_columns):
+        batches.append(1)
+        if len(batches) == 2:  # the second batch is delivered, then its quarantine fails
+            monkeypatch.setattr(T.QUARANTINED, "names", ["no such column"])
+        return real(parsed, *extra)
+
+    names = T.QUARANTINED.names
+    monkeypatch.setattr(T, "decoded_columns", stop_in_second)
+    with pytest.raises(Exception, match="no such column"):
+        consumer.run(T.subscribe(spark, topic, max_files_per_trigger=1))
+    monkeypatch.setattr(T.QUARANTINED, "names", names)
+    delivered = consumer.delivered(spark).count()
+    assert delivered > 0
+    consumer.run(T.subscribe(spark, topic, max_files_per_trigger=1))
+    assert_matches_sql(consumer.delivered(spark), duck(odd), jobs.CONSUME_TRIP_MESSAGES_SQL)
+    assert_matches_sql(consumer.quarantined(spark), duck(odd), jobs.QUARANTINE_BAD_MESSAGES_SQL)
+
+
+def test_totals_of_odd_counters_and_of_an_empty_topic(spark, tmp_path):
+    from farebox.schemas import TRIP_MESSAGES
+    from farebox.streaming import topic as T
+
+    topic, out, checkpoint = (str(tmp_path / name) for name in ("topic", "out", "checkpoint"))
+    spark.createDataFrame([], TRIP_MESSAGES).write.parquet(topic)
+    assert tuple(T.message_totals(T.subscribe(spark, topic), out, checkpoint).first()) == (0, 0, 0, None)
+    assert T.trips_per_base(T.subscribe(spark, topic), str(tmp_path / "bases"), str(tmp_path / "bases_checkpoint")).count() == 0
+    # Made-up counters around the edges of a bitmap, some of them delivered again later.
+    numbers = [[-5, 0, 1, 7, 8, 32767, 32768], [32768, 32769, 65536, -5, -32768], [0, 2**40, 2**40, 8, 9, None]]
+    seen: set[int] = set()
+    for offset, part in enumerate(numbers):
+        rows = [(0, 10 * offset + i, None, None if n is None else f'{{"number": {n}}}') for i, n in enumerate(part)]
+        spark.createDataFrame(rows, TRIP_MESSAGES).coalesce(1).write.mode("append").parquet(topic)
+        seen |= {n for n in part if n is not None}
+        totals = T.message_totals(T.subscribe(spark, topic), out, checkpoint).first()
+        assert (totals.distinct_numbers, totals.number_sum) == (len(seen), sum(seen))
+    assert (totals.messages, totals.good) == (18, 17)
+
+
 def test_topic_folder_with_a_dotted_name(spark, odd, tmp_path):
     from farebox.streaming.topic import Consumer, subscribe
 
