@@ -21,14 +21,16 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import regex
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.llm.common import read_texts, slices
 
 TOKENIZER_FILE = "word_bpe_49k.json"
-# Words whose encoding a worker remembers; the memory starts anew when it is full.
-REMEMBERED_WORDS = 1_000_000
+# Bytes, about, of words whose encoding a worker remembers; the memory starts anew when it is full.
+REMEMBERED_BYTES = 16 << 20
+ENTRY_BYTES = 200  # what a remembered word takes besides its text and ids
 SLICE_BYTES = 4 << 20
 # Unicode's white space, as the tokenizer sees it; str.split() also cuts at the
 # four information separators, which the tokenizer takes for symbols.
@@ -54,17 +56,19 @@ class WordBpe:
         if model["type"] != "BPE" or not model["end_of_word_suffix"] or spec["decoder"]:
             raise ValueError("the tokenizer must be BPE with a word-end suffix and no decoder")
         self.end = model["end_of_word_suffix"]
-        self.vocab: dict[str, int] = model["vocab"]
+        self.vocab: dict[str, int] | None = model["vocab"]
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.tokens = [""] * (max([*self.vocab.values(), *self.special.values()]) + 1)
         for token, i in [*self.vocab.items(), *self.special.items()]:
             self.tokens[i] = token
         self.find_special = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
         pattern = spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
-        self.find_words = regex.compile(pattern).findall
+        self.words = regex.compile(pattern)
         self._index_entries()
         self._index_merges(model["merges"])
+        self.vocab = None  # the tables hold it now
         self.known: dict[str, bytes] = {}
+        self.known_bytes = 0
 
     def _index_merges(self, merges: list) -> None:
         size = len(self.tokens)
@@ -249,8 +253,9 @@ class WordBpe:
     def encode(self, texts: Iterable[str | None]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers; NULL counts as empty."""
         split = [list(self.parts(text or "")) for text in texts]
-        if len(self.known) > REMEMBERED_WORDS:
+        if self.known_bytes > REMEMBERED_BYTES:
             self.known.clear()
+            self.known_bytes = 0
         new: set[str] = set()
         for parts in split:
             for chunks, _ in parts:
@@ -268,34 +273,27 @@ class WordBpe:
             elif c[-1] in ".,!?;:" and c[:-1].isalpha():
                 marked.append(c)
             else:
-                mixed[c] = self.find_words(c)
+                mixed[c] = self.words.findall(c)
         words = list({*plain, *(c[:-1] for c in marked), *".,!?;:", *(w for ws in mixed.values() for w in ws)})
         ids = dict(zip(words, self.encode_words(words), strict=True))
-        self.known.update((c, ids[c]) for c in plain)
-        self.known.update((c, ids[c[:-1]] + ids[c[-1]]) for c in marked)
-        self.known.update((c, b"".join([ids[w] for w in ws])) for c, ws in mixed.items())
+        new = {c: ids[c] for c in plain}
+        new |= {c: ids[c[:-1]] + ids[c[-1]] for c in marked}
+        new |= {c: b"".join([ids[w] for w in ws]) for c, ws in mixed.items()}
+        self.known |= new
+        self.known_bytes += sum(map(len, new)) + sum(map(len, new.values())) + ENTRY_BYTES * len(new)
 
     def decode(self, ids: bytes) -> str:
         """Text of encoded ids: the tokens, parted by blanks, as a tokenizer without a decoder gives them."""
         return " ".join(map(self.tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
 
-_LOADED: dict[bytes, WordBpe] = {}
+def broadcast_tokenizer(spark: SparkSession, folder: str | None = None, name: str = TOKENIZER_FILE) -> Broadcast[WordBpe]:
+    """Build the encoder of a tokenizer file once and hand its tables to all workers (a few MB, whatever the corpus).
 
-
-def load(config: str) -> WordBpe:
-    """The worker's encoder for this JSON text, built on first use."""
-    key = hashlib.sha256(config.encode()).digest()
-    if key not in _LOADED:
-        _LOADED.clear()
-        _LOADED[key] = WordBpe(config)
-    return _LOADED[key]
-
-
-def tokenizer_config(spark: SparkSession, folder: str | None = None, name: str = TOKENIZER_FILE):
-    """Broadcast the JSON text of a tokenizer file (a few MB, whatever the corpus); ``folder`` defaults to TOKENIZER_DIR."""
+    ``folder`` defaults to TOKENIZER_DIR.
+    """
     with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as f:
-        return spark.sparkContext.broadcast(f.read())
+        return spark.sparkContext.broadcast(WordBpe(f.read()))
 
 
 def encode_texts(docs: DataFrame, tokenizer: str | None = None, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -303,10 +301,10 @@ def encode_texts(docs: DataFrame, tokenizer: str | None = None, doc_id: str = "d
 
     NULL and empty texts have no ids. Repeated rows are encoded each. Other columns are ignored.
     """
-    config = tokenizer_config(docs.sparkSession, tokenizer)
+    shared = broadcast_tokenizer(docs.sparkSession, tokenizer)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = load(config.value)
+        bpe = shared.value
         for batch in batches:
             for piece in slices(batch, 1, SLICE_BYTES):
                 yield pa.RecordBatch.from_arrays([piece.column(0), pa.array(bpe.encode(piece.column(1).to_pylist()), pa.binary())], ["doc_id", "ids"])
@@ -316,10 +314,10 @@ def encode_texts(docs: DataFrame, tokenizer: str | None = None, doc_id: str = "d
 
 def round_trip(docs: DataFrame, tokenizer: str | None = None, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Encode every text, decode the ids again, and give the count and digests of both, row by row."""
-    config = tokenizer_config(docs.sparkSession, tokenizer)
+    shared = broadcast_tokenizer(docs.sparkSession, tokenizer)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = load(config.value)
+        bpe = shared.value
         for batch in batches:
             for piece in slices(batch, 1, SLICE_BYTES):
                 encoded = bpe.encode(piece.column(1).to_pylist())

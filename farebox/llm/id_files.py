@@ -159,7 +159,7 @@ def write_ids(
     Rows that share an id are ordered by text. An empty table has no files.
     """
     spark = docs.sparkSession
-    config = bpe.tokenizer_config(spark, tokenizer)
+    shared = bpe.broadcast_tokenizer(spark, tokenizer)
     folder = new_folder(spark, "token_ids")
     end = np.uint32(end_id).tobytes()
     rows = docs.select(F.coalesce(F.col(doc_id).cast("bigint"), F.lit(-1)).alias("doc_id"), F.col(text).alias("text"))
@@ -167,7 +167,7 @@ def write_ids(
     parts = max(spark.sparkContext.defaultParallelism, size // FILE_TEXT_BYTES + 1)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = bpe.load(config.value)
+        encoder = shared.value
 
         def encoded() -> Iterator[tuple[int, bytes]]:
             for batch in batches:
