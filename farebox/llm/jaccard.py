@@ -10,8 +10,9 @@ pair. Relations between sets keep the work small:
   to the hub are linked through it and need no answers among each other.
 * Pairs that remain are found by blocks: a list is cut by how many shingles
   follow the entry in its set, and a set visits only blocks that can hold a match.
-* A pair's overlap is bounded by what both sets share with their hub, which
-  often decides it. Only undecided pairs are compared shingle by shingle.
+* A pair's overlap follows from what both sets share with their hub, and from
+  how far they differ from it in the same way. Small counts of those differences
+  bound it, which mostly decides. Only undecided pairs are compared shingle by shingle.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,6 +38,8 @@ COUNTERS = 1 << 20
 COUNTER_ROW = 1 << 12
 # Documents to fetch again are named to the workers by a bit for each hash value.
 FETCH_BITS = 1 << 21
+# What a set lacks of its hub, and what it has besides, is counted by hash in so many counters each.
+DIFFERENCE_COUNTERS = 64
 WIDE_BATCHES = {"spark.sql.execution.arrow.maxRecordsPerBatch": "50000"}
 SIMILAR = "7 * {both} >= 3 * ({a} + {b})"  # both / (a + b - both) >= 3 / 4
 
@@ -136,12 +140,12 @@ def index_lists(texts: DataFrame, counters: np.ndarray) -> DataFrame:
         return stored(ordered.mapInArrow(shared, "shingle bigint, set_id bigint, n bigint, rest bigint, hub bigint, hub_n bigint, hub_rest bigint"), "index_lists")
 
 
-def compare(texts: DataFrame, sets: DataFrame, pairs: DataFrame, part: bool = False) -> DataFrame:
-    """Number of shingles that each pair of sets (a, b) shares: a, b, both, most and the sum of their ``sizes``.
+def compare(texts: DataFrame, sets: DataFrame, pairs: DataFrame, roughly: bool = False) -> DataFrame:
+    """Number of shingles that each pair of sets (a, b) shares: a, b, both, the sum of their ``sizes``, and ``differences``.
 
-    With ``part``, only the quarter of all shingles with the smallest hashes is
-    looked at; ``both`` counts those, and ``most`` is what the whole sets can
-    share at best. Otherwise the two are equal. ``b`` may be in very many pairs.
+    ``differences`` counts the shingles that only one of the two has, if there are few.
+    With ``roughly``, ``both`` is what they can share at best: sets travel as counters, a
+    byte for about four shingles, and share at most the lesser count of each. ``b`` may be in very many pairs.
     """
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
     documents = sets.join(wanted, "set_id").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
@@ -156,14 +160,10 @@ def compare(texts: DataFrame, sets: DataFrame, pairs: DataFrame, part: bool = Fa
             batch = batch.filter(pa.array(flags[batch.column(0).to_numpy() % FETCH_BITS]))
             for piece in slices(batch, 1, SLICE_BYTES):
                 shingles, sizes, ids = sets_of(piece)
-                ends = np.cumsum(sizes)
-                stops = ends
-                if part:  # shingles are in order within their set
-                    small = np.append(0, np.cumsum(shingles < 1 << 62))
-                    stops = ends - sizes + small[ends] - small[ends - sizes]
+                ends = np.cumsum(sizes).tolist()
                 # The upper 48 bits tell two shingles of a pair apart well enough, and travel lighter.
-                short = shingles.view(np.uint8).reshape(-1, 8)[:, 2:]
-                packed = [short[a:b].tobytes() for a, b in zip((ends - sizes).tolist(), stops.tolist(), strict=True)]
+                form, rows = (shingle_counts, shingles) if roughly else (np.ndarray.tobytes, shingles.view(np.uint8).reshape(-1, 8)[:, 2:])
+                packed = [form(rows[a:b]) for a, b in zip([0, *ends], ends, strict=False)]
                 yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(sizes), pa.array(packed, pa.binary())], ["set_id", "n", "shingles"])
 
     def unpacked(data: bytes) -> np.ndarray:
@@ -172,29 +172,72 @@ def compare(texts: DataFrame, sets: DataFrame, pairs: DataFrame, part: bool = Fa
     def intersect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             a, b, a_n, b_n = (c.to_numpy() for c in batch.columns[:4])
-            both, rest = np.zeros(len(a), np.int64), np.zeros(len(a), np.int64)
+            both, differences = np.zeros(len(a), np.int64), []
             for i, (x, y) in enumerate(zip(batch.column(4).to_pylist(), batch.column(5).to_pylist(), strict=True)):
-                x, y = unpacked(x), unpacked(y)
-                both[i] = len(np.intersect1d(x, y, assume_unique=True))
-                rest[i] = min(a_n[i] - len(x), b_n[i] - len(y))
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in (a, b, both, both + rest, a_n + b_n)], ["a", "b", "both", "most", "sizes"])
+                if roughly:
+                    width = min(len(x), len(y))
+                    both[i] = np.minimum(*[np.frombuffer(c, np.uint8).reshape(-1, width).sum(axis=0, dtype=np.int64) for c in (x, y)]).sum()
+                else:
+                    x, y = unpacked(x), unpacked(y)
+                    both[i] = len(np.intersect1d(x, y, assume_unique=True))
+                differences.append(None if roughly else difference_counts(x, y))
+            columns = [*(pa.array(c) for c in (a, b, both, a_n + b_n)), pa.array(differences, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, ["a", "b", "both", "sizes", "differences"])
 
     contents = texts.mapInArrow(fetched, "set_id bigint, n bigint, shingles binary")
     left = contents.withColumnsRenamed({"set_id": "a", "n": "a_n", "shingles": "in_a"})
     right = contents.withColumnsRenamed({"set_id": "b", "n": "b_n", "shingles": "in_b"})
     return pairs.select("a", "b").join(left, "a").join(right, "b").select("a", "b", "a_n", "b_n", "in_a", "in_b").mapInArrow(
-        intersect, "a bigint, b bigint, both bigint, most bigint, sizes bigint",
+        intersect, "a bigint, b bigint, both bigint, sizes bigint, differences binary",
     )
 
 
+def shingle_counts(shingles: np.ndarray) -> bytes:
+    """Counters of a set's shingles by hash. Their number is a power of two, so that a longer row folds onto a shorter one."""
+    counters = 1 << max(5, (len(shingles) // 4).bit_length())
+    return np.bincount((mix(shingles) % np.uint64(counters)).astype(np.int64), minlength=counters).astype(np.uint8).tobytes()
+
+
+def difference_counts(x: np.ndarray, hub: np.ndarray) -> bytes | None:
+    """Counters of what ``x`` lacks of its hub and of what it adds; None if they could overflow."""
+    counts = [np.setdiff1d(one, other, assume_unique=True) for one, other in ((hub, x), (x, hub))]
+    if max(map(len, counts)) > 255:
+        return None
+    return b"".join(np.bincount((mix(d) % np.uint64(DIFFERENCE_COUNTERS)).astype(np.int64), minlength=DIFFERENCE_COUNTERS).astype(np.uint8).tobytes() for d in counts)
+
+
+def differ_alike(pairs: DataFrame, answers: DataFrame) -> DataFrame:
+    """Those of the ``pairs`` (a, b, a_n, b_n, hub) that may be similar by how both differ from their hub.
+
+    Two sets share what the hub has, less what either lacks, plus what both lack and what both add.
+    """
+    told = answers.select("a", F.col("b").alias("hub"), "both", "sizes", "differences")
+    sides = [told.withColumnsRenamed({"a": side, **{c: f"{side}_{c}" for c in ("both", "sizes", "differences")}}) for side in ("a", "b")]
+
+    def screen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            known = pc.and_(batch.column("a_differences").is_valid(), batch.column("b_differences").is_valid())
+            few, keep = batch.filter(known), ~known.to_numpy(zero_copy_only=False)
+            a_n, b_n, a_both, b_both, sizes = (few.column(c).to_numpy() for c in ("a_n", "b_n", "a_both", "b_both", "a_sizes"))
+            ours, theirs = (np.frombuffer(b"".join(few.column(c).to_pylist()), np.uint8).reshape(-1, 2 * DIFFERENCE_COUNTERS) for c in ("a_differences", "b_differences"))
+            hub_n = sizes - a_n
+            most = a_both + b_both - hub_n + np.minimum(ours, theirs).sum(axis=1, dtype=np.int64)
+            keep[~keep] = 7 * most >= 3 * (a_n + b_n)
+            yield batch.select(["a", "b"]).filter(pa.array(keep))
+
+    return pairs.join(sides[0], ["a", "hub"], "left").join(sides[1], ["b", "hub"], "left").select(
+        "a", "b", "a_n", "b_n", "a_both", "b_both", "a_sizes", "a_differences", "b_differences",
+    ).mapInArrow(screen, "a bigint, b bigint")
+
+
 def open_pairs(lists: DataFrame, roots: DataFrame, answers: DataFrame) -> DataFrame:
-    """Pairs in one list but different groups that may be similar, with bounds on their overlap from the hub's answers."""
+    """Pairs in one list but different groups that may be similar by what they share with its hub, their sizes, and that hub."""
     root = roots.withColumnsRenamed({"node": "hub", "root": "hub_root"})
     known = answers.select(F.col("a").alias("set_id"), F.col("b").alias("hub"), F.col("both").alias("with_hub"))
     hub_itself = F.when(F.col("set_id") == F.col("hub"), F.col("n"))
     entries = (
         lists.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left").join(root, "hub", "left").join(known, ["set_id", "hub"], "left")
-        .select("shingle", "set_id", "n", "rest", "hub_n", F.coalesce("root", "set_id").alias("root"),
+        .select("shingle", "set_id", "n", "rest", "hub", "hub_n", F.coalesce("root", "set_id").alias("root"),
                 F.coalesce("hub_root", "hub").alias("hub_root"), F.coalesce("with_hub", hub_itself).alias("with_hub"))
     )
     # Of two members in different groups, one at least is outside the hub's.
@@ -211,7 +254,10 @@ def open_pairs(lists: DataFrame, roots: DataFrame, answers: DataFrame) -> DataFr
     least = "coalesce(a_hub + with_hub - hub_n, 0)"
     return outside.join(inside, ["shingle", "block"]).where(f"a_root <> root AND {possible} AND {SIMILAR.format(both=most, a='a_n', b='n')}").groupBy(
         F.least("a", "set_id").alias("a"), F.greatest("a", "set_id").alias("b"),
-    ).agg(F.max(F.expr(SIMILAR.format(both=least, a="a_n", b="n"))).alias("similar"))
+    ).agg(
+        F.max(F.expr(SIMILAR.format(both=least, a="a_n", b="n"))).alias("similar"), F.max(F.expr("if(a < set_id, a_n, n)")).alias("a_n"),
+        F.max(F.expr("if(a < set_id, n, a_n)")).alias("b_n"), F.min(F.expr("if(a_hub IS NULL OR with_hub IS NULL, NULL, hub)")).alias("hub"),
+    )
 
 
 def group_rows(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
@@ -229,8 +275,8 @@ def group_rows(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
     answers = stored(compare(texts, sets, pairs).distinct(), "hub_answers")
     roots = connected(answers.where("7 * both >= 3 * sizes"))
     rest = stored(open_pairs(lists, roots, answers), "open_pairs")
-    # Most of these differ so much that a quarter of their shingles tells.
-    close = stored(compare(texts, sets, rest.where("NOT similar"), part=True).where("7 * most >= 3 * sizes").select("a", "b"), "close_pairs")
+    undecided = stored(differ_alike(rest.where("NOT similar"), answers), "undecided_pairs")
+    close = stored(compare(texts, sets, undecided, roughly=True).where("7 * both >= 3 * sizes").select("a", "b"), "close_pairs")
     compared = compare(texts, sets, close)
     more = rest.where("similar").select("a", "b").unionByName(compared.where("7 * both >= 3 * sizes").select("a", "b"))
     roots = connected(more.unionByName(roots.select(F.col("node").alias("a"), F.col("root").alias("b"))))
