@@ -13,6 +13,10 @@ from farebox.functions.expressions import date_of
 from farebox.session import run_dir, session_settings, unique_name
 
 
+# Different values of a clustering column that a file's Bloom filter is sized for (about 12 KB).
+VALUES_PER_FILE = 10_000
+
+
 def create_external_table(
     spark: SparkSession, name: str, location: str, partitioned: bool = False,
     schema: T.StructType | None = None, partition_by: Sequence[str] = (),
@@ -92,12 +96,16 @@ def write_partitioned(
     shuffle, after which each day is normally written by one task as one file,
     while adaptive execution splits a day whose data is too large for one task
     across several. Within each file rows are sorted by the clustering columns,
-    so min/max statistics let filters on them skip row groups.
+    so min/max statistics let filters on them skip pages, and Bloom filters of
+    those columns let a lookup of single values skip whole files.
     """
     dated = with_date(df, ts_col, date_col)
     laid_out = dated.hint("rebalance", date_col).sortWithinPartitions(date_col, *cluster_by)
     # The whole table is replaced, also in a session that overwrites single partitions by default.
-    laid_out.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(date_col).parquet(path)
+    writer = laid_out.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(date_col)
+    for column in cluster_by:
+        writer = writer.option(f"parquet.bloom.filter.enabled#{column}", "true").option(f"parquet.bloom.filter.expected.ndv#{column}", str(VALUES_PER_FILE))
+    writer.parquet(path)
 
 
 def write_clustered(df: DataFrame, path: str, ts_col: str, cluster_by: Sequence[str], date_col: str = "pickup_date") -> None:
