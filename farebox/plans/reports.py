@@ -367,9 +367,23 @@ def monthly_service_counts_job(spark: SparkSession, root: str, warehouse: str |
     return monthly_service_counts(models.trip_fact(spark, root, warehouse), models.fhv_fact(spark, root, warehouse))
 
 
+# Shares of all trip keys that a preview stages in turn, until it has enough rows.
+PREVIEW_SHARES = (512, 64, 8, 1)
+
+
+def stage_some_green(raw: DataFrame, n: int) -> DataFrame:
+    """At least ``n`` staged green trips, or all: whole trip keys are staged, so each row is one of the full model."""
+    key = F.xxhash64("VendorID", "lpep_pickup_datetime")
+    for share in PREVIEW_SHARES:
+        staged = models.stage_green(raw.where(F.pmod(key, F.lit(share)) == 0))
+        if share == 1 or staged.limit(n).count() >= n:
+            return staged
+
+
 def preview_rows_job(spark: SparkSession, root: str, n: int = 100, warehouse: str | None = None) -> DataFrame:
+    """Any ``n`` staged green trips; without a stored build, only a share of the raw trips that suffices is staged."""
     configure(spark)
-    staged = read_published(spark, warehouse, models.GREEN_MODEL) if warehouse else models.stage_green(tables.green(spark, root))
+    staged = read_published(spark, warehouse, models.GREEN_MODEL) if warehouse else stage_some_green(tables.green(spark, root), n)
     return preview_rows(staged, n)
 
 

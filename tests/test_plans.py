@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import re
 
+from pyspark.sql import functions as F
+
 from farebox.plans import checks, models, reports
 from farebox.sources import tables
 
@@ -57,3 +59,14 @@ def test_quality_report_reuses_the_dedup_shuffle(spark, sf0001):
     report = checks.staging_quality_report_job(spark, sf0001)
     report.collect()
     assert "ReusedExchange" in plan_of(report)
+
+
+def test_preview_stages_a_small_share_of_the_trips(spark, sf0001):
+    # Copies of the trips at other times, so that a small share is enough.
+    green = tables.green(spark, sf0001)
+    more = green.withColumn("lpep_pickup_datetime", F.explode(F.expr("transform(sequence(0, 200), i -> timestampadd(SECOND, i * 7, lpep_pickup_datetime))")))
+    some = reports.stage_some_green(more, 100)
+    assert 100 <= some.count() < more.count() / 50
+    assert some.exceptAll(models.stage_green(more)).count() == 0
+    every = models.stage_green(green).count()
+    assert reports.preview_rows(reports.stage_some_green(green, every + 5), every + 5).count() == every
