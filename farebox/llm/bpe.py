@@ -29,7 +29,7 @@ from farebox.llm.common import read_texts, slices
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 # Bytes, about, of words whose encoding a worker remembers; the memory starts anew when it is full.
-REMEMBERED_BYTES = 16 << 20
+REMEMBERED_BYTES = 48 << 20
 ENTRY_BYTES = 200  # what a remembered word takes besides its text and ids
 SLICE_BYTES = 4 << 20
 # Unicode's white space, as the tokenizer sees it; str.split() also cuts at the
