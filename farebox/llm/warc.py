@@ -31,7 +31,10 @@ MIN_SHARED_BYTES = 100
 INDEX_BLOCK_ENTRIES = 1000
 INDEX_PART_ENTRIES = 2_000_000
 RECORD_DATE = "1970-01-01T00:00:00Z"  # pages carry no capture time
-READ_BYTES = 1 << 20
+READ_BYTES = 1 << 20  # most that is read at once, unless one record is larger
+BLOCKS_PER_TASK = 200
+TASK_BYTES = 16 << 20  # of compressed archive
+ENTRY = pa.schema([("url_key", pa.string()), ("page_id", pa.int64()), ("path", pa.string()), ("offset", pa.int64()), ("length", pa.int64())])
 
 
 def url_key(url: str | None) -> str:
@@ -69,19 +72,6 @@ def parse(raw: bytes) -> tuple[dict[str, str], bytes]:
     return fields, body[: int(fields["Content-Length"])]
 
 
-def records(source: pa.NativeFile) -> Iterator[tuple[dict[str, str], bytes]]:
-    """All records of an archive in order, one in memory at a time."""
-    unpacker, parts = zlib.decompressobj(31), []
-    data = source.read(READ_BYTES)
-    while data:
-        parts.append(unpacker.decompress(data))
-        data = unpacker.unused_data
-        if unpacker.eof:
-            yield parse(b"".join(parts))
-            unpacker, parts = zlib.decompressobj(31), []
-        data = data or source.read(READ_BYTES)
-
-
 def find_repeats(pages: DataFrame) -> DataFrame:
     """``pages`` with payload_bytes, payload_digest, record_type and refers_to.
 
@@ -135,7 +125,8 @@ def write_archives(pages: DataFrame) -> DataFrame:
 def write_index(captures: DataFrame) -> DataFrame:
     """Sort captures by URL key into compressed blocks; returns the sparse directory.
 
-    One directory row per block: first_key, path, offset and length of the block.
+    One directory row per block: first_key, path, offset and length of the block,
+    and how many bytes of the archives its captures take (archived_bytes).
     """
     folder = new_folder(captures.sparkSession, "capture_index")
 
@@ -145,28 +136,34 @@ def write_index(captures: DataFrame) -> DataFrame:
         entries: list[dict] = []
         blocks, offset = [], 0
         with store.open_output_stream(inside, compression=None) as out:
+
+            def write_block(block: list[dict]) -> None:
+                nonlocal offset
+                length = out.write(zlib.compress(json.dumps(block).encode()))
+                blocks.append((block[0]["url_key"], path, offset, length, sum(e["length"] for e in block)))
+                offset += length
+
             for batch in batches:
                 entries += batch.to_pylist()
                 while len(entries) >= INDEX_BLOCK_ENTRIES:
-                    length = out.write(zlib.compress(json.dumps(entries[:INDEX_BLOCK_ENTRIES]).encode()))
-                    blocks.append((entries[0]["url_key"], path, offset, length))
-                    entries, offset = entries[INDEX_BLOCK_ENTRIES:], offset + length
+                    write_block(entries[:INDEX_BLOCK_ENTRIES])
+                    entries = entries[INDEX_BLOCK_ENTRIES:]
             if entries:
-                blocks.append((entries[0]["url_key"], path, offset, out.write(zlib.compress(json.dumps(entries).encode()))))
+                write_block(entries)
         if blocks:
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*blocks, strict=True)], ["first_key", "path", "offset", "length"])
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*blocks, strict=True)], ["first_key", "path", "offset", "length", "archived_bytes"])
 
     parts = captures.count() // INDEX_PART_ENTRIES + 2
     # The page id parts captures of one URL, so a URL captured very often spreads over several files.
     ordered = captures.repartitionByRange(parts, "url_key", "page_id").sortWithinPartitions("url_key", "page_id")
-    return stored(ordered.mapInArrow(write, "first_key string, path string, offset bigint, length bigint"), "capture_directory")
+    return stored(ordered.mapInArrow(write, "first_key string, path string, offset bigint, length bigint, archived_bytes bigint"), "capture_directory")
 
 
 class CaptureIndex:
     """Look up captures; holds the directory alone, one row per thousand captures."""
 
     def __init__(self, directory: DataFrame):
-        self.blocks = sorted(map(tuple, directory.collect()))
+        self.blocks = sorted(map(tuple, directory.select("first_key", "path", "offset", "length").collect()))
         self.keys = [b[0] for b in self.blocks]
 
     def find(self, url: str) -> Iterator[tuple[dict[str, str], bytes]]:
@@ -185,43 +182,75 @@ def read_range(path: str, offset: int, length: int) -> bytes:
         return source.read_at(length, offset)
 
 
-def read_archives(paths: DataFrame) -> DataFrame:
-    """Read archives (one ``path`` a row) from start to end: one row per record with its payload's size and digest.
+def read_blocks(directory: DataFrame) -> DataFrame:
+    """The index entries of all blocks that a directory lists: url_key, page_id, path, offset and length of each record."""
 
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in batch.to_pylist():
+                entries = json.loads(zlib.decompress(read_range(block["path"], block["offset"], block["length"])))
+                yield pa.RecordBatch.from_pylist(entries, ENTRY)
+
+    tasks = directory.count() // BLOCKS_PER_TASK + 1
+    return directory.repartition(tasks, "path", "offset").mapInArrow(read, "url_key string, page_id bigint, path string, offset bigint, length bigint")
+
+
+def touching_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[list[dict]]:
+    """Index entries in order of path and offset, in groups that lie side by side in one archive and can be read at once."""
+    group: list[dict] = []
+    for batch in batches:
+        for entry in batch.to_pylist():
+            if group and (
+                entry["path"] != group[-1]["path"] or entry["offset"] != group[-1]["offset"] + group[-1]["length"]
+                or entry["offset"] + entry["length"] - group[0]["offset"] > READ_BYTES
+            ):
+                yield group
+                group = []
+            group.append(entry)
+    if group:
+        yield group
+
+
+def read_captures(directory: DataFrame) -> DataFrame:
+    """Read every record that the index lists: one row per record with its payload's size and digest.
+
+    Tasks unpack the index blocks, and the entries are dealt by their place in the
+    archives, so each archive is read in order and records side by side in one go.
     Size and digest of a response are taken from the payload itself; a revisit
-    states those of the record it refers to.
+    states those of the record it refers to. An entry that leads to another
+    page's record, or to none, is an error.
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for path in batch.column(0).to_pylist():
-                store, inside = file_store(path)
-                with store.open_input_stream(inside, compression=None) as source:
-                    rows = []
-                    for fields, payload in records(source):
-                        page, refers = (fields.get(k, "<urn:page:None>")[10:-1] for k in ("WARC-Record-ID", "WARC-Refers-To"))
-                        revisit = fields["WARC-Type"] == "revisit"
-                        rows.append((
-                            None if page == "None" else int(page),
-                            int(fields["X-Payload-Length"]) if revisit else len(payload),
-                            fields["WARC-Payload-Digest"].removeprefix("sha256:") if revisit else hashlib.sha256(payload).hexdigest(),
-                            fields["WARC-Type"], None if refers == "None" else int(refers),
-                        ))
-                    if rows:
-                        kinds = (pa.int64(), pa.int64(), pa.string(), pa.string(), pa.int64())
-                        yield pa.RecordBatch.from_arrays(
-                            [pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)],
-                            ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"],
-                        )
-
-    tasks = max(1, paths.count())
-    return paths.select("path").repartitionByRange(tasks, "path").mapInArrow(
+        for group in touching_ranges(batches):
+            first = group[0]["offset"]
+            data = memoryview(read_range(group[0]["path"], first, group[-1]["offset"] + group[-1]["length"] - first))
+            rows = []
+            for entry in group:
+                at = entry["offset"] - first
+                fields, payload = parse(zlib.decompress(data[at : at + entry["length"]], 31))
+                if fields["WARC-Record-ID"] != f"<urn:page:{entry['page_id']}>":
+                    raise ValueError(f"index entry of page {entry['page_id']} leads to {fields['WARC-Record-ID']}")
+                revisit, refers = fields["WARC-Type"] == "revisit", fields.get("WARC-Refers-To")
+                rows.append((
+                    entry["page_id"],
+                    int(fields["X-Payload-Length"]) if revisit else len(payload),
+                    fields["WARC-Payload-Digest"].removeprefix("sha256:") if revisit else hashlib.sha256(payload).hexdigest(),
+                    fields["WARC-Type"], int(refers[10:-1]) if refers else None,
+                ))
+            kinds = (pa.int64(), pa.int64(), pa.string(), pa.string(), pa.int64())
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)],
+                ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"],
+            )
+
+    archived = directory.agg(F.sum("archived_bytes")).first()[0] or 0
+    entries = read_blocks(directory).select("page_id", "path", "offset", "length")
+    return entries.repartitionByRange(archived // TASK_BYTES + 2, "path", "offset").sortWithinPartitions("path", "offset").mapInArrow(
         read, "page_id bigint, payload_bytes bigint, payload_digest string, record_type string, refers_to bigint",
     )
 
 
 def archive_job(spark: SparkSession, root: str) -> DataFrame:
-    """Archive and index all ``pages``, then read every record back through the archives that the index lists."""
-    captures = write_archives(read_texts(spark, root, "pages"))
-    write_index(captures)
-    return read_archives(captures.select("path").distinct())
+    """Archive and index all ``pages``, then read every record back through the index."""
+    return read_captures(write_index(write_archives(read_texts(spark, root, "pages"))))

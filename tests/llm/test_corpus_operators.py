@@ -10,6 +10,8 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.errors import PythonException
+from pyspark.sql import functions as F
 
 from farebox.llm import bpe, components, id_files, jaccard, repeats, sharding, suffixes, warc
 
@@ -141,17 +143,41 @@ def test_archives(spark):
             (5, "http://[bad", "short"), (6, "http://b.example/\r\ny", long)]
     pages = spark.createDataFrame(rows, "page_id bigint, url string, html string")
     captures = warc.write_archives(pages)
-    got = {r.page_id: r for r in warc.read_archives(captures.select("path").distinct()).collect()}
+    directory = warc.write_index(captures)
+    got = {r.page_id: r for r in warc.read_captures(directory).collect()}
     assert {i: (r.record_type, r.refers_to) for i, r in got.items()} == {
         1: ("response", None), 2: ("response", None), 3: ("revisit", 2), 4: ("response", None), 5: ("response", None), 6: ("revisit", 2)}
     for i, _, html in rows:
         assert (got[i].payload_bytes, got[i].payload_digest) == (len((html or "").encode()), hashlib.sha256((html or "").encode()).hexdigest())
-    index = warc.CaptureIndex(warc.write_index(captures))
+    index = warc.CaptureIndex(directory)
     found = list(index.find("http://b.example/x?q=1"))
     assert sorted(f["WARC-Record-ID"] for f, _ in found) == ["<urn:page:3>", "<urn:page:4>"]
     assert list(index.find("http://none.example/")) == []
 
 
+def test_archives_are_read_through_their_index(spark, monkeypatch):
+    monkeypatch.setattr(warc, "INDEX_BLOCK_ENTRIES", 7)
+    pick = random.Random(4)
+    contents = ["<p>" + "".join(pick.choices("abc é<>", k=pick.randint(90, 400))) for _ in range(30)]
+    rows = [(i, f"http://h{i % 9}.example/{i % 40}", pick.choice([*contents, "short", "", None])) for i in range(400)]
+    rows += [rows[5], rows[5]]  # repeated rows
+    first = {}
+    for i, _, html in rows:
+        first.setdefault(html or "", i)
+    expected = collections.Counter()
+    for i, _, html in rows:
+        data = (html or "").encode()
+        revisit = len(data) >= 100 and first[html] != i
+        expected[i, len(data), hashlib.sha256(data).hexdigest(), "revisit" if revisit else "response", first[html] if revisit else None] += 1
+    pages = spark.createDataFrame(rows, "page_id bigint, url string, html string")
+    captures = warc.write_archives(pages)
+    assert collections.Counter(map(tuple, warc.read_captures(warc.write_index(captures)).collect())) == expected
+    swapped = captures.withColumn("page_id", F.col("page_id") + 1)  # entries that lead to other pages' records
+    with pytest.raises(PythonException, match="index entry of page"):
+        warc.read_captures(warc.write_index(swapped)).collect()
+    assert warc.read_captures(warc.write_index(warc.write_archives(pages.limit(0)))).count() == 0
+
+
 def test_shards(spark):
     rows = [(i, None if i % 50 == 0 else f"text {i % 90}" * (i % 17)) for i in range(600)]
     got = sharding.assign_shards(frame(spark, rows), shards=5).collect()
