@@ -123,6 +123,17 @@ def guess_bits(value: str) -> float:
     return best[size]
 
 
+def joined(spans: list[tuple[int, int, str]]) -> list[list[int]]:
+    """Start and stop of the stretches that spans cover together, in order."""
+    covered: list[list[int]] = []
+    for start, stop, _ in sorted(spans):
+        if covered and start <= covered[-1][1]:
+            covered[-1][1] = max(covered[-1][1], stop)
+        else:
+            covered.append([start, stop])
+    return covered
+
+
 def find_secrets(text: str) -> list[tuple[int, int, str]]:
     """Spans (start, stop, kind) in characters, by start and kind.
 
@@ -133,18 +144,18 @@ def find_secrets(text: str) -> list[tuple[int, int, str]]:
     found = [(m.start(), m.end(), "assign") for m in ASSIGN.finditer(text) if len(m[2]) >= 8]
     found += [(m.start(), m.end(), "access") for m in ACCESS.finditer(text) if m.end() - m.start() >= 16]
     found += [(m.start(), m.end(), "hex") for m in HEX.finditer(text)]
-    taken = sorted(found)
+    taken, at = joined(found), 0
     for m in CONTEXT.finditer(text):
         start, stop = m.span("value")
         if not m["quote"]:
             stop -= len(m["value"]) - len(m["value"].rstrip(".,;:?)"))
         if stop - start < 6:
             continue
-        parts = [(a, b) for a, b, _ in taken if a < stop and b > start]
-        reach = start  # pattern spans hold the value up to here
-        for a, b in parts:
-            reach = max(reach, b) if a <= reach else reach
-        if reach < stop and (parts or guess_bits(text[start:stop]) >= MIN_BITS):
+        while at < len(taken) and taken[at][1] <= start:  # values come in order, so each span is passed once
+            at += 1
+        touched = at < len(taken) and taken[at][0] < stop
+        whole = touched and taken[at][0] <= start and taken[at][1] >= stop
+        if not whole and (touched or guess_bits(text[start:stop]) >= MIN_BITS):
             found.append((start, stop, "guess"))
     return sorted(found, key=lambda s: (s[0], KINDS.index(s[2])))
 
@@ -179,7 +190,10 @@ def scan_secrets(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
 
 
 def redact_secrets(docs: DataFrame, text: str = "text", mask: str = "[secret]") -> DataFrame:
-    """``docs`` with every secret in ``text`` replaced by ``mask``; all else, columns included, as it was."""
+    """``docs`` with every secret in ``text`` replaced by ``mask``; all else, columns included, as it was.
+
+    NULL texts stay NULL; repeated rows are masked alike.
+    """
     column = docs.columns.index(text)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
