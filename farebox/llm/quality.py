@@ -3,8 +3,7 @@
 Every rule is a Spark SQL condition that holds for a text to reject. A small
 sample tells what each rule costs and how much it rejects; the cascade then
 asks the rules in the order that rejects most per second spent, and stops at
-the first that holds. The order changes the speed and which rule is named,
-never the verdict. No Python runs on the executors.
+the first that holds. The order changes the speed, never the result. No Python runs on the executors.
 """
 
 from __future__ import annotations
@@ -54,6 +53,10 @@ MEASURES = {
 }
 
 
+# How costs are measured: times each sampled row is asked, runs, and the least time that can be told from none.
+REPEATS, RUNS, LEAST_SECONDS = 10, 3, 0.005
+
+
 @dataclass(frozen=True)
 class Rule:
     """``reject`` is SQL over ``text`` and ``words`` that holds for texts to reject; it names measures in braces."""
@@ -80,17 +83,33 @@ TOO_REPETITIVE = Rule("repeated_words", "2 * {n_repeat_words} > {n_words}")
 def order_rules(docs: DataFrame, rules: Sequence[Rule], text: str = "text", sample_rows: int = 300) -> list[Rule]:
     """Rules in falling order of (share rejected) / (seconds spent) on at most ``sample_rows`` rows.
 
-    Ties keep the given order; an empty table keeps it whole.
+    Every rule is asked ``REPEATS`` times of each row, so that its own work
+    outweighs a job's start-up; the time of a job that asks nothing is taken
+    off, and the least of several runs counts. Ties keep the given order; an
+    empty table keeps it whole.
     """
     sample = with_words(docs.select(F.col(text).alias("text")).limit(sample_rows)).persist()
     try:
         if not sample.count():
             return list(rules)
+        repeated = sample.withColumn("again", F.explode(F.sequence(F.lit(1), F.lit(REPEATS))))
+
+        def measure(condition: str) -> tuple[float, float]:
+            """Share of rows for which a condition holds, and the least seconds that asking took."""
+            # Naming the repeat keeps Spark from asking once for all of them.
+            asked = repeated.agg(F.avg(F.expr(f"again > 0 AND ({condition})").cast("double")))
+            times = []
+            for _ in range(RUNS):
+                started = time.perf_counter()
+                share = asked.first()[0] or 0.0
+                times.append(time.perf_counter() - started)
+            return share, min(times)
+
+        idle = measure("size(words) < 0")[1]
         scores = []
         for rule in rules:
-            started = time.perf_counter()
-            share = sample.agg(F.avg(F.expr(rule.sql()).cast("double"))).first()[0] or 0.0
-            scores.append(share / (time.perf_counter() - started))
+            share, seconds = measure(rule.sql())
+            scores.append(share / max(seconds - idle, LEAST_SECONDS))
     finally:
         sample.unpersist()
     return [rules[i] for i in sorted(range(len(rules)), key=lambda i: -scores[i])]
@@ -123,8 +142,8 @@ def score(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", rules: Se
     """Counts and verdict of every text, one row per row of ``docs``.
 
     ``base_failed`` says that the text has under 50 words or that over half of
-    them lie in repeated three-word windows; ``failed_rule`` names the first
-    other rule that rejects it, asked only of texts that pass the base. A NULL
+    them lie in repeated three-word windows; ``failed_rule`` names the first of
+    ``rules``, as given, that rejects it, asked only of texts that pass the base. A NULL
     text counts as empty. Other columns of ``docs`` are ignored, whatever their names.
     """
     ordered = order_rules(docs, rules, text)
@@ -133,10 +152,14 @@ def score(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", rules: Se
         *(F.expr(sql).cast("bigint").alias(name) for name, sql in MEASURES.items()),
     )
     base = F.expr("n_words < 50 OR 100 * n_repeat_words > 50 * n_words")
-    judged = counted.withColumn("base_failed", base).withColumn("failed_rule", F.when(~F.col("base_failed"), F.expr(first_failure(ordered, measured=True))))
+    judged = counted.withColumn("base_failed", base).withColumn(
+        "rejected", ~F.col("base_failed") & F.expr(first_failure(ordered, measured=True)).isNotNull(),
+    )
     return judged.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
-        (~F.col("base_failed") & F.col("failed_rule").isNull()).alias("kept"), "failed_rule",
+        (~F.col("base_failed") & ~F.col("rejected")).alias("kept"),
+        # Only rejected texts are asked again, in the given order, so the name does not hang on measured times.
+        F.when(F.col("rejected"), F.expr(first_failure(rules, measured=True))).alias("failed_rule"),
     )
 
 
