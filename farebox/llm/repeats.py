@@ -107,18 +107,19 @@ def runs_of(parts: list[bytes], length: int = LENGTH, part: int = PART) -> tuple
 
 
 def find_runs(texts: DataFrame) -> DataFrame:
-    """All runs of all texts: key, digest, doc_id, start and number of strings ``n`` (negative as in :func:`runs_of`)."""
+    """All runs of all texts: key, digest, doc_id, version, start and number of strings ``n`` (negative as in :func:`runs_of`)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for piece in slices(batch, 1, SLICE_BYTES):
-                ids = piece.column(0).to_numpy(zero_copy_only=False)
+                ids, versions = (piece.column(c).to_numpy(zero_copy_only=False) for c in (0, 2))
                 for rows, offsets, parts in cut_texts(piece.column(1).to_pylist(), LENGTH):
                     number, start, n, key, digest = runs_of(parts)
-                    columns = key, digest, ids[np.array(rows)[number]], start + np.array(offsets)[number], n
-                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["key", "digest", "doc_id", "start", "n"])
+                    row = np.array(rows)[number]
+                    columns = key, digest, ids[row], versions[row], start + np.array(offsets)[number], n
+                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["key", "digest", "doc_id", "version", "start", "n"])
 
-    return texts.where("doc_id IS NOT NULL").mapInArrow(run, "key bigint, digest bigint, doc_id bigint, start bigint, n bigint")
+    return texts.where("doc_id IS NOT NULL").mapInArrow(run, "key bigint, digest bigint, doc_id bigint, version bigint, start bigint, n bigint")
 
 
 def settle_runs(runs: DataFrame) -> DataFrame:
@@ -128,7 +129,7 @@ def settle_runs(runs: DataFrame) -> DataFrame:
     """
 
     def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last = np.zeros((5, 0), np.int64)  # first run of the current key, and of the current region
+        last = np.zeros((6, 0), np.int64)  # first run of the current key, and of the current region
         told = False
         for batch in batches:
             rows = np.concatenate([last, np.stack([c.to_numpy() for c in batch.columns])], axis=1)
@@ -136,39 +137,42 @@ def settle_runs(runs: DataFrame) -> DataFrame:
             new_key = np.append(True, rows[0, 1:] != rows[0, :-1])
             new_region = new_key | np.append(True, rows[1, 1:] != rows[1, :-1])
             key_first, region_first = (np.flatnonzero(x)[np.cumsum(x) - 1] for x in (new_key, new_region))
-            repeats = np.flatnonzero(fresh & (rows[2:4] != rows[2:4, region_first]).any(axis=0))
-            more = np.flatnonzero(fresh & new_region & (~new_key | (rows[4] < 0)))
+            repeats = np.flatnonzero(fresh & (rows[2:5] != rows[2:5, region_first]).any(axis=0))
+            more = np.flatnonzero(fresh & new_region & (~new_key | (rows[5] < 0)))
             several = more[~new_key[more]]
             firsts = np.unique(key_first[several])
             firsts = firsts[1:] if told and len(firsts) and firsts[0] == 0 else firsts
             out = np.concatenate([repeats, firsts, more])
             if len(out):
                 open_ = np.arange(len(out)) >= len(repeats)
-                yield pa.RecordBatch.from_arrays([*(pa.array(c) for c in (rows[0, out], rows[2, out], rows[3, out], np.abs(rows[4, out]))), pa.array(open_)], ["key", "doc_id", "start", "n", "open"])
+                yield pa.RecordBatch.from_arrays(
+                    [*(pa.array(c) for c in (rows[0, out], *rows[2:5, out], np.abs(rows[5, out]))), pa.array(open_)],
+                    ["key", "doc_id", "version", "start", "n", "open"],
+                )
             at = int(key_first[-1])
             told = bool((key_first[several] == at).any()) or (told and at == 0)
             last = rows[:, [at, int(region_first[-1])]]
 
-    ordered = runs.repartition("key").sortWithinPartitions("key", "digest", "doc_id", "start")
+    ordered = runs.repartition("key").sortWithinPartitions("key", "digest", "doc_id", "version", "start")
     with session_settings(runs.sparkSession, WIDE_BATCHES):
-        return stored(ordered.mapInArrow(settle, "key bigint, doc_id bigint, start bigint, n bigint, open boolean"), "settled_runs")
+        return stored(ordered.mapInArrow(settle, "key bigint, doc_id bigint, version bigint, start bigint, n bigint, open boolean"), "settled_runs")
 
 
 def cut_regions(texts: DataFrame, open_runs: DataFrame) -> DataFrame:
-    """The bytes of runs: key, doc_id, start, region."""
+    """The bytes of runs: key, doc_id, version, start, region."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for piece in slices(batch, 1, SLICE_BYTES):
                 rows = []
-                for doc_id, text, runs in zip(*(c.to_pylist() for c in piece.columns), strict=True):
+                for doc_id, text, version, runs in zip(*(c.to_pylist() for c in piece.columns), strict=True):
                     data = text.encode()
-                    rows += [(r["key"], doc_id, r["start"], data[r["start"] : r["start"] + r["n"] + LENGTH - 1]) for r in runs]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows, strict=True)], ["key", "doc_id", "start", "region"])
+                    rows += [(r["key"], doc_id, version, r["start"], data[r["start"] : r["start"] + r["n"] + LENGTH - 1]) for r in runs]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows, strict=True)], ["key", "doc_id", "version", "start", "region"])
 
-    wanted = open_runs.groupBy("doc_id").agg(F.collect_set(F.struct("start", "n", "key")).alias("runs"))
-    return texts.dropDuplicates(["doc_id"]).join(wanted, "doc_id").select("doc_id", "text", "runs").mapInArrow(
-        cut, "key bigint, doc_id bigint, start bigint, region binary",
+    wanted = open_runs.groupBy("doc_id", "version").agg(F.collect_set(F.struct("start", "n", "key")).alias("runs"))
+    return texts.dropDuplicates(["doc_id", "version"]).join(wanted, ["doc_id", "version"]).select("doc_id", "text", "version", "runs").mapInArrow(
+        cut, "key bigint, doc_id bigint, version bigint, start bigint, region binary",
     )
 
 
@@ -202,17 +206,17 @@ class Shard:
 
 
 def compare_regions(regions: DataFrame) -> DataFrame:
-    """Strings of the regions that occurred in an earlier region: doc_id, start and number ``n`` in a row."""
+    """Strings of the regions that occurred in an earlier region: doc_id, version, start and number ``n`` in a row."""
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         earlier: list[np.ndarray] = []  # sorted strings of the last key from shards before this one
         earlier_key = None
-        waiting: list[tuple[int, int, int, bytes]] = []
+        waiting: list[tuple[int, int, int, int, bytes]] = []
         held = 0
 
         def flush() -> pa.RecordBatch:
             nonlocal earlier, earlier_key, waiting, held
-            keys, ids, starts, contents = zip(*waiting, strict=True)
+            keys, ids, versions, starts, contents = zip(*waiting, strict=True)
             shard = Shard(list(keys), list(contents))
             if keys[0] == earlier_key:
                 mine = shard.of_key(keys[0])
@@ -229,9 +233,9 @@ def compare_regions(regions: DataFrame) -> DataFrame:
             region = shard.region[first]
             waiting, held = [], 0
             return pa.RecordBatch.from_arrays([
-                pa.array(np.array(ids)[region], pa.int64()), pa.array(np.array(starts)[region] + first - shard.starts[region], pa.int64()),
+                *(pa.array(np.array(c)[region], pa.int64()) for c in (ids, versions)), pa.array(np.array(starts)[region] + first - shard.starts[region], pa.int64()),
                 pa.array(np.diff(np.append(np.flatnonzero(new), len(at))), pa.int64()),
-            ], ["doc_id", "start", "n"])
+            ], ["doc_id", "version", "start", "n"])
 
         for batch in batches:
             for row in zip(*(c.to_pylist() for c in batch.columns), strict=True):
@@ -239,26 +243,29 @@ def compare_regions(regions: DataFrame) -> DataFrame:
                 if held >= 4 * SHARD_BYTES or (held >= SHARD_BYTES and row[0] != waiting[-1][0]):
                     yield flush()
                 waiting.append(row)
-                held += len(row[3])
+                held += len(row[4])
         if waiting:
             yield flush()
 
-    return regions.repartition("key").sortWithinPartitions("key", "doc_id", "start").mapInArrow(search, "doc_id bigint, start bigint, n bigint")
+    return regions.repartition("key").sortWithinPartitions("key", "doc_id", "version", "start").mapInArrow(
+        search, "doc_id bigint, version bigint, start bigint, n bigint",
+    )
 
 
 def find_repeats(texts: DataFrame) -> DataFrame:
-    """Where strings start that occurred earlier: doc_id, start and number ``n`` in a row."""
+    """Where strings of ``texts`` (doc_id, text, version) start that occurred earlier: doc_id, version, start and number ``n`` in a row."""
     settled = settle_runs(find_runs(texts))
     compared = compare_regions(cut_regions(texts, settled.where("open")))
-    return settled.where("NOT open").select("doc_id", "start", "n").unionByName(compared)
+    return settled.where("NOT open").select("doc_id", "version", "start", "n").unionByName(compared)
 
 
 def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Each document without its repeated bytes: doc_id, n_bytes, n_removed, n_spans and ``kept`` (binary).
 
-    NULL and empty texts keep nothing. Rows that share an id are taken for copies
-    of one document, which do not repeat each other; documents without an id are
-    kept whole. Other columns are ignored.
+    NULL and empty texts keep nothing. Rows that share an id and a text are taken
+    for copies of one document, which do not repeat each other. Different texts
+    with one id are documents of their own, the order of which is fixed by a hash.
+    Documents without an id are kept whole. Other columns are ignored.
     """
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -283,9 +290,9 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
                     [pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"],
                 )
 
-    texts = docs.select(F.col(doc_id).cast("bigint").alias("doc_id"), F.col(text).alias("text"))
-    spans = find_repeats(texts).groupBy("doc_id").agg(F.collect_set(F.struct("start", "n")).alias("spans"))
-    return texts.join(spans, "doc_id", "left").select("doc_id", "text", "spans").mapInArrow(
+    texts = docs.select(F.col(doc_id).cast("bigint").alias("doc_id"), F.col(text).alias("text"), F.xxhash64(text).alias("version"))
+    spans = find_repeats(texts).groupBy("doc_id", "version").agg(F.collect_set(F.struct("start", "n")).alias("spans"))
+    return texts.join(spans, ["doc_id", "version"], "left").select("doc_id", "text", "spans").mapInArrow(
         keep, "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary",
     )
 

@@ -116,6 +116,26 @@ def test_repeated_strings(spark, monkeypatch, shard_bytes):
     assert got == expected
 
 
+def test_repeated_strings_of_shared_and_missing_ids(spark):
+    pick = random.Random(9)
+    first, second, own = ("".join(pick.choices("abcdef ", k=300)) for _ in range(3))
+    rows = [(1, first), (2, None), (2, second + "!"), (2, second + "!"), (2, "x" + own), (3, first[:150] + own), (3, None), (None, first), (None, None), (4, "y" + second)]
+    got = collections.Counter((r.doc_id, r.n_bytes, bytes(r.kept).decode()) for r in repeats.remove_repeats(frame(spark, rows)).collect())
+    assert got == collections.Counter([
+        (1, 300, first), (2, 0, ""), (2, 301, second + "!"), (2, 301, second + "!"), (2, 301, "x" + own), (3, 450, ""), (3, 0, ""),
+        (None, 300, first), (None, 0, ""), (4, 301, "y")])
+    assert repeats.remove_repeats(frame(spark, rows).limit(0)).count() == 0
+
+
+def test_repeated_strings_of_texts_cut_into_pieces(spark):
+    pick = random.Random(3)
+    long = "".join(pick.choices("abcdefgh \n", k=repeats.SLICE_BYTES + 5000))  # longer than one piece
+    seam = repeats.SLICE_BYTES
+    rows = [(1, long), (2, "-" + long[seam - 200 : seam + 200] + "-"), (3, long)]
+    got = {r.doc_id: (r.n_removed, r.n_spans, bytes(r.kept)) for r in repeats.remove_repeats(frame(spark, rows)).collect()}
+    assert got == {1: (0, 0, long.encode()), 2: (400, 1, b"--"), 3: (len(long), 1, b"")}
+
+
 def test_id_blocks_round_trip():
     pick = np.random.default_rng(1)
     for size in (0, 1, 1023, 1024, 5000):
