@@ -52,6 +52,42 @@ def test_similar_groups(spark):
     assert got == {i: (len(sets[i]), root[i]) for i in sets}
 
 
+def changed_copies(count, seed):
+    """Copies of one text, each with some words replaced, dropped or put in; their links by brute force."""
+    pick, base = random.Random(seed), [f"w{i}" for i in range(60)]
+    texts = []
+    for i in range(count):
+        words = list(base)
+        for _ in range(pick.randint(1, 5)):
+            at = pick.randrange(len(words))
+            words[at : at + pick.randint(0, 2)] = [f"{pick.choice('xyz')}{pick.randint(0, 9)}"] * pick.randint(0, 1)
+        texts.append(" ".join(words))
+    sets = [{tuple(w[k : k + 5]) for k in range(len(w) - 4)} for w in map(str.split, texts)]
+    root = list(range(count))
+    for i in range(count):
+        for j in range(i):
+            if root[i] != root[j] and 7 * len(sets[i] & sets[j]) >= 3 * (len(sets[i]) + len(sets[j])):
+                low, high = sorted((root[i], root[j]))
+                root = [low if r == high else r for r in root]
+    return list(enumerate(texts)), dict(enumerate(root))
+
+
+@pytest.mark.parametrize("crowd", [1, jaccard.CROWD])
+def test_large_groups_of_near_copies_need_few_comparisons(spark, monkeypatch, crowd):
+    compare, compared = jaccard.compare, []
+
+    def counting(texts, sets, pairs, *args, **settings):
+        compared.append(pairs.count())
+        return compare(texts, sets, pairs, *args, **settings)
+
+    monkeypatch.setattr(jaccard, "CROWD", crowd)
+    monkeypatch.setattr(jaccard, "compare", counting)
+    rows, root = changed_copies(500, 3)
+    assert len(set(root.values())) > 50
+    assert {r.doc_id: r.component_id for r in jaccard.similar_groups(frame(spark, rows)).collect()} == root
+    assert sum(compared) < 20 * len(rows)
+
+
 def test_rows_without_an_id_are_grouped_and_kept(spark):
     base = [f"w{i}" for i in range(40)]
     alone, named = " ".join(base), " ".join(f"v{i}" for i in range(40))
