@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 import collections
+import glob
 import hashlib
+import os
 import random
 import re
+import tempfile
+import time
 import zlib
 
 import numpy as np
@@ -13,7 +17,7 @@ import pytest
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
-from farebox.llm import bpe, components, id_files, jaccard, repeats, sharding, suffixes, warc
+from farebox.llm import bpe, common, components, id_files, jaccard, repeats, sharding, suffixes, warc
 
 DOCS = "doc_id bigint, text string, root bigint, n bigint"  # columns that operators use themselves
 
@@ -88,6 +92,20 @@ def test_large_groups_of_near_copies_need_few_comparisons(spark, monkeypatch, cr
     assert sum(compared) < 20 * len(rows)
 
 
+def test_stored_tables_leave_no_shuffle_files(spark):
+    folder = spark.conf.get("spark.local.dir", os.environ.get("SPARK_LOCAL_DIRS", tempfile.gettempdir()))
+
+    def shuffled():
+        return set(glob.glob(f"{folder}/**/blockmgr-*/*/shuffle_*.data", recursive=True))
+
+    before = shuffled()
+    assert common.stored(spark.range(1000).repartition(3, "id"), "numbers").count() == 1000
+    deadline = time.monotonic() + 20
+    while (left := {f for f in shuffled() - before if os.path.getsize(f) > 1000}) and time.monotonic() < deadline:
+        time.sleep(0.2)
+    assert not left
+
+
 def test_rows_without_an_id_are_grouped_and_kept(spark):
     base = [f"w{i}" for i in range(40)]
     alone, named = " ".join(base), " ".join(f"v{i}" for i in range(40))
