@@ -15,11 +15,13 @@ import hashlib
 import json
 import os
 import re
+import string
 import unicodedata
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
@@ -28,14 +30,12 @@ from pyspark.sql import functions as F
 from farebox.llm.common import read_texts, slices
 
 TOKENIZER_FILE = "word_bpe_49k.json"
-# Bytes, about, of words whose encoding a worker remembers; the memory starts anew when it is full.
+# Bytes, about, of words whose encoding a worker remembers; when they are full, those not met lately are forgotten.
 REMEMBERED_BYTES = 48 << 20
 ENTRY_BYTES = 200  # what a remembered word takes besides its text and ids
 SLICE_BYTES = 4 << 20
-# Unicode's white space, as the tokenizer sees it; str.split() also cuts at the
-# four information separators, which the tokenizer takes for symbols.
-SPACES = re.compile("[\t-\r \x85\xa0  -     　]+")
-SEPARATORS = "\x1c\x1d\x1e\x1f"
+# Unicode's white space outside ASCII, as the tokenizer sees it.
+WIDE_SPACES = re.compile("[\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
 NO_RANK = np.int64(1) << 22  # later than any merge
 END = 256  # the symbol after a word's last byte
 
@@ -64,10 +64,14 @@ class WordBpe:
         self.find_special = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
         pattern = spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
         self.words = regex.compile(pattern)
+        # Signs before which the pattern ends any word. Cut there early, a word is the same chunk with and without them.
+        signs = [c for c in string.punctuation + string.digits if all(self.words.findall(f"ab{c}{after}")[0] == "ab" for after in ("", "c", "s", "t"))]
+        self.cut = f"([a-z])([{''.join(map(re.escape, signs))}])" if signs else "$^"
         self._index_entries()
         self._index_merges(model["merges"])
         self.vocab = None  # the tables hold it now
-        self.known: dict[str, bytes] = {}
+        self.known: dict[str, bytes] = {}  # ids of chunks met lately
+        self.older: dict[str, bytes] = {}
         self.known_bytes = 0
 
     def _index_merges(self, merges: list) -> None:
@@ -132,12 +136,38 @@ class WordBpe:
                 node = edges[key]
             entry[node] = i
         self.entry = np.array(entry)
-        self.edge_keys = np.fromiter(edges, np.int64, len(edges))
-        order = np.argsort(self.edge_keys)
-        self.edge_keys, self.edge_to = self.edge_keys[order], np.fromiter(edges.values(), np.int64, len(edges))[order]
+        self._place_edges(np.fromiter(edges, np.int64, len(edges)), np.fromiter(edges.values(), np.int64, len(edges)))
         #: Token of each byte, inside a word and at its end.
         self.base = np.array([[self.vocab[c + e] for c in byte_alphabet()] for e in ("", self.end)])
 
+    def _place_edges(self, keys: np.ndarray, to: np.ndarray) -> None:
+        """Lay the rows of all nodes over each other in one table, each shifted so that no two edges share a place.
+
+        The edge of a symbol is at ``shift[node] + symbol``, if ``edge_from`` has the node there.
+        """
+        order = np.argsort(keys)
+        nodes, symbols, to = keys[order] // (END + 1), keys[order] % (END + 1), to[order]
+        first = np.flatnonzero(np.append(True, nodes[1:] != nodes[:-1]))
+        sizes = np.diff(np.append(first, len(nodes)))
+        self.shift = np.zeros(len(self.entry), np.int64)
+        taken, free, single = bytearray(1), 0, False
+        for row in np.argsort(-sizes, kind="stable").tolist():  # full rows first; rows of one edge fill the gaps
+            own = symbols[first[row] : first[row] + sizes[row]].tolist()
+            taken.extend(bytes(END + 1))  # so that there is room at the end
+            if len(own) == 1 and not single:
+                free, single = 0, True
+            free = taken.index(0, free)
+            place = free if free >= own[0] else taken.index(0, own[0])
+            while any(taken[place - own[0] + s] for s in own):
+                place = taken.index(0, place + 1)
+            for s in own:
+                taken[place - own[0] + s] = 1
+            free = free if single else place
+            self.shift[nodes[first[row]]] = place - own[0]
+        places = self.shift[nodes] + symbols
+        self.edge_from, self.edge_to = np.full(self.shift.max() + END + 1, -1), np.zeros(self.shift.max() + END + 1, np.int64)
+        self.edge_from[places], self.edge_to[places] = nodes, to
+
     def pair_rank(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         """Rank of the merge of each pair of tokens, NO_RANK where there is none."""
         keys = a << 32 | b
@@ -155,9 +185,8 @@ class WordBpe:
         after, found = at.copy(), np.full(len(at), -1)
         tokens, owners = [], []
         while len(word):
-            keys = node * (END + 1) + symbols[np.minimum(at, stop)]
-            edge = np.minimum(np.searchsorted(self.edge_keys, keys), len(self.edge_keys) - 1)
-            on = (self.edge_keys[edge] == keys) & (at <= stop)
+            edge = self.shift[node] + symbols[np.minimum(at, stop)]
+            on = (self.edge_from[edge] == node) & (at <= stop)
             node = np.where(on, self.edge_to[edge], 0)
             at = at + on
             # An entry that takes the last byte but not the word's end would leave the end alone.
@@ -234,53 +263,68 @@ class WordBpe:
         flat = ids[order].astype("<u4").tobytes()
         return [flat[a:b] for a, b in zip([0, *stops[:-1].tolist()], stops.tolist(), strict=False)] if words else []
 
-    def chunks(self, text: str) -> list[str]:
-        """The text's stretches without white space, in NFC and lower case."""
-        if not text.isascii():
-            text = unicodedata.normalize("NFC", text).replace("Σ", "σ")  # no final form of sigma
-        text = text.lower()
-        return [c for c in SPACES.split(text) if c] if any(c in text for c in SEPARATORS) else text.split()
-
-    def parts(self, text: str) -> Iterator[tuple[list[str], bytes]]:
-        """Chunks of ordinary text, each with the special token that ends them (if any)."""
-        if not self.find_special or "<|" not in text:
-            yield self.chunks(text), b""
-            return
+    def spaced(self, text: str) -> str:
+        """The text in NFC and lower case, with a blank for each white space outside ASCII."""
+        if text.isascii():
+            return text.lower()
+        text = unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()  # no final form of sigma
+        return WIDE_SPACES.sub(" ", text)
+
+    def marked(self, text: str | None) -> str:
+        """The text as :meth:`spaced`, with special tokens named by their id after an S, which no lower-case text has."""
+        if not text or not self.find_special or "<|" not in text:
+            return self.spaced(text or "")
         pieces = self.find_special.split(text)
-        for ordinary, special in zip(pieces[::2], [*pieces[1::2], None], strict=True):
-            yield self.chunks(ordinary), b"" if special is None else np.uint32(self.special[special]).tobytes()
+        pieces[::2] = map(self.spaced, pieces[::2])
+        pieces[1::2] = (f" S{self.special[token]} " for token in pieces[1::2])
+        return "".join(pieces)
 
     def encode(self, texts: Iterable[str | None]) -> list[bytes]:
-        """Ids of each text as little-endian unsigned 32-bit integers; NULL counts as empty."""
-        split = [list(self.parts(text or "")) for text in texts]
-        if self.known_bytes > REMEMBERED_BYTES:
-            self.known.clear()
-            self.known_bytes = 0
-        new: set[str] = set()
-        for parts in split:
-            for chunks, _ in parts:
-                new.update(set(chunks).difference(self.known))
-        self._learn(new)
-        get = self.known.__getitem__
-        return [b"".join([b"".join(map(get, chunks)) + special for chunks, special in parts]) for parts in split]
+        """Ids of each text as little-endian unsigned 32-bit integers; NULL counts as empty.
+
+        Arrow cuts the texts into chunks and numbers the different ones, so that Python handles each of those once.
+        """
+        column = pa.array(map(self.marked, texts), pa.large_string())
+        split = pc.ascii_split_whitespace(pc.replace_substring_regex(column, self.cut, r"\1 \2"))
+        chunks = split.flatten().dictionary_encode()
+        different = chunks.dictionary.to_numpy(zero_copy_only=False).tolist()
+        ids = pa.array(self._ids_of(different), pa.large_binary()).take(chunks.indices)  # one after another in one buffer
+        flat = memoryview(ids.buffers()[2] or b"")
+        ends = np.frombuffer(ids.buffers()[1], np.int64, len(ids) + 1)[split.offsets.to_numpy()].tolist() if len(ids) else [0] * (len(split) + 1)
+        return [bytes(flat[a:b]) for a, b in zip(ends, ends[1:], strict=False)]
+
+    def _ids_of(self, chunks: list[str]) -> list[bytes]:
+        """Ids of different chunks. Those not met for long are forgotten, and learned again when they come back."""
+        if self.known_bytes > REMEMBERED_BYTES // 2:
+            self.older, self.known, self.known_bytes = self.known, {}, 0
+        found = list(map(self.known.get, chunks))
+        missing = [i for i, ids in enumerate(found) if ids is None]
+        again = {c: ids for c in map(chunks.__getitem__, missing) if (ids := self.older.get(c)) is not None}
+        self._remember(again)
+        self._learn([c for c in map(chunks.__getitem__, missing) if c not in again])
+        for i in missing:
+            found[i] = self.known[chunks[i]]
+        return found
+
+    def _remember(self, new: dict[str, bytes]) -> None:
+        self.known |= new
+        self.known_bytes += sum(map(len, new)) + sum(map(len, new.values())) + ENTRY_BYTES * len(new)
 
     def _learn(self, chunks: Iterable[str]) -> None:
-        # Most chunks are a word, or a word and a mark; the split pattern cuts the rest.
-        plain, marked, mixed = [], [], {}
+        # Most chunks are a word; the split pattern cuts the rest.
+        plain, mixed, new = [], {}, {}
         for c in chunks:
             if c.isalpha():
                 plain.append(c)
-            elif c[-1] in ".,!?;:" and c[:-1].isalpha():
-                marked.append(c)
+            elif c[:1] == "S":
+                new[c] = np.uint32(int(c[1:])).tobytes()
             else:
                 mixed[c] = self.words.findall(c)
-        words = list({*plain, *(c[:-1] for c in marked), *".,!?;:", *(w for ws in mixed.values() for w in ws)})
+        words = list({*plain, *(w for ws in mixed.values() for w in ws)})
         ids = dict(zip(words, self.encode_words(words), strict=True))
-        new = {c: ids[c] for c in plain}
-        new |= {c: ids[c[:-1]] + ids[c[-1]] for c in marked}
+        new |= {c: ids[c] for c in plain}
         new |= {c: b"".join([ids[w] for w in ws]) for c, ws in mixed.items()}
-        self.known |= new
-        self.known_bytes += sum(map(len, new)) + sum(map(len, new.values())) + ENTRY_BYTES * len(new)
+        self._remember(new)
 
     def decode(self, ids: bytes) -> str:
         """Text of encoded ids: the tokens, parted by blanks, as a tokenizer without a decoder gives them."""
