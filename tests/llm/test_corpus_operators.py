@@ -124,6 +124,17 @@ def test_rows_without_an_id_are_grouped_and_kept(spark):
     assert got == {(None, "only one"): 1, (None, None): 2, (None, ""): 1, (2**60 + 1, named): 1, (5, "apart"): 1}
 
 
+def test_lists_that_their_hub_answers_are_not_searched_again(spark):
+    words = [f"w{i}" for i in range(30)]
+    rows = [(1, " ".join(words)), (2, " ".join([*words, "more"])), (3, " ".join(["first", "second", *words[15:]]))]
+    texts = frame(spark, rows[:2]).select("doc_id", "text", F.lit(False).alias("no_id"))
+    counters = spark.sparkContext.broadcast(np.zeros(jaccard.COUNTERS, np.int64))
+    lists = jaccard.index_lists(texts.repartition(1), counters).collect()
+    assert lists and all(r.set_id != r.hub for r in lists)
+    assert sum(r.more for r in lists) <= 2  # the first and the last list of a batch
+    assert {r.doc_id: r.component_id for r in jaccard.similar_groups(frame(spark, rows)).collect()} == {1: 1, 2: 1, 3: 3}
+
+
 def test_similar_groups_of_no_rows(spark):
     assert jaccard.similar_groups(frame(spark, [(1, "a")]).limit(0)).count() == 0
 
