@@ -135,6 +135,27 @@ def test_lists_that_their_hub_answers_are_not_searched_again(spark):
     assert {r.doc_id: r.component_id for r in jaccard.similar_groups(frame(spark, rows)).collect()} == {1: 1, 2: 1, 3: 3}
 
 
+def test_keeping_one_per_group_moves_few_texts(spark):
+    pick = random.Random(5)
+    rows = [(i, " ".join(f"{pick.getrandbits(60):x}" for _ in range(100))) for i in range(1000)]
+    rows += [(1000 + i, rows[i][1]) for i in range(20)]
+    folder = spark.conf.get("spark.local.dir", os.environ.get("SPARK_LOCAL_DIRS", tempfile.gettempdir()))
+
+    def shuffled():
+        return {f: os.path.getsize(f) for f in glob.glob(f"{folder}/**/blockmgr-*/*/shuffle_*.data", recursive=True)}
+
+    joins = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        kept = jaccard.keep_one_per_group(frame(spark, rows))
+        before = shuffled()
+        assert sorted(r.doc_id for r in kept.collect()) == list(range(1000))
+        moved = sum(size for f, size in shuffled().items() if f not in before)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", joins)
+    assert moved < sum(len(text) for _, text in rows) / 5
+
+
 def test_similar_groups_of_no_rows(spark):
     assert jaccard.similar_groups(frame(spark, [(1, "a")]).limit(0)).count() == 0
 
