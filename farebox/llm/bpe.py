@@ -27,13 +27,12 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebox.llm.common import read_texts, slices
+from farebox.llm.common import SLICE_BYTES, read_texts, slices
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 # Bytes, about, of words whose encoding a worker remembers; when they are full, those not met lately are forgotten.
 REMEMBERED_BYTES = 48 << 20
 ENTRY_BYTES = 200  # what a remembered word takes besides its text and ids
-SLICE_BYTES = 4 << 20
 # Unicode's white space outside ASCII, as the tokenizer sees it.
 WIDE_SPACES = re.compile("[\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
 NO_RANK = np.int64(1) << 22  # later than any merge

@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebox.llm.common import read_texts, slices
+from farebox.llm.common import SLICE_BYTES, read_texts, slices
 
 # Kinds in the order in which spans with one start are listed.
 KINDS = ("assign", "access", "hex", "guess")
@@ -63,7 +63,6 @@ DATE = re.compile(
     r"(?:19|20)\d\d[-/.]?(?:0[1-9]|1[0-2])[-/.]?(?:0[1-9]|[12]\d|3[01])"
     r"|(?:0[1-9]|[12]\d|3[01])[-/.]?(?:0[1-9]|1[0-2])[-/.]?(?:19|20)\d\d|(?:19|20)\d\d"
 )
-SLICE_BYTES = 8 << 20
 
 
 def key_neighbours() -> dict[str, str]:
@@ -198,22 +197,23 @@ def redact_secrets(docs: DataFrame, text: str = "text", mask: str = "[secret]")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            changed = {}
-            for row, old, spans in scan(batch.column(column)):
-                kept, at = [], 0
-                for start, stop, _ in spans:
-                    if stop > at:
-                        kept += [old[at:start], mask] if start >= at else []
-                        at = stop
-                changed[row] = "".join([*kept, old[at:]])
-            if changed:
-                texts = batch.column(column).to_pylist()
-                for row, new in changed.items():
-                    texts[row] = new
-                columns = batch.columns
-                columns[column] = pa.array(texts, batch.schema.field(column).type)
-                batch = pa.RecordBatch.from_arrays(columns, schema=batch.schema)
-            yield batch
+            for piece in slices(batch, column, SLICE_BYTES):
+                changed = {}
+                for row, old, spans in scan(piece.column(column)):
+                    kept, at = [], 0
+                    for start, stop, _ in spans:
+                        if stop > at:
+                            kept += [old[at:start], mask] if start >= at else []
+                            at = stop
+                    changed[row] = "".join([*kept, old[at:]])
+                if changed:
+                    texts = piece.column(column).to_pylist()
+                    for row, new in changed.items():
+                        texts[row] = new
+                    columns = piece.columns
+                    columns[column] = pa.array(texts, piece.schema.field(column).type)
+                    piece = pa.RecordBatch.from_arrays(columns, schema=piece.schema)
+                yield piece
 
     return docs.mapInArrow(run, docs.schema)
 
