@@ -24,11 +24,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebox.llm.common import configure_batches, file_store, new_folder, read_texts, slices
+from farebox.llm.common import SLICE_BYTES, configure_batches, file_store, new_folder, read_texts, slices
 
 WINDOW_WORDS = 10
 BLOCK = 8
-SLICE_BYTES = 4 << 20
 STRETCH = 4096  # bytes that one of the parallel searches covers
 TABLE_BITS = 20
 TABLE_WORDS = 200_000  # item words in one file of tables, which takes about 100 MB in memory
@@ -199,7 +198,7 @@ def load_tables(path: str) -> Matcher:
 
 
 def search_batches(batches: Iterator[pa.RecordBatch], column: int, files: list[str], held_bytes: int) -> Iterator[tuple[pa.RecordBatch, Texts]]:
-    """The batches in pieces, each with its searched texts; about ``held_bytes`` of text are held at once."""
+    """The batches in pieces, each with its searched texts; with several files, about ``held_bytes`` of text are held at once."""
     files, held, size = list(files), [], 0
 
     def search() -> Iterator[tuple[pa.RecordBatch, Texts]]:
@@ -214,7 +213,7 @@ def search_batches(batches: Iterator[pa.RecordBatch], column: int, files: list[s
         for piece in slices(batch, column, SLICE_BYTES):
             held.append((piece, Texts(piece.column(column).to_pylist())))
             size += len(held[-1][1].text)
-            if size >= held_bytes:
+            if size >= held_bytes or len(files) < 2:  # one file stays in memory, so no text has to wait for it
                 yield from search()
                 held, size = [], 0
     yield from search()
